@@ -34,6 +34,15 @@ def sf01(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows folder next to the scale folders")
+    return path
+
+
 @pytest.fixture(scope="session")
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="tripmart-test-")

@@ -39,10 +39,11 @@ GOLD_BUILDERS = {
 
 # Stored order of the ordered gold tables (the tables themselves promise no
 # order to readers; these are applied before writing, as the layer defines).
-GOLD_WRITE_ORDER = {
-    "gold_by_zone": [F.desc("pickup_count"), F.asc("pickup_zone_lat"), F.asc("pickup_zone_lng")],
-    "gold_temporal_patterns": [F.asc("pickup_month"), F.asc("pickup_dayofweek")],
-}
+def gold_write_order(name: str) -> list:
+    return {
+        "gold_by_zone": [F.desc("pickup_count"), F.asc("pickup_zone_lat"), F.asc("pickup_zone_lng")],
+        "gold_temporal_patterns": [F.asc("pickup_month"), F.asc("pickup_dayofweek")],
+    }.get(name, [])
 
 LAYER_TABLES = ("bronze", "silver") + M.GOLD_TABLES
 
@@ -121,7 +122,7 @@ def silver_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_gold(store: TableStore, name: str, table: DataFrame) -> None:
     """Replace a gold table's rows under its existing schema, in its stored order."""
-    order = GOLD_WRITE_ORDER.get(name)
+    order = gold_write_order(name)
     if order:
         table = table.orderBy(*order)
     store.replace_keeping_schema(table, name)
@@ -371,3 +372,233 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     if bad:
         raise ReconciliationError(f"gold tables do not add up to silver: {bad}")
     return result
+
+
+# -- DuckDB statements of the same results -------------------------------------
+#
+# Calendar parts are taken in UTC; DuckDB numbers weekdays from Sunday = 0,
+# so one is added.  Two-place rounding goes through the decimal text of the
+# double and rounds half away from zero, as Spark's round does.
+
+
+def _round2_sql(expr: str) -> str:
+    return (
+        f"CASE WHEN isnan({expr}) OR isinf({expr}) THEN {expr} ELSE "
+        f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) END"
+    )
+
+
+def _rate_sql(amount: str, per: str) -> str:
+    return f"CASE WHEN {per} > 0 THEN {_round2_sql(f'({amount} / {per})')} ELSE 0e0 END"
+
+
+_SECONDS_SQL = "(epoch_us({ts}) // 1000000)"
+_UTC_SQL = "({ts} AT TIME ZONE 'UTC')"
+
+TRIP_FEATURES_SELECT_SQL = f"""
+  ({_SECONDS_SQL.format(ts='dropoff_datetime')} - {_SECONDS_SQL.format(ts='pickup_datetime')}) / 60e0
+      AS trip_duration_minutes,
+  CAST(year({_UTC_SQL.format(ts='pickup_datetime')}) AS INTEGER) AS pickup_year,
+  CAST(month({_UTC_SQL.format(ts='pickup_datetime')}) AS INTEGER) AS pickup_month,
+  CAST(dayofweek({_UTC_SQL.format(ts='pickup_datetime')}) + 1 AS INTEGER) AS pickup_dayofweek,
+  CAST(hour({_UTC_SQL.format(ts='pickup_datetime')}) AS INTEGER) AS pickup_hour
+"""
+
+RATES_AND_CATEGORIES_SELECT_SQL = f"""
+  {_rate_sql('fare_amount', 'trip_distance')} AS fare_per_mile,
+  {_rate_sql('fare_amount', 'trip_duration_minutes')} AS fare_per_minute,
+  CASE WHEN trip_distance < 1 THEN 'Local'
+       WHEN trip_distance BETWEEN 1 AND 5 THEN 'Medium'
+       WHEN trip_distance BETWEEN 5 AND 15 THEN 'Long'
+       ELSE 'Very_Long' END AS trip_type,
+  CASE WHEN pickup_hour BETWEEN 6 AND 9 THEN 'Morning_Rush'
+       WHEN pickup_hour BETWEEN 17 AND 20 THEN 'Evening_Rush'
+       WHEN pickup_hour BETWEEN 0 AND 5 THEN 'Night'
+       ELSE 'Off_Peak' END AS time_period
+"""
+
+NOT_NULL_SQL = """pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+  AND trip_distance IS NOT NULL AND pickup_latitude IS NOT NULL
+  AND pickup_longitude IS NOT NULL AND total_amount IS NOT NULL"""
+
+IN_RANGE_SQL = """COALESCE(trip_distance > 0 AND passenger_count BETWEEN 1 AND 8
+  AND total_amount >= 0 AND pickup_latitude BETWEEN -90 AND 90
+  AND pickup_longitude BETWEEN -180 AND 180 AND dropoff_latitude BETWEEN -90 AND 90
+  AND dropoff_longitude BETWEEN -180 AND 180, false)"""
+
+POSITIVE_DURATION_SQL = (
+    f"COALESCE({_SECONDS_SQL.format(ts='dropoff_datetime')} > "
+    f"{_SECONDS_SQL.format(ts='pickup_datetime')}, false)"
+)
+
+SILVER_TRIPS_SQL = f"""
+SELECT *, {RATES_AND_CATEGORIES_SELECT_SQL}
+FROM (
+  SELECT *, {TRIP_FEATURES_SELECT_SQL}
+  FROM trip_records
+  WHERE {NOT_NULL_SQL} AND {IN_RANGE_SQL} AND {POSITIVE_DURATION_SQL}
+)
+"""
+
+TRIP_FEATURES_SQL = f"""
+SELECT trip_id, received_at, trip_duration_minutes, pickup_year, pickup_month, pickup_dayofweek,
+       pickup_hour, fare_per_mile, fare_per_minute, trip_type, time_period
+FROM (
+  SELECT *, {RATES_AND_CATEGORIES_SELECT_SQL}
+  FROM (
+    SELECT *, {TRIP_FEATURES_SELECT_SQL}
+    FROM (SELECT DISTINCT ON (trip_id, received_at) * FROM trip_records)
+  )
+)
+"""
+
+QUALITY_FUNNEL_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS raw,
+         count(*) FILTER (WHERE {NOT_NULL_SQL}) AS not_null,
+         count(*) FILTER (WHERE {NOT_NULL_SQL} AND {IN_RANGE_SQL}) AS in_range,
+         count(*) FILTER (WHERE {NOT_NULL_SQL} AND {IN_RANGE_SQL} AND {POSITIVE_DURATION_SQL})
+             AS positive_duration
+  FROM trip_records
+)
+SELECT 'raw' AS stage, 1 AS stage_order, raw AS rows_left, CAST(0 AS BIGINT) AS rows_removed FROM c
+UNION ALL SELECT 'not_null', 2, not_null, raw - not_null FROM c
+UNION ALL SELECT 'in_range', 3, in_range, not_null - in_range FROM c
+UNION ALL SELECT 'positive_duration', 4, positive_duration, in_range - positive_duration FROM c
+"""
+
+QUALITY_FUNNEL_BY_FILE_SQL = f"""
+SELECT source_file,
+       count(*) AS raw_rows,
+       count(*) FILTER (WHERE {NOT_NULL_SQL}) AS not_null_rows,
+       count(*) FILTER (WHERE {NOT_NULL_SQL} AND {IN_RANGE_SQL}) AS in_range_rows,
+       count(*) FILTER (WHERE {NOT_NULL_SQL} AND {IN_RANGE_SQL} AND {POSITIVE_DURATION_SQL})
+           AS silver_rows,
+       count(*) FILTER (WHERE {NOT_NULL_SQL} AND {IN_RANGE_SQL} AND {POSITIVE_DURATION_SQL})
+           / count(*) AS silver_share
+FROM trip_records
+GROUP BY source_file
+"""
+
+GOLD_BY_HOUR_SQL = f"""
+SELECT pickup_year, pickup_month, pickup_dayofweek, pickup_hour,
+       count(*) AS total_trips, avg(trip_distance) AS avg_distance, avg(total_amount) AS avg_fare,
+       sum(total_amount) AS total_revenue, avg(passenger_count) AS avg_passengers,
+       quantile_disc(trip_duration_minutes, 0.5) AS median_duration
+FROM ({SILVER_TRIPS_SQL})
+GROUP BY ALL
+"""
+
+_ZONE_SQL = f"""{_round2_sql('pickup_latitude')} AS pickup_zone_lat,
+       {_round2_sql('pickup_longitude')} AS pickup_zone_lng"""
+
+GOLD_BY_ZONE_SQL = f"""
+SELECT pickup_zone_lat, pickup_zone_lng, count(*) AS pickup_count,
+       avg(trip_distance) AS avg_distance, sum(total_amount) AS total_revenue
+FROM (SELECT *, {_ZONE_SQL} FROM ({SILVER_TRIPS_SQL}))
+GROUP BY ALL
+"""
+
+GOLD_BY_VENDOR_SQL = f"""
+SELECT vendor_id, count(*) AS total_trips, avg(trip_distance) AS avg_distance,
+       avg(total_amount) AS avg_fare, avg(passenger_count) AS avg_passengers,
+       sum(total_amount) AS total_revenue, avg(tip_amount) AS avg_tip
+FROM ({SILVER_TRIPS_SQL})
+GROUP BY ALL
+"""
+
+GOLD_TEMPORAL_PATTERNS_SQL = f"""
+SELECT pickup_month, pickup_dayofweek, time_period, count(*) AS trip_count,
+       avg(total_amount) AS avg_fare, sum(total_amount) AS revenue
+FROM ({SILVER_TRIPS_SQL})
+GROUP BY ALL
+"""
+
+GOLD_PAYMENT_ANALYSIS_SQL = f"""
+SELECT payment_type, count(*) AS payment_count, avg(total_amount) AS avg_amount,
+       avg(tip_amount) AS avg_tip, sum(total_amount) AS total_revenue
+FROM ({SILVER_TRIPS_SQL})
+GROUP BY ALL
+"""
+
+GOLD_FACT_TABLE_SQL = f"""
+SELECT {", ".join(M.FACT_COLUMNS)}
+FROM ({SILVER_TRIPS_SQL})
+"""
+
+FACT_MONTH_SLICE_SQL = f"""
+SELECT * FROM ({GOLD_FACT_TABLE_SQL}) WHERE pickup_year = 2030 AND pickup_month = 6
+"""
+
+GOLD_DYNAMIC_PRICING_SQL = f"""
+SELECT pickup_dayofweek, pickup_hour, trip_type, count(*) AS trips,
+       quantile_cont(fare_per_mile, 0.5) AS median_fare_per_mile,
+       avg(fare_per_mile) AS avg_fare_per_mile,
+       quantile_cont(fare_per_mile, 0.9) AS p90_fare_per_mile
+FROM ({SILVER_TRIPS_SQL})
+WHERE fare_per_mile IS NOT NULL AND NOT isnan(fare_per_mile)
+GROUP BY ALL
+"""
+
+SILVER_CATEGORY_COUNTS_SQL = f"""
+WITH s AS ({SILVER_TRIPS_SQL})
+SELECT 'trip_type' AS column_name, trip_type AS value, count(*) AS trips FROM s GROUP BY trip_type
+UNION ALL
+SELECT 'time_period', time_period, count(*) FROM s GROUP BY time_period
+"""
+
+ZONE_HOUR_DEMAND_SQL = f"""
+WITH z AS (
+  SELECT pickup_zone_lat, pickup_zone_lng, pickup_hour, count(*) AS pickups,
+         sum(total_amount) AS total_revenue, avg(fare_per_mile) AS avg_fare_per_mile
+  FROM (SELECT *, {_ZONE_SQL} FROM ({SILVER_TRIPS_SQL}))
+  GROUP BY ALL
+)
+SELECT *, pickups / sum(pickups) OVER (PARTITION BY pickup_zone_lat, pickup_zone_lng) AS share_of_cell
+FROM z
+"""
+
+BUSIEST_ZONES_TOP5_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY pickup_count DESC, pickup_zone_lat, pickup_zone_lng) AS INTEGER)
+           AS rank, *
+FROM ({GOLD_BY_ZONE_SQL})
+ORDER BY rank LIMIT 5
+"""
+
+EARLIEST_HOUR_GROUPS_TOP5_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY pickup_hour, pickup_year, pickup_month, pickup_dayofweek)
+            AS INTEGER) AS rank,
+       pickup_year, pickup_month, pickup_dayofweek, pickup_hour, total_trips, avg_distance, avg_fare,
+       total_revenue, avg_passengers
+FROM ({GOLD_BY_HOUR_SQL})
+ORDER BY rank LIMIT 5
+"""
+
+TEMPORAL_PATTERNS_FIRST10_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY pickup_month, pickup_dayofweek, time_period) AS INTEGER)
+           AS rank, *
+FROM ({GOLD_TEMPORAL_PATTERNS_SQL})
+ORDER BY rank LIMIT 10
+"""
+
+_LAYER_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {rows} AS row_count, {cols} AS column_count"
+    for name, rows, cols in [
+        ("bronze", "(SELECT count(*) FROM trip_records)", 23),
+        ("silver", "(SELECT count(*) FROM s)", 32),
+        ("gold_by_hour", "(SELECT count(*) FROM (SELECT DISTINCT pickup_year, pickup_month, "
+                         "pickup_dayofweek, pickup_hour FROM s))", 10),
+        ("gold_by_zone", f"(SELECT count(*) FROM ({GOLD_BY_ZONE_SQL}))", 5),
+        ("gold_by_vendor", "(SELECT count(DISTINCT COALESCE(vendor_id, chr(0))) FROM s)", 7),
+        ("gold_temporal_patterns", "(SELECT count(*) FROM (SELECT DISTINCT pickup_month, "
+                                   "pickup_dayofweek, time_period FROM s))", 6),
+        ("gold_payment_analysis", "(SELECT count(DISTINCT COALESCE(payment_type, chr(0))) FROM s)", 5),
+        ("gold_fact_table", "(SELECT count(*) FROM s)", 27),
+    ]
+)
+
+REFRESH_LAYERS_SQL = f"""
+WITH s AS ({SILVER_TRIPS_SQL})
+SELECT table_name, CAST(row_count AS BIGINT) AS row_count, CAST(column_count AS INTEGER) AS column_count
+FROM ({_LAYER_COUNTS_SQL})
+"""
