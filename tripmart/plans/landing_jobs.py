@@ -75,3 +75,79 @@ def dedupe_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TableStore.for_source(spark, data_dir)
     upsert_trips(store, trip_records(spark, data_dir))
     return store.read("trips").select(*RAW_COLUMNS, F.col("deliveries").cast("bigint"))
+
+
+# -- DuckDB statements of the same results -------------------------------------
+
+DUPLICATE_TRIP_REPORT_SQL = f"""
+SELECT trip_id, count(*) AS copies, count(DISTINCT received_at) AS deliveries,
+       count(DISTINCT source_file) AS files, min(received_at) AS first_received,
+       max(received_at) AS last_received,
+       count(DISTINCT struct_pack({", ".join(D.CONTENT_COLUMNS)})) > 1 AS content_differs
+FROM trip_records
+GROUP BY trip_id
+HAVING count(*) > 1
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT pickup_year, pickup_month, store_and_fwd_flag, count(*) AS trips,
+       count(*) FILTER (WHERE lag_hours > 24) AS late_1d,
+       count(*) FILTER (WHERE lag_hours > 168) AS late_7d,
+       max(lag_hours) AS max_lag_hours,
+       count(*) FILTER (WHERE received_month > pickup_year * 12 + pickup_month) AS received_next_month
+FROM (
+  SELECT CAST(year(pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS pickup_year,
+         CAST(month(pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS pickup_month,
+         store_and_fwd_flag,
+         (epoch_us(received_at) - epoch_us(dropoff_datetime)) / 3.6e9 AS lag_hours,
+         year(received_at AT TIME ZONE 'UTC') * 12 + month(received_at AT TIME ZONE 'UTC')
+             AS received_month
+  FROM trip_records
+  WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+)
+GROUP BY ALL
+"""
+
+DEDUPE_TRIP_RECORDS_SQL = f"""
+SELECT {", ".join(f"latest.{c} AS {c}" for c in RAW_COLUMNS)}, deliveries
+FROM (
+  SELECT trip_id AS id, arg_max(r, received_at) AS latest, count(*) AS deliveries
+  FROM (SELECT trip_id, received_at, struct_pack({", ".join(RAW_COLUMNS)}) AS r FROM trip_records)
+  GROUP BY trip_id
+)
+"""
+
+INGEST_FILES_TO_BUDGET_SQL = """
+WITH counted AS (
+  SELECT f.path, c.n AS file_rows
+  FROM trip_files f
+  LEFT JOIN (SELECT source_file, count(*) AS n FROM trip_records GROUP BY source_file) c
+    ON c.source_file = f.path
+), walked AS (
+  SELECT path, file_rows,
+         CAST(row_number() OVER (ORDER BY path) AS INTEGER) AS file_order,
+         COALESCE(sum(COALESCE(file_rows, 0)) OVER (ORDER BY path ROWS BETWEEN UNBOUNDED PRECEDING
+                                                    AND 1 PRECEDING), 0) AS rows_before,
+         COALESCE(count(file_rows) OVER (ORDER BY path ROWS BETWEEN UNBOUNDED PRECEDING
+                                         AND 1 PRECEDING), 0) AS readable_before
+  FROM counted
+), marked AS (
+  SELECT *, CASE WHEN readable_before > 0 AND rows_before >= 4000000 THEN 'not_read'
+                 WHEN file_rows IS NULL THEN 'skipped' ELSE 'taken' END AS status
+  FROM walked
+)
+SELECT path, file_order, status,
+       CAST(CASE WHEN status = 'taken' THEN file_rows END AS BIGINT) AS row_count,
+       CAST(CASE WHEN status = 'taken' THEN rows_before + file_rows END AS BIGINT) AS running_total
+FROM marked
+"""
+
+ROW_CAP_SQL = """
+SELECT * FROM trip_records LIMIT 5000000
+"""
+
+INGEST_NEW_FILES_INCREMENTAL_SQL = """
+SELECT r.*, 'taxis' AS _source
+FROM trip_records r
+WHERE r.source_file IN (SELECT path FROM trip_files)
+"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripmart.operators import pricing as P
 from tripmart.operators import reports as R
 from tripmart.operators import sampling as S
-from tripmart.plans.layers import silver_from_raw
+from tripmart.plans.layers import SILVER_TRIPS_SQL, silver_from_raw
 from tripmart.sources.store import TableStore
 from tripmart.sources.tables import read_table
 
@@ -411,3 +411,183 @@ def total_amount_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_fare_per_mile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate fare-per-mile percentiles per pickup month."""
     return R.approx_quantiles_by_month(silver_from_raw(spark, data_dir))
+
+
+# -- DuckDB statements of the same results -------------------------------------
+
+
+_FEATURES = R.MODEL_FEATURES
+_NOT_MISSING = " AND ".join(f"{c} IS NOT NULL" for c in ["fare_per_mile", *_FEATURES])
+
+MODEL_FRAME_SQL = f"""
+SELECT trip_id, received_at, fare_per_mile, {", ".join(_FEATURES)}
+FROM ({SILVER_TRIPS_SQL})
+WHERE {_NOT_MISSING} AND NOT isnan(fare_per_mile)
+"""
+
+LABELLED_FRAME_SQL = f"""
+SELECT f.*, CAST(CASE WHEN fare_per_mile <= q.p33 THEN 0 WHEN fare_per_mile <= q.p66 THEN 1 ELSE 2 END
+                 AS INTEGER) AS fare_label, q.p33, q.p66
+FROM ({MODEL_FRAME_SQL}) f,
+     (SELECT quantile_cont(fare_per_mile, 0.33) AS p33, quantile_cont(fare_per_mile, 0.66) AS p66
+      FROM ({MODEL_FRAME_SQL})) q
+"""
+
+FARE_LABEL_COUNTS_SQL = f"""
+SELECT fare_label, count(*) AS trips, p33, p66 FROM ({LABELLED_FRAME_SQL}) GROUP BY ALL
+"""
+
+ENCODE_CATEGORIES_SQL = f"""
+WITH f AS ({MODEL_FRAME_SQL})
+SELECT feature, category,
+       CAST(row_number() OVER (PARTITION BY feature ORDER BY category) - 1 AS INTEGER) AS code
+FROM ({" UNION ".join(f"SELECT DISTINCT '{c}' AS feature, CAST({c} AS VARCHAR) AS category FROM f"
+                      for c in R.CATEGORY_FEATURES)})
+"""
+
+
+def _band_label_sql(name: str, low: str, high: str) -> str:
+    return (f"rpad({name}, 12, ' ') || ' ($' || printf('%.2f', {low}) || ' - $' || "
+            f"printf('%.2f', {high}) || ')'")
+
+
+ROBUST_PRICE_BANDS_SQL = f"""
+WITH q AS (SELECT quantile_cont(fare_per_mile, [0.01, 0.33, 0.66, 0.99]) AS b FROM ({MODEL_FRAME_SQL}))
+SELECT CAST(k AS INTEGER) AS class_id, name AS band_name, b[k + 1] AS low, b[k + 2] AS high,
+       {_band_label_sql('name', 'b[k + 1]', 'b[k + 2]')} AS label
+FROM q, (VALUES (0, 'Tarifa Baja'), (1, 'Tarifa Media'), (2, 'Tarifa Alta')) AS n(k, name)
+"""
+
+TOTAL_AMOUNT_BANDS_SQL = f"""
+WITH q AS (SELECT min(total_amount) AS lo, quantile_cont(total_amount, 0.33) AS p33,
+                  quantile_cont(total_amount, 0.67) AS p67, max(total_amount) AS hi
+           FROM ({SILVER_TRIPS_SQL}))
+SELECT 0 AS class_id, lo AS low, p33 AS high FROM q
+UNION ALL SELECT 1, p33, p67 FROM q
+UNION ALL SELECT 2, p67, hi FROM q
+"""
+
+FARE_PER_MILE_OUTLIER_REPORT_SQL = f"""
+SELECT count(*) AS rows, min(fare_per_mile) AS min_value,
+       quantile_cont(fare_per_mile, 0.25) AS p25, quantile_cont(fare_per_mile, 0.5) AS p50,
+       quantile_cont(fare_per_mile, 0.75) AS p75, quantile_cont(fare_per_mile, 0.99) AS p99,
+       max(fare_per_mile) AS max_value,
+       count(*) FILTER (WHERE fare_per_mile > 20) AS above_20,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE fare_per_mile > 20) * 100e0 / count(*) END
+           AS pct_above_20,
+       count(*) FILTER (WHERE fare_per_mile > 100) AS above_100,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE fare_per_mile > 100) * 100e0 / count(*) END
+           AS pct_above_100
+FROM ({MODEL_FRAME_SQL})
+"""
+
+
+def _weights_sql(version: str) -> str:
+    terms = ["intercept", *_FEATURES]
+    cols = ", ".join(
+        f"max(weight) FILTER (WHERE class_id = {k} AND term = '{t}') AS w{k}_{t}"
+        for k in range(3) for t in terms
+    )
+    return f"(SELECT model_version AS wv, {cols} FROM pricing_model GROUP BY model_version)"
+
+
+def _encoded_sql(rows: str, version: str) -> str:
+    """Rows with the four categories replaced by the codes of ``version`` (NULL when unknown)."""
+    joins = " ".join(
+        f"LEFT JOIN category_codes c_{c} ON c_{c}.model_version = {version} "
+        f"AND c_{c}.feature = '{c}' AND c_{c}.category = r.{c}"
+        for c in R.CATEGORY_FEATURES
+    )
+    other = [c for c in _FEATURES if c not in R.CATEGORY_FEATURES]
+    codes = ", ".join(f"c_{c}.code AS {c}" for c in R.CATEGORY_FEATURES)
+    return (f"SELECT r.* EXCLUDE ({', '.join(R.CATEGORY_FEATURES)}), {codes} "
+            f"FROM ({rows}) r {joins}")
+
+
+def _predicted_sql(weights: str = "w") -> str:
+    scores = []
+    for k in range(3):
+        s = f"{weights}.w{k}_intercept"
+        for f in _FEATURES:
+            s = f"({s} + {weights}.w{k}_{f} * CAST({f} AS DOUBLE))"
+        scores.append(s)
+    present = " AND ".join(f"{f} IS NOT NULL" for f in _FEATURES)
+    s0, s1, s2 = scores
+    return (f"CAST(CASE WHEN NOT ({present}) THEN NULL WHEN {s0} >= {s1} AND {s0} >= {s2} THEN 0 "
+            f"WHEN {s1} >= {s2} THEN 1 ELSE 2 END AS INTEGER)")
+
+
+_PRODUCTION_SQL = "(SELECT DISTINCT model_version FROM pricing_model WHERE alias = 'Production')"
+
+_SCORED_TRIPS_SQL = f"""
+SELECT e.*, {_predicted_sql()} AS price_class
+FROM ({_encoded_sql(f"SELECT DISTINCT ON (trip_id, received_at) *, {_PRODUCTION_SQL} AS model_version FROM ({SILVER_TRIPS_SQL})", "r.model_version")}) e
+JOIN {_weights_sql('e.model_version')} w ON w.wv = e.model_version
+"""
+
+SCORE_TRIPS_BATCH_SQL = f"""
+SELECT s.trip_id, s.received_at, CAST(s.model_version AS INTEGER) AS model_version, s.price_class,
+       {_band_label_sql('b.band_name', 'b.low', 'b.high')} AS price_band
+FROM ({_SCORED_TRIPS_SQL}) s
+LEFT JOIN price_bands b ON b.model_version = s.model_version AND b.class_id = s.price_class
+"""
+
+PRICE_BAND_MIX_BY_HOUR_SQL = f"""
+WITH m AS (
+  SELECT pickup_dayofweek, pickup_hour, price_class, model_version, count(*) AS trips
+  FROM ({_SCORED_TRIPS_SQL}) WHERE price_class IS NOT NULL GROUP BY ALL
+)
+SELECT m.pickup_dayofweek, m.pickup_hour, m.price_class, b.band_name, m.trips,
+       m.trips / sum(m.trips) OVER (PARTITION BY m.pickup_dayofweek, m.pickup_hour) AS share
+FROM m LEFT JOIN price_bands b ON b.model_version = m.model_version AND b.class_id = m.price_class
+"""
+
+_VERSION_SCORED_SQL = f"""
+SELECT e.model_version, e.fare_label, {_predicted_sql()} AS prediction
+FROM ({_encoded_sql(f"SELECT l.*, v.model_version FROM ({LABELLED_FRAME_SQL}) l, (SELECT DISTINCT model_version FROM pricing_model) v", "r.model_version")}) e
+JOIN {_weights_sql('e.model_version')} w ON w.wv = e.model_version
+"""
+
+_PER_CLASS_SQL = f"""
+WITH s AS ({_VERSION_SCORED_SQL}),
+k AS (SELECT DISTINCT model_version, c AS class_id FROM s, (VALUES (0), (1), (2)) t(c)),
+pc AS (
+  SELECT k.model_version, k.class_id,
+         count(*) FILTER (WHERE s.fare_label = k.class_id AND s.prediction = k.class_id) AS tp,
+         count(*) FILTER (WHERE s.prediction = k.class_id) AS predicted,
+         count(*) FILTER (WHERE s.fare_label = k.class_id) AS support
+  FROM k JOIN s ON s.model_version = k.model_version
+  GROUP BY ALL
+), m AS (
+  SELECT *, CASE WHEN predicted > 0 THEN tp / predicted ELSE 0e0 END AS precision,
+            CASE WHEN support > 0 THEN tp / support ELSE 0e0 END AS recall
+  FROM pc
+)
+SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0e0 END
+          AS f1
+FROM m
+"""
+
+COMPARE_MODEL_VERSIONS_SQL = f"""
+WITH s AS ({_VERSION_SCORED_SQL}), c AS ({_PER_CLASS_SQL}),
+t AS (SELECT model_version, count(*) AS rows, count(prediction) AS scored,
+             count(*) FILTER (WHERE prediction = fare_label) AS correct FROM s GROUP BY ALL),
+a AS (SELECT DISTINCT model_version, alias FROM pricing_model)
+SELECT CAST(t.model_version AS INTEGER) AS model_version, a.alias, t.rows, t.scored,
+       t.correct / t.rows AS accuracy,
+       (SELECT sum(c.f1 * c.support) FROM c WHERE c.model_version = t.model_version) / t.rows
+           AS weighted_f1
+FROM t JOIN a ON a.model_version = t.model_version
+"""
+
+EVALUATE_PRICE_BAND_MODEL_SQL = f"""
+WITH s AS (SELECT * FROM ({_VERSION_SCORED_SQL}) WHERE model_version = {_PRODUCTION_SQL}),
+c AS (SELECT * FROM ({_PER_CLASS_SQL}) WHERE model_version = {_PRODUCTION_SQL}),
+t AS (SELECT count(*) AS rows, count(*) FILTER (WHERE prediction = fare_label) AS correct FROM s)
+SELECT 'accuracy' AS metric, CAST(NULL AS INTEGER) AS class_id, correct / rows AS value FROM t
+UNION ALL SELECT 'weighted_f1', NULL, (SELECT sum(f1 * support) FROM c) / (SELECT rows FROM t)
+UNION ALL SELECT 'precision', class_id, precision FROM c
+UNION ALL SELECT 'recall', class_id, recall FROM c
+UNION ALL SELECT 'f1', class_id, f1 FROM c
+UNION ALL SELECT 'support', class_id, CAST(support AS DOUBLE) FROM c
+"""
