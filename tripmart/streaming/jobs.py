@@ -248,3 +248,22 @@ def quarantined_requests(store: TableStore) -> DataFrame:
         .filter(F.col("status") == "malformed")
         .select("request_id", "sent_at", "client_ref", "body")
     )
+
+
+# -- DuckDB statements of the results once a stream has caught up ---------------
+
+STREAM_BRONZE_INGEST_SQL = "SELECT *, 'taxis' AS _source FROM trip_records"
+
+STREAM_HOURLY_PICKUPS_SQL = """
+SELECT window_start,
+       count(*) FILTER (WHERE NOT late) AS on_time,
+       count(*) FILTER (WHERE late) AS late
+FROM (
+  SELECT to_timestamp((epoch_us(pickup_datetime) // 3600000000) * 3600) AS window_start,
+         epoch_us(received_at) > (epoch_us(pickup_datetime) // 3600000000) * 3600000000
+                                 + 3600000000 + 86400000000 AS late
+  FROM trip_records
+  WHERE pickup_datetime IS NOT NULL
+)
+GROUP BY window_start
+"""
