@@ -1,7 +1,8 @@
 """Quality rules for raw trips, as boolean Columns.
 
-Each rule is NULL-safe: a NULL or NaN in a checked value makes the rule
-false, never NULL, so the rules can be counted as well as filtered on.
+A NULL in a checked value makes a rule NULL, which both ``filter`` and
+``count_if`` treat as failing, so the rules are used unwrapped: plain
+comparisons let Catalyst push the range checks into the Parquet scan.
 """
 
 from __future__ import annotations
@@ -25,10 +26,6 @@ REQUIRED_COLUMNS = (
 FUNNEL_STAGES = ("raw", "not_null", "in_range", "positive_duration")
 
 
-def _false_if_null(c: Column) -> Column:
-    return F.coalesce(c, F.lit(False))
-
-
 def not_null_rule() -> Column:
     """Both timestamps, distance, pickup coordinates and total amount are present."""
     cond = F.lit(True)
@@ -41,10 +38,14 @@ def in_range_rule() -> Column:
     """Distance > 0 (NaN passes), 1-8 passengers, total >= 0, coordinates on the globe.
 
     NULL passengers or drop-off coordinates fail here, as does any NaN
-    coordinate, since ``between`` is false for NaN.
+    coordinate, since ``between`` is false for NaN.  Spark orders NaN above
+    every number, so NaN distances pass ``> 0``; the explicit ``isnan`` keeps
+    that predicate out of Parquet row-group skipping, whose min/max
+    statistics leave NaN out.
     """
+    distance = F.col("trip_distance")
     cond = (
-        (F.col("trip_distance") > 0)
+        ((distance > 0) | F.isnan(distance))
         & F.col("passenger_count").between(1, 8)
         & (F.col("total_amount") >= 0)
         & F.col("pickup_latitude").between(-90, 90)
@@ -52,12 +53,12 @@ def in_range_rule() -> Column:
         & F.col("dropoff_latitude").between(-90, 90)
         & F.col("dropoff_longitude").between(-180, 180)
     )
-    return _false_if_null(cond)
+    return cond
 
 
 def positive_duration_rule() -> Column:
     """Drop-off falls in a later whole second than pickup."""
-    return _false_if_null(epoch_seconds("dropoff_datetime") > epoch_seconds("pickup_datetime"))
+    return epoch_seconds("dropoff_datetime") > epoch_seconds("pickup_datetime")
 
 
 def stage_rules() -> dict[str, Column]:
