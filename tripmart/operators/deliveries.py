@@ -8,44 +8,65 @@ identical.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tripmart.sources.tables import RAW_COLUMNS
+from tripmart.sources.tables import RAW_COLUMNS, TRIP_RECORD_SCHEMA
 
 # Columns that describe the trip itself, as opposed to its delivery.
 CONTENT_COLUMNS = [c for c in RAW_COLUMNS if c not in ("trip_id", "source_file", "received_at")]
 
 
+def content_fingerprints(columns=CONTENT_COLUMNS) -> tuple[Column, Column]:
+    """Two independent 64-bit hashes of a row's trip content.
+
+    Equal contents always hash alike: NaN payloads and -0.0 are normalised
+    first, and a bit mask of NULL positions is hashed along, so NULL = NULL
+    and a NULL never collides with a shifted value.  Different contents
+    collide in both hashes with probability about 2^-128.
+    """
+    types = {f.name: f.dataType for f in TRIP_RECORD_SCHEMA.fields}
+    mask = F.lit(0).cast("bigint")
+    values = []
+    for i, c in enumerate(columns):
+        mask = mask + F.when(F.col(c).isNull(), F.lit(1 << i)).otherwise(F.lit(0)).cast("bigint")
+        v = F.col(c)
+        if isinstance(types[c], T.DoubleType):
+            v = F.when(F.isnan(v), F.lit(float("nan"))).when(v == 0, F.lit(0.0)).otherwise(v)
+        values.append(v)
+    first = F.xxhash64(F.lit("content.a"), mask, *values)
+    second = F.xxhash64(F.lit("content.b"), mask, *reversed(values))
+    return first, second
+
+
 def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     """One row per trip_id delivered more than once.
 
-    ``content_differs`` compares the smallest and largest trip content of the
-    id (struct ordering treats NULL = NULL and NaN = NaN), which needs no
-    per-group collection: min and max aggregate partially in every task.
+    Only narrow columns (ids, delivery time, file and two content hashes)
+    are shuffled, once, by trip_id; both aggregation levels then run on that
+    partitioning.  Level one collapses exact copies (rows sharing trip_id and
+    received_at are identical); level two compares deliveries of a trip:
+    contents differ when either hash has two values.
     """
-    content = F.struct(*CONTENT_COLUMNS)
+    h1, h2 = content_fingerprints()
+    narrow = raw.select("trip_id", "received_at", "source_file", h1.alias("h1"), h2.alias("h2"))
+    deliveries = (
+        narrow.repartition("trip_id")
+        .groupBy("trip_id", "received_at", "source_file", "h1", "h2")
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
     return (
-        raw.groupBy("trip_id")
+        deliveries.groupBy("trip_id")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.countDistinct("received_at").alias("deliveries"),
-            F.countDistinct("source_file").alias("files"),
+            F.sum("copies").alias("copies"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.size(F.collect_set("source_file")).cast("bigint").alias("files"),
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
-            F.min(content).alias("lo"),
-            F.max(content).alias("hi"),
+            ((F.min("h1") != F.max("h1")) | (F.min("h2") != F.max("h2"))).alias("content_differs"),
         )
         .filter(F.col("copies") > 1)
-        .select(
-            "trip_id",
-            "copies",
-            "deliveries",
-            "files",
-            "first_received",
-            "last_received",
-            (~F.col("lo").eqNullSafe(F.col("hi"))).alias("content_differs"),
-        )
     )
 
 

@@ -8,7 +8,7 @@ Averages and sums skip NULLs; a NaN makes them NaN.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import trips as TF
@@ -140,10 +140,9 @@ def gold_fact_table(silver: DataFrame) -> DataFrame:
 def zone_hour_demand(silver: DataFrame) -> DataFrame:
     """Pickups, revenue and mean fare per mile per grid cell and hour of day.
 
-    ``share_of_cell`` divides by the cell's total.  The cell totals are a
-    second aggregate of the (small) cell-hour result joined back on the
-    cell, rather than a window over all trips of a cell, so the hot cell
-    never lands in one task.
+    ``share_of_cell`` divides by the cell's total, a window over the
+    aggregated cell-hour rows (at most 24 per cell), never over the trips of
+    a cell, so the hot cell never lands in one task.
     """
     cell_hour = (
         silver.transform(with_grid_cell)
@@ -154,14 +153,8 @@ def zone_hour_demand(silver: DataFrame) -> DataFrame:
             F.avg("fare_per_mile").alias("avg_fare_per_mile"),
         )
     )
-    cells = cell_hour.groupBy("pickup_zone_lat", "pickup_zone_lng").agg(
-        F.sum("pickups").alias("cell_pickups")
-    )
-    return (
-        cell_hour.join(cells, ["pickup_zone_lat", "pickup_zone_lng"], "inner")
-        .withColumn("share_of_cell", F.col("pickups") / F.col("cell_pickups"))
-        .drop("cell_pickups")
-    )
+    cell = Window.partitionBy("pickup_zone_lat", "pickup_zone_lng")
+    return cell_hour.withColumn("share_of_cell", F.col("pickups") / F.sum("pickups").over(cell))
 
 
 def approx_median_duration_by_zone(silver: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:

@@ -327,11 +327,12 @@ def validate_record(model: PriceBandModel, r: Column) -> Column:
 def validated_records(model: PriceBandModel, requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct request_id with ``records`` validated in place (array order kept).
 
-    Rows sharing a request_id are identical copies; ``dedupe=False`` skips
-    the de-duplication for input that is already distinct.
+    Rows sharing a request_id are identical copies, so whole rows are
+    de-duplicated (a hash aggregate); ``dedupe=False`` skips this for input
+    that is already distinct.
     """
     if dedupe:
-        requests = requests.dropDuplicates(["request_id"])
+        requests = requests.distinct()
     return parse_requests(requests).withColumn(
         "records", F.transform("records", lambda r: validate_record(model, r))
     )

@@ -314,8 +314,14 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_trips(model: P.PriceBandModel, silver: DataFrame) -> DataFrame:
-    """Predicted class and band text per distinct silver record."""
-    records = silver.dropDuplicates(["trip_id", "received_at"])
+    """Predicted class and band text per distinct silver record.
+
+    Rows sharing trip_id and received_at are identical copies, so the
+    columns the score needs are de-duplicated as a whole row: a hash
+    aggregate with partial aggregation before the shuffle.
+    """
+    needed = ["trip_id", "received_at", *R.MODEL_FEATURES, "pickup_dayofweek", "pickup_hour"]
+    records = silver.select(*dict.fromkeys(needed)).distinct()
     scored = model.predict_frame(records, "price_class")
     return scored.select(
         "trip_id",
@@ -343,22 +349,30 @@ def score_trips_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_band_mix_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of scored trips in each price band, by day of week and hour.
 
-    The per-(day, hour) totals are a second aggregate of the small
-    (day, hour, class) result joined back on day and hour.
+    One aggregate per (day, hour) counts every class at once; the counts
+    are then unpivoted to one row per class present, so the shares need no
+    second aggregate, window or join.
     """
     model = production_model(spark, data_dir)
     scored = scored_trips(model, silver_from_raw(spark, data_dir)).filter(F.col("price_class").isNotNull())
-    mix = scored.groupBy("pickup_dayofweek", "pickup_hour", "price_class").agg(
-        F.count(F.lit(1)).alias("trips")
+    counts = scored.groupBy("pickup_dayofweek", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("all_trips"),
+        *[F.count_if(F.col("price_class") == k).alias(f"c{k}") for k in range(P.N_CLASSES)],
     )
-    totals = mix.groupBy("pickup_dayofweek", "pickup_hour").agg(F.sum("trips").alias("all_trips"))
-    return mix.join(totals, ["pickup_dayofweek", "pickup_hour"]).select(
-        "pickup_dayofweek",
-        "pickup_hour",
-        "price_class",
-        model.band_name(F.col("price_class")).alias("band_name"),
-        "trips",
-        (F.col("trips") / F.col("all_trips")).alias("share"),
+    per_class = F.array(*[
+        F.struct(F.lit(k).alias("price_class"), F.col(f"c{k}").alias("trips")) for k in range(P.N_CLASSES)
+    ])
+    return (
+        counts.select("pickup_dayofweek", "pickup_hour", "all_trips", F.inline(per_class))
+        .filter(F.col("trips") > 0)
+        .select(
+            "pickup_dayofweek",
+            "pickup_hour",
+            F.col("price_class").cast("int").alias("price_class"),
+            model.band_name(F.col("price_class")).alias("band_name"),
+            "trips",
+            (F.col("trips") / F.col("all_trips")).alias("share"),
+        )
     )
 
 
@@ -376,7 +390,7 @@ def explode_fare_request_records(spark: SparkSession, data_dir: str) -> DataFram
 
 def quarantine(store: TableStore, requests: DataFrame) -> None:
     """Store the distinct malformed requests (id, time, client, body)."""
-    bad = P.parse_requests(requests.dropDuplicates(["request_id"])).filter(~F.col("well_formed"))
+    bad = P.parse_requests(requests.distinct()).filter(~F.col("well_formed"))
     store.replace(bad.select("request_id", "sent_at", "client_ref", "body"), "fare_requests_quarantine")
 
 
