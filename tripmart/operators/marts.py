@@ -186,17 +186,24 @@ def gold_dynamic_pricing(silver: DataFrame) -> DataFrame:
     """Fare-per-mile lookup by day of week, hour and trip type.
 
     Uses trips with a numeric fare per mile; the median and 90th percentile
-    interpolate between neighbouring values.  ``percentile`` keeps a count
-    per distinct value, which stays small because rates are rounded to cents.
+    interpolate between neighbouring values.  Rows are first counted per
+    (group, rate) with partial aggregation, so a busy group never sends its
+    trips to one task; the percentiles then read one row per distinct rate,
+    which stays small because rates are rounded to cents.
     """
+    keys = ["pickup_dayofweek", "pickup_hour", "trip_type"]
     usable = silver.filter(F.col("fare_per_mile").isNotNull() & ~F.isnan("fare_per_mile"))
-    quantiles = F.percentile(F.col("fare_per_mile"), F.array(F.lit(0.5), F.lit(0.9)))
+    counts = (
+        usable.groupBy(*keys, "fare_per_mile")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("fare_per_mile").alias("s"))
+    )
+    quantiles = F.percentile(F.col("fare_per_mile"), F.array(F.lit(0.5), F.lit(0.9)), F.col("n"))
     return (
-        usable.groupBy("pickup_dayofweek", "pickup_hour", "trip_type")
+        counts.groupBy(*keys)
         .agg(
-            F.count(F.lit(1)).alias("trips"),
+            F.sum("n").alias("trips"),
             quantiles.alias("q"),
-            F.avg("fare_per_mile").alias("avg_fare_per_mile"),
+            (F.sum("s") / F.sum("n")).alias("avg_fare_per_mile"),
         )
         .select(
             "pickup_dayofweek",

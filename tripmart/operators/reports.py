@@ -1,10 +1,13 @@
 """Distribution reports over silver trips and the model frame.
 
-Exact quantiles use Spark's ``percentile`` (linear interpolation at position
-p(n-1) of the ascending values).  It aggregates partially in every task and
-keeps one count per distinct value, which stays small for amounts and rates
-rounded to cents.  For continuous columns at scale, ``percentile_approx``
-gives a bounded rank error with a fixed-size sketch.
+Exact quantiles interpolate linearly at position p(n-1) of the ascending
+values.  They run in two stages: a distributed count per distinct value
+(partial counts in every task, one shuffle), then Spark's ``percentile``
+weighted by those counts.  The second stage only sees one row per distinct
+value, which stays small for amounts and rates rounded to cents, so no task
+ever merges per-task value maps of the whole input.  For continuous columns
+at scale, ``percentile_approx`` gives a bounded rank error with a
+fixed-size sketch.
 """
 
 from __future__ import annotations
@@ -44,9 +47,24 @@ def model_frame(silver: DataFrame, keys=("trip_id", "received_at")) -> DataFrame
     return silver.select(*cols).filter(cond)
 
 
+def value_counts_by(df: DataFrame, col: str, keys=()) -> DataFrame:
+    """Rows per distinct (keys, value), NULL values left out: the first quantile stage."""
+    return (
+        df.select(*keys, col)
+        .filter(F.col(col).isNotNull())
+        .groupBy(*keys, col)
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+
+
+def weighted_percentile(col: str, probs, weight: str = "n"):
+    """Interpolated quantiles of ``col`` over value-count rows (an array, one per p)."""
+    return F.percentile(F.col(col), F.array(*[F.lit(float(p)) for p in probs]), F.col(weight))
+
+
 def exact_quantiles(df: DataFrame, col: str, probs) -> list[float | None]:
-    """Interpolated quantiles of ``col`` over the whole frame; one small aggregate."""
-    row = df.agg(F.percentile(F.col(col), F.array(*[F.lit(float(p)) for p in probs])).alias("q")).first()
+    """Interpolated quantiles of ``col`` over the whole frame, in two distributed stages."""
+    row = value_counts_by(df, col).agg(weighted_percentile(col, probs).alias("q")).first()
     return list(row.q) if row.q is not None else [None] * len(probs)
 
 
@@ -89,10 +107,10 @@ def robust_price_bands(frame: DataFrame) -> DataFrame:
 
 
 def total_amount_bands(silver: DataFrame) -> DataFrame:
-    """Ranges of total amount: min to p33, p33 to p67, p67 to max, in one aggregate."""
-    stats = silver.agg(
+    """Ranges of total amount: min to p33, p33 to p67, p67 to max, from value counts."""
+    stats = value_counts_by(silver, "total_amount").agg(
         F.min("total_amount").alias("lo"),
-        F.percentile(F.col("total_amount"), F.array(F.lit(0.33), F.lit(0.67))).alias("q"),
+        weighted_percentile("total_amount", [0.33, 0.67]).alias("q"),
         F.max("total_amount").alias("hi"),
     )
     bands = F.array(
@@ -104,16 +122,24 @@ def total_amount_bands(silver: DataFrame) -> DataFrame:
 
 
 def outlier_report(frame: DataFrame, col: str = "fare_per_mile", above=(20, 100)) -> DataFrame:
-    """Min, quartiles, p99 and max of ``col``, and how many rows lie strictly above each threshold."""
+    """Min, quartiles, p99 and max of ``col``, and how many rows lie strictly above each threshold.
+
+    Every statistic comes from the per-value counts, so the final aggregate
+    sees one row per distinct value.  ``col`` must have no NULLs (the model
+    frame has none).
+    """
     x = F.col(col)
     aggs = [
-        F.count(F.lit(1)).alias("rows"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.min(x).alias("min_value"),
-        F.percentile(x, F.array(*[F.lit(p) for p in (0.25, 0.5, 0.75, 0.99)])).alias("q"),
+        weighted_percentile(col, (0.25, 0.5, 0.75, 0.99)).alias("q"),
         F.max(x).alias("max_value"),
     ]
-    aggs += [F.count_if(x > F.lit(t)).alias(f"above_{t}") for t in above]
-    stats = frame.agg(*aggs)
+    aggs += [
+        F.coalesce(F.sum(F.when(x > F.lit(t), F.col("n"))), F.lit(0)).cast("bigint").alias(f"above_{t}")
+        for t in above
+    ]
+    stats = value_counts_by(frame, col).agg(*aggs)
     out = [
         "rows",
         "min_value",
