@@ -71,10 +71,17 @@ def duplicate_trip_report(raw: DataFrame) -> DataFrame:
 
 
 def delivery_counts(raw: DataFrame) -> DataFrame:
-    """Copies and one representative row per (trip_id, received_at) delivery."""
-    return raw.groupBy("trip_id", "received_at").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first(F.struct(*RAW_COLUMNS)).alias("row"),
+    """Copies and the row of each (trip_id, received_at) delivery.
+
+    Rows sharing trip_id and received_at are identical, so whole rows are
+    counted (a hash aggregate, no sort).  The input is partitioned by trip_id
+    once; every later aggregation of the merge reuses that partitioning.
+    """
+    return (
+        raw.repartition("trip_id")
+        .groupBy(*RAW_COLUMNS)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .select("trip_id", "received_at", "copies", F.struct(*RAW_COLUMNS).alias("row"))
     )
 
 
@@ -90,7 +97,7 @@ def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """
     new = delivery_counts(incoming)
     if stored is not None:
-        old = stored.select(
+        old = stored.repartition("trip_id").select(
             "trip_id",
             F.explode("delivery_log").alias("d"),
             F.struct(*RAW_COLUMNS).alias("latest"),
