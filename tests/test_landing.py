@@ -70,6 +70,36 @@ def test_incremental_load_is_exactly_once_across_a_stop(spark, fresh_dir):
     assert {r.source_file: r["count"] for r in got} == {"a": 2, "b": 3, "c": 4}
 
 
+def test_partly_written_log_hides_only_the_unlogged_files(spark, fresh_dir):
+    store = TableStore(spark, fresh_dir)
+    rows = _rows_in_files(spark, [("a", 2), ("b", 3)])
+    # A stopped run: rows of a and b written, only a's log entry written.
+    rows.withColumns({"_source": F.lit("taxis"), "_load_id": F.lit("half-run")}).write.mode(
+        "append").partitionBy("_load_id").parquet(store.path("bronze_incremental"))
+    store.append(spark.createDataFrame(
+        [("a", 2, "half-run", dt.datetime(2030, 1, 1))],
+        "path string, row_count bigint, _load_id string, loaded_at timestamp"), LZ.LOAD_LOG)
+    assert LZ.committed_rows(store, "bronze_incremental").count() == 2
+    assert LZ.ingest_new_files(store, _listing(spark, ["a", "b"]), rows) == 1
+    got = LZ.committed_rows(store, "bronze_incremental").groupBy("source_file").count().collect()
+    assert {r.source_file: r["count"] for r in got} == {"a": 2, "b": 3}
+
+
+def test_real_landing_files_with_a_corrupt_one(spark, fresh_dir):
+    good = _rows_in_files(spark, [("x", 3)]).drop("source_file")
+    good.coalesce(1).write.parquet(os.path.join(fresh_dir, "f1"))
+    good.limit(2).coalesce(1).write.parquet(os.path.join(fresh_dir, "f2"))
+    paths = sorted(glob.glob(os.path.join(fresh_dir, "f*", "*.parquet")))
+    bad = os.path.join(fresh_dir, "f0-corrupt.parquet")
+    with open(bad, "wb") as fh:
+        fh.write(b"not a parquet file")  # made up for the test
+    listing = _listing(spark, ["file://" + p for p in [bad, *paths]])
+    rows = LZ.read_landing_files(spark, [bad, *paths], schema=good.schema)
+    plan = {r.path.rsplit("/", 1)[-1]: r.status for r in LZ.budget_plan(listing, rows, 4).collect()}
+    assert sorted(plan.values()) == ["skipped", "taken", "taken"]
+    assert plan["f0-corrupt.parquet"] == "skipped"
+
+
 def test_incremental_job_loads_every_listed_file(spark, sf001):
     rows = LJ.ingest_new_files_incremental(spark, sf001)
     again = LJ.ingest_new_files_incremental(spark, sf001)

@@ -27,6 +27,8 @@ CASES = [
     (L.earliest_hour_groups_top5, L.EARLIEST_HOUR_GROUPS_TOP5_SQL),
     (L.temporal_patterns_first10, L.TEMPORAL_PATTERNS_FIRST10_SQL),
     (L.refresh_layers, L.REFRESH_LAYERS_SQL),
+    (L.tip_share_by_payment, L.TIP_SHARE_BY_PAYMENT_SQL),
+    (L.charge_mismatch_report, L.CHARGE_MISMATCH_REPORT_SQL),
 ]
 
 

@@ -215,3 +215,62 @@ def gold_dynamic_pricing(silver: DataFrame) -> DataFrame:
             F.col("q")[1].alias("p90_fare_per_mile"),
         )
     )
+
+
+def tip_share_by_payment(silver: DataFrame) -> DataFrame:
+    """Tips against fares per payment type as spelled and pickup month.
+
+    ``tip_share`` is total tips over total fares of the group (NULL when the
+    fares sum to zero or are all NULL); ``tipped_share`` is the share of trips
+    with a positive tip.
+    """
+    return (
+        silver.groupBy("payment_type", "pickup_year", "pickup_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.sum("tip_amount").alias("total_tip"),
+            F.sum("fare_amount").alias("total_fare"),
+            F.count_if(F.col("tip_amount") > 0).alias("tipped_trips"),
+        )
+        .withColumns(
+            {
+                "tip_share": F.try_divide(F.col("total_tip"), F.col("total_fare")),
+                "tipped_share": F.col("tipped_trips") / F.col("trips"),
+            }
+        )
+    )
+
+
+# Charges that make up a trip's total amount.
+CHARGE_COLUMNS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount"]
+
+
+def charge_mismatch_report(raw: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Trips whose total differs from the sum of their charges, per vendor and pickup month.
+
+    A trip with every charge and the total present is ``checked``; it is a
+    ``mismatch`` when the two differ by more than ``tolerance`` dollars.
+    ``max_abs_diff`` is the largest difference seen in the group.
+    """
+    parts = TF.calendar_parts("pickup_datetime")
+    charges = F.lit(0.0)
+    present = F.col("total_amount").isNotNull()
+    for c in CHARGE_COLUMNS:
+        charges = charges + F.col(c)
+        present = present & F.col(c).isNotNull()
+    diff = F.when(present, F.abs(F.col("total_amount") - charges))
+    return (
+        raw.select(
+            "vendor_id",
+            parts["pickup_year"].alias("pickup_year"),
+            parts["pickup_month"].alias("pickup_month"),
+            diff.alias("diff"),
+        )
+        .groupBy("vendor_id", "pickup_year", "pickup_month")
+        .agg(
+            F.count(F.lit(1)).alias("trips"),
+            F.count("diff").alias("checked"),
+            F.count_if(F.col("diff") > F.lit(tolerance)).alias("mismatches"),
+            F.max("diff").alias("max_abs_diff"),
+        )
+    )

@@ -218,6 +218,16 @@ def approx_distinct_pickup_cells(spark: SparkSession, data_dir: str) -> DataFram
     return M.approx_distinct_cells_by_month(silver_from_raw(spark, data_dir))
 
 
+def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tips against fares and the share of tipped trips per payment type and month."""
+    return M.tip_share_by_payment(silver_from_raw(spark, data_dir))
+
+
+def charge_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips whose total differs from the sum of their charges, per vendor and month."""
+    return M.charge_mismatch_report(trip_records(spark, data_dir))
+
+
 # -- previews -----------------------------------------------------------
 
 
@@ -602,3 +612,25 @@ WITH s AS ({SILVER_TRIPS_SQL})
 SELECT table_name, CAST(row_count AS BIGINT) AS row_count, CAST(column_count AS INTEGER) AS column_count
 FROM ({_LAYER_COUNTS_SQL})
 """
+
+TIP_SHARE_BY_PAYMENT_SQL = f"""
+SELECT payment_type, pickup_year, pickup_month, count(*) AS trips, sum(tip_amount) AS total_tip,
+       sum(fare_amount) AS total_fare, count(*) FILTER (WHERE tip_amount > 0) AS tipped_trips,
+       CASE WHEN sum(fare_amount) <> 0 THEN sum(tip_amount) / sum(fare_amount) END AS tip_share,
+       count(*) FILTER (WHERE tip_amount > 0) / count(*) AS tipped_share
+FROM ({SILVER_TRIPS_SQL})
+GROUP BY ALL
+"""
+
+CHARGE_MISMATCH_REPORT_SQL = """
+SELECT vendor_id, pickup_year, pickup_month, count(*) AS trips, count(diff) AS checked,
+       count(*) FILTER (WHERE diff > 0.005) AS mismatches, max(diff) AS max_abs_diff
+FROM (
+  SELECT vendor_id,
+         CAST(year(pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS pickup_year,
+         CAST(month(pickup_datetime AT TIME ZONE 'UTC') AS INTEGER) AS pickup_month,
+         abs(total_amount - (0e0 + fare_amount + extra + mta_tax + tip_amount + tolls_amount)) AS diff
+  FROM trip_records
+)
+GROUP BY ALL
+"""

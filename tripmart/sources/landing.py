@@ -22,6 +22,20 @@ class NoReadableFileError(RuntimeError):
     """None of the listed landing files could be read."""
 
 
+def read_landing_files(spark, paths, fmt: str = "parquet", schema=None) -> DataFrame:
+    """Rows of the given landing files, tagged with their file in ``source_file``.
+
+    Files that cannot be read (corrupt or missing) are skipped by the reader
+    instead of failing the job, so they simply yield no rows and count as
+    unreadable in ``budget_plan``; all files are read by one distributed scan.
+    """
+    reader = spark.read.format(fmt).option("ignoreCorruptFiles", "true").option(
+        "ignoreMissingFiles", "true")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(list(paths)).withColumn("source_file", F.input_file_name())
+
+
 def file_row_counts(rows: DataFrame) -> DataFrame:
     """Rows per landing file (``source_file``, ``file_rows``)."""
     return rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_rows"))
@@ -100,19 +114,20 @@ def loaded_files(store: TableStore, log_name: str = LOAD_LOG) -> DataFrame | Non
 
 
 def committed_rows(store: TableStore, table: str, log_name: str = LOAD_LOG) -> DataFrame | None:
-    """Rows of ``table`` written by loads recorded in the load log.
+    """Rows of ``table`` whose file has a load-log entry naming their load.
 
-    Data files of a load that stopped before its log entry was written are
-    invisible: the semi-join on ``_load_id`` (the table's partition column)
-    keeps committed loads only, and dynamic partition pruning limits the
-    scan to their directories.
+    Rows of a load that stopped before its log entries were written are
+    invisible, file by file: the semi-join on (``_load_id``, file) keeps a
+    row only when its own file's entry exists, and dynamic partition pruning
+    on ``_load_id`` (the table's partition column) limits the scan to
+    committed loads.
     """
     log = loaded_files(store, log_name)
     if log is None or not store.exists(table):
         return None
     data = store.read(table)
-    ids = log.select("_load_id").distinct()
-    return data.join(ids, "_load_id", "left_semi")
+    committed = log.select("_load_id", F.col("path").alias("source_file")).distinct()
+    return data.join(committed, ["_load_id", "source_file"], "left_semi")
 
 
 def ingest_new_files(store: TableStore, listing: DataFrame, rows: DataFrame,
@@ -126,7 +141,8 @@ def ingest_new_files(store: TableStore, listing: DataFrame, rows: DataFrame,
        load log.  Unreadable files get no entry, so later runs retry them.
     2. Their rows are appended to ``table`` under a new partition
        ``_load_id=<id>``; the append never touches earlier loads.
-    3. Only then is one log entry per file appended, naming ``_load_id``.
+    3. Only then is one log entry per file appended, naming ``_load_id``,
+       as a single file.
 
     Readers go through ``committed_rows``, which ignores partitions without
     log entries.  A run stopped anywhere before step 3 leaves its rows
@@ -156,5 +172,5 @@ def ingest_new_files(store: TableStore, listing: DataFrame, rows: DataFrame,
         F.lit(load_id).alias("_load_id"),
         F.lit(_dt.datetime.now(_dt.timezone.utc)).cast("timestamp").alias("loaded_at"),
     )
-    store.append(entries, log_name)
+    store.append(entries.coalesce(1), log_name)
     return pending.count()
