@@ -23,7 +23,6 @@ from pyspark.sql import types as T
 
 from tripmart.functions.labels import band_label
 from tripmart.operators.reports import (
-    BAND_NAMES,
     CATEGORY_FEATURES,
     MODEL_FEATURES,
     NUMERIC_FEATURES,

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.trips import FEATURE_COLUMNS
@@ -259,8 +259,6 @@ def ranked_top(df: DataFrame, order, k: int) -> DataFrame:
     ``orderBy().limit()`` plans as a top-k (each task keeps k rows), so no
     global sort happens; the rank is then numbered over those k rows only.
     """
-    from pyspark.sql import Window
-
     top = df.orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), *df.columns)
