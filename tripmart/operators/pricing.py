@@ -230,7 +230,7 @@ def metrics_frame(spark: SparkSession, m: dict) -> DataFrame:
 # -- training ----------------------------------------------------------------
 
 
-def fit_logistic(train: DataFrame, C: float = 5.0, max_iter: int = 500, tol: float = 1e-10,
+def fit_logistic(train: DataFrame, C: float = 5.0, max_iter: int = 500, tol: float = 1e-8,
                  label: str = "fare_label") -> PriceBandModel:
     """Fit the three-class L2 logistic regression on encoded rows.
 

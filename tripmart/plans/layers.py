@@ -12,6 +12,7 @@ compares each job with its statement.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -278,12 +279,25 @@ def refresh(store: TableStore, raw: DataFrame, source: str = DEFAULT_SOURCE,
     write_bronze(store, raw, source, ingested_at=ingested_at)
     write_silver(store, C.silver_trips(store.read("bronze")))
     silver = store.read("silver")
-    for name, build in GOLD_BUILDERS.items():
-        write_gold(store, name, build(silver))
-    write_fact_table(store, silver)
+    writes = [lambda n=name, b=build: write_gold(store, n, b(silver)) for name, build in GOLD_BUILDERS.items()]
+    writes.append(lambda: write_fact_table(store, silver))
+    run_concurrently(writes)
     return table_summary(store, LAYER_TABLES)
 
 
+def run_concurrently(actions) -> None:
+    """Run independent Spark actions from parallel threads; raise the first failure.
+
+    Each gold table is a small job over the same stored silver; submitted
+    together, their tasks share the executors instead of each job waiting
+    for the previous one's last task.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(a) for a in actions]
+    for f in futures:
+        f.result()
+
+
 def table_summary(store: TableStore, names) -> DataFrame:
     """Row count as read back and column count of each stored table, in one job."""
     parts = []

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,11 +97,20 @@ TRAINING_COLUMNS = [
 
 def write_training_set(store: TableStore, sample: DataFrame, fraction_test: float = TEST_FRACTION,
                        seed: int = SEED) -> dict:
-    """Label, encode and split the sample; store it with its codes and cut points."""
-    labelled, p33, p66, codes_table, codes = label_and_encode(sample)
-    table = labelled.withColumn("is_test", S.split_flag(fraction_test, seed)).select(*TRAINING_COLUMNS)
-    store.replace(table, "training_set")
-    store.replace(codes_table, "training_category_codes")
+    """Label, encode and split the sample; store it with its codes and cut points.
+
+    The sample feeds three passes (cut points, codes, the table itself), so
+    it is kept in memory and on disk meanwhile.  A lost block is recomputed
+    from the raw trips and, the draw being keyed, holds the same rows.
+    """
+    sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        labelled, p33, p66, codes_table, codes = label_and_encode(sample)
+        table = labelled.withColumn("is_test", S.split_flag(fraction_test, seed)).select(*TRAINING_COLUMNS)
+        store.replace(table, "training_set")
+        store.replace(codes_table, "training_category_codes")
+    finally:
+        sample.unpersist()
     spark = sample.sparkSession
     store.replace(
         spark.createDataFrame([(float(p33), float(p66))], "p33 double, p66 double"), "training_cut_points"
