@@ -33,3 +33,36 @@ def test_stream_scoring_answers_each_request_once(spark, odd):
         rows = J.stream_score_fare_requests(spark, odd).collect()
         assert len(rows) == len({r.request_id for r in rows})
         assert {r.request_id: (r.status, r.predictions) for r in rows} == batch
+
+
+def test_files_arriving_in_two_runs_are_taken_once_late_rows_included(spark, sf01, fresh_dir):
+    import os
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from tripmart.sources.tables import trip_records
+
+    table = pq.read_table(os.path.join(sf01, "trip_records.parquet"))
+    # Split by arrival: the second file holds the latest deliveries, including late rows
+    # whose pickup hours already received trips in the first run.
+    order = pc.sort_indices(table, sort_keys=[("received_at", "ascending")])
+    table = table.take(order)
+    half = table.num_rows // 2
+    pattern = "trip_records-*.parquet"
+    pq.write_table(table.slice(0, half), os.path.join(fresh_dir, "trip_records-1.parquet"))
+
+    first = J.stream_bronze_ingest(spark, fresh_dir, pattern).count()
+    J.stream_gold_by_hour(spark, fresh_dir, pattern)
+    J.stream_silver_refresh(spark, fresh_dir, pattern)
+    assert first == half
+
+    pq.write_table(table.slice(half), os.path.join(fresh_dir, "trip_records-2.parquet"))
+    bronze = J.stream_bronze_ingest(spark, fresh_dir, pattern)
+    raw = trip_records(spark, sf01)
+    assert bronze.count() == raw.count()
+    assert bronze.drop("_source").exceptAll(raw).count() == 0
+    assert_same(J.stream_gold_by_hour(spark, fresh_dir, pattern), L.GOLD_BY_HOUR_SQL, sf01)
+    assert_same(J.stream_silver_refresh(spark, fresh_dir, pattern), L.SILVER_TRIPS_SQL, sf01)
+    # A restart with nothing new changes nothing.
+    assert J.stream_bronze_ingest(spark, fresh_dir, pattern).count() == raw.count()

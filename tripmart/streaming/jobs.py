@@ -50,11 +50,17 @@ def stream_checkpoint(store: TableStore, name: str) -> str:
     return f"{base.rstrip('/')}/tripmart/streams/{os.path.basename(store.root)}_{digest}/{name}"
 
 
-def read_landing_stream(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    """Stream the files of one landing table as they appear in ``data_dir``."""
+def read_landing_stream(spark: SparkSession, data_dir: str, name: str, schema,
+                        pattern: str | None = None) -> DataFrame:
+    """Stream the files of one landing table as they appear in ``data_dir``.
+
+    ``pattern`` selects the table's files by name (default ``<name>.parquet``;
+    a landing folder that receives one file per delivery passes a glob such
+    as ``trip_records-*.parquet``).
+    """
     return (
         spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
+        .option("pathGlobFilter", pattern or f"{name}.parquet")
         .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
         .parquet(data_dir)
     )
@@ -86,26 +92,27 @@ def _replace_each_batch(df: DataFrame, store: TableStore, table: str, name: str)
 # -- bronze and silver ---------------------------------------------------------
 
 
-def run_bronze_stream(spark: SparkSession, data_dir: str, source: str = "taxis") -> TableStore:
+def run_bronze_stream(spark: SparkSession, data_dir: str, source: str = "taxis",
+                      pattern: str | None = None) -> TableStore:
     store = TableStore.for_source(spark, data_dir)
-    raw = read_landing_stream(spark, data_dir, "trip_records", TRIP_RECORD_SCHEMA)
+    raw = read_landing_stream(spark, data_dir, "trip_records", TRIP_RECORD_SCHEMA, pattern)
     _append_to_files(raw.withColumn("_source", F.lit(source)), store, "bronze_stream")
     return store
 
 
-def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """Append arriving raw trips to bronze, exactly once across stops and restarts."""
-    store = run_bronze_stream(spark, data_dir)
+    store = run_bronze_stream(spark, data_dir, pattern=pattern)
     return store.read("bronze_stream").select(*RAW_COLUMNS, "_source")
 
 
-def stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_refresh(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """Clean and enrich bronze rows as they arrive; each row is handled on its own.
 
     The bronze stream runs first; its file-sink output is itself streamed, so
     silver only sees committed bronze files.
     """
-    store = run_bronze_stream(spark, data_dir)
+    store = run_bronze_stream(spark, data_dir, pattern=pattern)
     bronze_schema = store.schema("bronze_stream")
     bronze = (
         spark.readStream.schema(bronze_schema)
@@ -121,7 +128,7 @@ def stream_silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- aggregates --------------------------------------------------------------------
 
 
-def stream_gold_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_gold_by_hour(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """Maintain the hourly demand table as trips stream in, late trips included.
 
     No watermark drops rows: a trip received weeks after pickup still updates
@@ -130,16 +137,16 @@ def stream_gold_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     aggregates.
     """
     store = TableStore.for_source(spark, data_dir)
-    raw = read_landing_stream(spark, data_dir, "trip_records", TRIP_RECORD_SCHEMA)
+    raw = read_landing_stream(spark, data_dir, "trip_records", TRIP_RECORD_SCHEMA, pattern)
     _replace_each_batch(M.gold_by_hour(C.silver_trips(raw)), store, "gold_by_hour_stream",
                         "gold_by_hour_stream")
     return store.read("gold_by_hour_stream")
 
 
-def stream_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_quality_funnel(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """Running funnel counts over every raw row that has arrived."""
     store = TableStore.for_source(spark, data_dir)
-    raw = read_landing_stream(spark, data_dir, "trip_records", TRIP_RECORD_SCHEMA)
+    raw = read_landing_stream(spark, data_dir, "trip_records", TRIP_RECORD_SCHEMA, pattern)
     rules = Q.stage_rules()
     counts = raw.agg(*[F.count_if(rules[s]).alias(s) for s in Q.FUNNEL_STAGES])
 
@@ -171,7 +178,8 @@ def funnel_rows(counts: DataFrame) -> DataFrame:
 LATE_AFTER = "24 hours"
 
 
-def stream_hourly_pickups_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_pickups_watermarked(spark: SparkSession, data_dir: str,
+                                      pattern: str | None = None) -> DataFrame:
     """Hourly pickup counts by event time, with rows received over a day after the hour counted as late.
 
     Three queries share the raw stream:
@@ -185,7 +193,7 @@ def stream_hourly_pickups_watermarked(spark: SparkSession, data_dir: str) -> Dat
     * ``late_pickups``: every late row, appended to a side table.
     """
     store = TableStore.for_source(spark, data_dir)
-    raw = read_landing_stream(spark, data_dir, "trip_records", TRIP_RECORD_SCHEMA)
+    raw = read_landing_stream(spark, data_dir, "trip_records", TRIP_RECORD_SCHEMA, pattern)
     timed = raw.filter(F.col("pickup_datetime").isNotNull()).withColumn(
         "window", F.window("pickup_datetime", "1 hour")
     )
@@ -223,7 +231,7 @@ def stream_hourly_pickups_watermarked(spark: SparkSession, data_dir: str) -> Dat
 # -- scoring --------------------------------------------------------------------------
 
 
-def stream_score_fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_fare_requests(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
     """Answer logged scoring requests as they arrive, each request id once.
 
     Repeated log rows are dropped by request id in the state store; replies
@@ -234,7 +242,7 @@ def stream_score_fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = TableStore.for_source(spark, data_dir)
     model = production_model(spark, data_dir)
-    requests = read_landing_stream(spark, data_dir, "fare_requests", FARE_REQUEST_SCHEMA)
+    requests = read_landing_stream(spark, data_dir, "fare_requests", FARE_REQUEST_SCHEMA, pattern)
     distinct = requests.dropDuplicates(["request_id"])
     replies = P.answer_requests(model, distinct, dedupe=False, keep=("sent_at", "client_ref", "body"))
     _append_to_files(replies, store, "fare_request_replies_stream")
