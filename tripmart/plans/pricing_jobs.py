@@ -326,14 +326,17 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_trips(model: P.PriceBandModel, silver: DataFrame) -> DataFrame:
     """Predicted class and band text per distinct silver record.
 
-    Rows sharing trip_id and received_at are identical copies, so the
-    columns the score needs are de-duplicated as a whole row: a hash
-    aggregate with partial aggregation before the shuffle.
+    Rows sharing trip_id and received_at are identical copies.  Each row is
+    scored where it lies (a projection), then only the keys, the class and
+    the two calendar columns (all fixed-width) are de-duplicated: a hash
+    aggregate with partial aggregation and a narrow shuffle.  The band text
+    is attached after, from the class.
     """
-    needed = ["trip_id", "received_at", *R.MODEL_FEATURES, "pickup_dayofweek", "pickup_hour"]
-    records = silver.select(*dict.fromkeys(needed)).distinct()
-    scored = model.predict_frame(records, "price_class")
-    return scored.select(
+    scored = model.predict_frame(silver, "price_class").select(
+        "trip_id", "received_at", "price_class", "pickup_dayofweek", "pickup_hour"
+    )
+    records = scored.dropDuplicates(["trip_id", "received_at"])
+    return records.select(
         "trip_id",
         "received_at",
         F.lit(model.version).cast("int").alias("model_version"),
