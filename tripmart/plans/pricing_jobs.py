@@ -157,18 +157,19 @@ def train(store: TableStore, sample: DataFrame, C: float = C_REG, max_iter: int
     return model, metrics
 
 
-def train_price_band_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_price_band_model(spark: SparkSession, data_dir: str,
+                           fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Train the fare-band classifier end to end and report held-out accuracy and weighted F1.
 
     The model, its codes, cut points and bands are saved as a new version.
     """
     store = TableStore.for_source(spark, data_dir)
-    sample = keyed_sample(spark, data_dir)
+    sample = keyed_sample(spark, data_dir, fraction)
     model, metrics = train(store, sample)
     bounds = R.exact_quantiles(store.read("training_set"), "fare_per_mile", [0.01, 0.33, 0.66, 0.99])
     model.bands = {k: (R.BAND_NAMES[k], bounds[k], bounds[k + 1]) for k in range(3)}
     publish(store, model, metrics, params={"C": C_REG, "max_iter": MAX_ITER,
-                                            "fraction": SAMPLE_FRACTION, "seed": SEED})
+                                            "fraction": fraction, "seed": SEED})
     row = (
         metrics["sample_rows"], metrics["train_rows"], metrics["test_rows"], float(metrics["p33"]),
         float(metrics["p66"]), metrics["accuracy"], metrics["weighted_f1"], metrics["majority_share"],
@@ -250,17 +251,18 @@ def load_published(store: TableStore, alias: str = "Production") -> P.PriceBandM
     )
 
 
-def publish_price_band_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def publish_price_band_model(spark: SparkSession, data_dir: str,
+                             fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Train, save the model with codes and p1/p33/p66/p99 bands as the production version.
 
     Returns the three published band rows with their label text.
     """
     store = TableStore.for_source(spark, data_dir)
-    model, metrics = train(store, keyed_sample(spark, data_dir))
+    model, metrics = train(store, keyed_sample(spark, data_dir, fraction))
     bounds = R.exact_quantiles(store.read("training_set"), "fare_per_mile", [0.01, 0.33, 0.66, 0.99])
     model.bands = {k: (R.BAND_NAMES[k], bounds[k], bounds[k + 1]) for k in range(3)}
     publish(store, model, metrics, params={"C": C_REG, "max_iter": MAX_ITER,
-                                            "fraction": SAMPLE_FRACTION, "seed": SEED})
+                                            "fraction": fraction, "seed": SEED})
     bands = R.band_rows(spark, bounds)
     store.replace(bands, "published_price_bands")
     return store.read("published_price_bands")
