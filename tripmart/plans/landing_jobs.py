@@ -66,13 +66,15 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_trips(store: TableStore, incoming: DataFrame, table: str = "trips") -> None:
     """Merge raw rows into the one-row-per-trip table (latest delivery wins).
 
-    The merged result is checkpointed to the session's shared checkpoint
-    folder before it replaces the table, so the write never reads the files
-    it overwrites.
+    When a stored table takes part in the merge, the result is checkpointed
+    to the session's shared checkpoint folder before it replaces the table,
+    so the write never reads the files it overwrites.
     """
-    checkpoint_dir(store.spark, store.path("_checkpoints"))
     stored = store.read(table) if store.exists(table) else None
-    merged = D.merge_latest(stored, incoming).checkpoint()
+    merged = D.merge_latest(stored, incoming)
+    if stored is not None:
+        checkpoint_dir(store.spark, store.path("_checkpoints"))
+        merged = merged.checkpoint()
     store.replace(merged, table)
 
 
