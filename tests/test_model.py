@@ -222,3 +222,16 @@ def test_replies_match_python_scoring(spark, odd, request_cases):
             assert got[rid] == ("malformed", None)
         else:
             assert got[rid] == ("ok", [score(v) if v["valid"] else None for v in recs])
+
+
+def test_weighted_f1_agrees_with_mllib(spark, sf01):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    model = PJ.production_model(spark, sf01)
+    scored = model.predict_frame(PJ.labelled_frame(spark, sf01)).filter(F.col("prediction").isNotNull())
+    ours = P.classification_metrics(scored)
+    pairs = scored.select(F.col("prediction").cast("double"), F.col("fare_label").cast("double").alias("label"))
+    theirs = MulticlassClassificationEvaluator(metricName="f1").evaluate(pairs)
+    assert ours["weighted_f1"] == pytest.approx(theirs, abs=1e-12)
+    acc = MulticlassClassificationEvaluator(metricName="accuracy").evaluate(pairs)
+    assert ours["accuracy"] == pytest.approx(acc, abs=1e-12)
