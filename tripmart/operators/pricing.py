@@ -80,43 +80,72 @@ class PriceBandModel:
     # -- construction -----------------------------------------------------
 
     @classmethod
-    def from_tables(cls, coefficients: DataFrame, codes: DataFrame, bands: DataFrame | None,
-                    version: int | None = None, alias: str | None = None) -> "PriceBandModel":
-        """Build from the three parameter tables, already filtered to one version."""
+    def from_rows(cls, coefficients, codes, bands, version: int | None = None,
+                  alias: str | None = None) -> "PriceBandModel":
+        """Build from parameter rows of one version (already on the driver)."""
         intercepts = [0.0] * N_CLASSES
         weights = [dict.fromkeys(MODEL_FEATURES, 0.0) for _ in range(N_CLASSES)]
-        for r in collect_bounded(coefficients.select("class_id", "term", "weight")):
+        for r in coefficients:
             if r.term == "intercept":
                 intercepts[r.class_id] = float(r.weight)
             else:
                 weights[r.class_id][r.term] = float(r.weight)
         code_map: dict[str, dict[str, int]] = {f: {} for f in CATEGORY_FEATURES}
-        for r in collect_bounded(codes.select("feature", "category", "code")):
+        for r in codes:
             code_map.setdefault(r.feature, {})[r.category] = int(r.code)
-        band_map = {}
-        if bands is not None:
-            for r in collect_bounded(bands.select("class_id", "band_name", "low", "high")):
-                band_map[int(r.class_id)] = (r.band_name, float(r.low), float(r.high))
+        band_map = {int(r.class_id): (r.band_name, float(r.low), float(r.high)) for r in bands}
         return cls(version, intercepts, weights, code_map, band_map, alias)
 
+    @classmethod
+    def from_tables(cls, coefficients: DataFrame, codes: DataFrame, bands: DataFrame | None,
+                    version: int | None = None, alias: str | None = None) -> "PriceBandModel":
+        """Build from the three parameter tables, already filtered to one version."""
+        return cls.from_rows(
+            collect_bounded(coefficients.select("class_id", "term", "weight")),
+            collect_bounded(codes.select("feature", "category", "code")),
+            collect_bounded(bands.select("class_id", "band_name", "low", "high")) if bands is not None else [],
+            version,
+            alias,
+        )
+
     @classmethod
     def load(cls, pricing_model: DataFrame, category_codes: DataFrame,
              price_bands: DataFrame | None = None, alias: str | None = "Production",
              version: int | None = None) -> "PriceBandModel":
-        """Load the version carrying ``alias`` (or the given ``version``) from the tables."""
+        """Load the version carrying ``alias`` (or the given ``version``) from the tables.
+
+        The three small tables are read to the driver in one bounded job (a
+        union of their rows) and the version is picked from those rows.
+        """
+        parts = [
+            pricing_model.select(F.lit("coefficient").alias("kind"), "model_version", "alias",
+                                 "class_id", "term", "weight"),
+            category_codes.select(F.lit("code").alias("kind"), "model_version", "feature",
+                                  "category", "code"),
+        ]
+        if price_bands is not None:
+            parts.append(price_bands.select(F.lit("band").alias("kind"), "model_version", "class_id",
+                                            "band_name", "low", "high"))
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p, allowMissingColumns=True)
+        rows = collect_bounded(union)
+        coefficient_rows = [r for r in rows if r.kind == "coefficient"]
         if version is None:
-            found = collect_bounded(
-                pricing_model.filter(F.col("alias") == alias).select("model_version").distinct()
-            )
+            found = {r.model_version for r in coefficient_rows if r.alias == alias}
             if len(found) != 1:
                 raise LookupError(f"expected one model version with alias {alias!r}, found {len(found)}")
-            version = int(found[0].model_version)
+            version = found.pop()
         else:
-            row = pricing_model.filter(F.col("model_version") == version).select("alias").first()
-            alias = row.alias if row else None
-        sel = F.col("model_version") == version
-        bands = price_bands.filter(sel) if price_bands is not None else None
-        return cls.from_tables(pricing_model.filter(sel), category_codes.filter(sel), bands, version, alias)
+            aliases = {r.alias for r in coefficient_rows if r.model_version == version}
+            alias = next((a for a in aliases if a is not None), None)
+        return cls.from_rows(
+            [r for r in coefficient_rows if r.model_version == version],
+            [r for r in rows if r.kind == "code" and r.model_version == version],
+            [r for r in rows if r.kind == "band" and r.model_version == version],
+            int(version),
+            alias,
+        )
 
     # -- expressions ------------------------------------------------------
 
