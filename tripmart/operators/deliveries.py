@@ -44,17 +44,16 @@ def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     """One row per trip_id delivered more than once.
 
     Only narrow columns (ids, delivery time, file and two content hashes)
-    are shuffled, once, by trip_id; both aggregation levels then run on that
-    partitioning.  Level one collapses exact copies (rows sharing trip_id and
-    received_at are identical); level two compares deliveries of a trip:
-    contents differ when either hash has two values.
+    are shuffled.  Level one collapses exact copies (rows sharing trip_id and
+    received_at are identical); level two compares the deliveries of a trip:
+    contents differ when either hash has two values.  Both levels combine
+    partially in every task before their shuffle, so even a trip_id holding
+    a large share of all rows sends one partial row per task.
     """
     h1, h2 = content_fingerprints()
     narrow = raw.select("trip_id", "received_at", "source_file", h1.alias("h1"), h2.alias("h2"))
-    deliveries = (
-        narrow.repartition("trip_id")
-        .groupBy("trip_id", "received_at", "source_file", "h1", "h2")
-        .agg(F.count(F.lit(1)).alias("copies"))
+    deliveries = narrow.groupBy("trip_id", "received_at", "source_file", "h1", "h2").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     return (
         deliveries.groupBy("trip_id")
@@ -70,53 +69,50 @@ def duplicate_trip_report(raw: DataFrame) -> DataFrame:
     )
 
 
-def delivery_counts(raw: DataFrame) -> DataFrame:
-    """Copies and the row of each (trip_id, received_at) delivery.
+def delivery_ledger(raw: DataFrame) -> DataFrame:
+    """Copies per delivery (trip_id, received_at): a narrow, partially aggregated count."""
+    return raw.groupBy("trip_id", "received_at").agg(F.count(F.lit(1)).alias("copies"))
 
-    Rows sharing trip_id and received_at are identical, so whole rows are
-    counted (a hash aggregate, no sort).  The input is partitioned by trip_id
-    once; every later aggregation of the merge reuses that partitioning.
+
+def merge_ledgers(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Union of two delivery ledgers; a delivery seen in both keeps the larger copy count.
+
+    Merging the same rows again therefore changes nothing, while a delivery
+    not seen before is added.
     """
+    if stored is None:
+        return incoming
     return (
-        raw.repartition("trip_id")
-        .groupBy(*RAW_COLUMNS)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .select("trip_id", "received_at", "copies", F.struct(*RAW_COLUMNS).alias("row"))
+        stored.select("trip_id", "received_at", "copies")
+        .unionByName(incoming)
+        .groupBy("trip_id", "received_at")
+        .agg(F.max("copies").alias("copies"))
     )
 
 
-def merge_latest(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
-    """Upsert ``incoming`` raw rows into a table of one row per trip_id.
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """Per trip_id, the row with the latest received_at (copies of it are identical)."""
+    return rows.groupBy("trip_id").agg(F.max_by(F.struct(*RAW_COLUMNS), "received_at").alias("row"))
+
+
+def merge_latest(stored: DataFrame | None, stored_ledger: DataFrame | None,
+                 incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert raw rows into the one-row-per-trip table; return (trips, ledger).
 
-    The result keeps, per trip_id, the row with the latest received_at and
-    ``deliveries``, the number of delivered rows.  The table also keeps a
-    small ``delivery_log`` (copies per received_at of that trip), so merging
-    the same or older rows again changes nothing while a newer delivery
-    replaces the stored row: a repeated delivery is counted once, by the
-    larger of its stored and incoming copy counts.
+    ``trips`` keeps, per trip_id, the latest delivery's row and
+    ``deliveries``, the number of delivered rows; ``ledger`` holds the copy
+    count of every (trip_id, received_at) delivery.  The stored latest rows
+    and the incoming rows compete for the latest row; the ledgers merge by
+    delivery.  Every step is an aggregate that combines partially before its
+    shuffle (a hot trip_id costs one partial row per task), and no group is
+    collected into an array.  The two results join on trip_id, one row each.
     """
-    new = delivery_counts(incoming)
+    ledger = merge_ledgers(stored_ledger, delivery_ledger(incoming))
+    candidates = incoming.select(*RAW_COLUMNS)
     if stored is not None:
-        old = stored.repartition("trip_id").select(
-            "trip_id",
-            F.explode("delivery_log").alias("d"),
-            F.struct(*RAW_COLUMNS).alias("latest"),
-        ).select(
-            "trip_id",
-            F.col("d.received_at").alias("received_at"),
-            F.col("d.copies").alias("copies"),
-            F.when(F.col("d.received_at") == F.col("latest.received_at"), F.col("latest")).alias("row"),
-        )
-        new = (
-            new.unionByName(old)
-            .groupBy("trip_id", "received_at")
-            .agg(F.max("copies").alias("copies"), F.first("row", ignorenulls=True).alias("row"))
-        )
-    merged = new.groupBy("trip_id").agg(
-        F.max_by("row", "received_at").alias("row"),
-        F.sum("copies").alias("deliveries"),
-        F.sort_array(F.collect_list(F.struct("received_at", "copies"))).alias("delivery_log"),
-    )
-    return merged.select(
-        *[F.col("row")[c].alias(c) for c in RAW_COLUMNS], "deliveries", "delivery_log"
+        candidates = candidates.unionByName(stored.select(*RAW_COLUMNS))
+    counts = ledger.groupBy("trip_id").agg(F.sum("copies").alias("deliveries"))
+    trips = latest_rows(candidates).join(counts, "trip_id").select(
+        *[F.col("row")[c].alias(c) for c in RAW_COLUMNS], F.col("deliveries").cast("bigint")
     )
+    return trips, ledger

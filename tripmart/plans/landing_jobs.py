@@ -63,19 +63,25 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_arrival_report(trip_records(spark, data_dir))
 
 
-def upsert_trips(store: TableStore, incoming: DataFrame, table: str = "trips") -> None:
+def upsert_trips(store: TableStore, incoming: DataFrame, table: str = "trips",
+                 ledger: str = "trip_deliveries") -> None:
     """Merge raw rows into the one-row-per-trip table (latest delivery wins).
 
-    When a stored table takes part in the merge, the result is checkpointed
-    to the session's shared checkpoint folder before it replaces the table,
-    so the write never reads the files it overwrites.
+    The table and its delivery ledger are each rebuilt from their stored
+    version and the incoming rows.  When stored tables take part, the
+    results are checkpointed to the session's shared checkpoint folder first,
+    so no write reads the files it overwrites.  Either write can be repeated
+    alone after a stop: the merge of a table with rows it already holds
+    gives the same table.
     """
     stored = store.read(table) if store.exists(table) else None
-    merged = D.merge_latest(stored, incoming)
-    if stored is not None:
+    stored_ledger = store.read(ledger) if store.exists(ledger) else None
+    trips, deliveries = D.merge_latest(stored, stored_ledger, incoming)
+    if stored is not None or stored_ledger is not None:
         checkpoint_dir(store.spark, store.path("_checkpoints"))
-        merged = merged.checkpoint()
-    store.replace(merged, table)
+        trips, deliveries = trips.checkpoint(), deliveries.checkpoint()
+    store.replace(deliveries, ledger)
+    store.replace(trips, table)
 
 
 def dedupe_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
