@@ -38,7 +38,7 @@ def test_budget_takes_whole_files(spark, budget, rows):
     plan, taken, skipped = LZ.ingest_to_budget(
         _listing(spark, [p for p, _ in files]), _rows_in_files(spark, files), budget
     )
-    assert taken.count() == rows and skipped == []
+    assert taken.count() == rows and skipped.count() == 0
 
 
 def test_budget_skips_unreadable_and_fails_without_any(spark):
@@ -47,7 +47,7 @@ def test_budget_skips_unreadable_and_fails_without_any(spark):
     plan, taken, skipped = LZ.ingest_to_budget(listing, rows, 4)
     status = {r.path: (r.status, r.row_count, r.running_total, r.file_order) for r in plan.collect()}
     assert status == {"a": ("taken", 3, 3, 1), "b": ("skipped", None, None, 2), "c": ("taken", 3, 6, 3)}
-    assert skipped == ["b"] and taken.count() == 6
+    assert [r.path for r in skipped.collect()] == ["b"] and taken.count() == 6
     with pytest.raises(LZ.NoReadableFileError):
         LZ.ingest_to_budget(_listing(spark, ["x", "y"]), rows, 4)
 

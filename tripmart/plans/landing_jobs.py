@@ -26,7 +26,7 @@ def ingest_files_to_budget(spark: SparkSession, data_dir: str, budget: int = LZ.
         read_table(spark, data_dir, "trip_files"), trip_records(spark, data_dir), budget
     )
     store.replace(rows, "budgeted_input")
-    store.replace(spark.createDataFrame([(p,) for p in skipped], "path string"), "skipped_files")
+    store.replace(skipped, "skipped_files")
     return plan
 
 

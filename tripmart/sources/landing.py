@@ -90,18 +90,17 @@ def rows_of_taken_files(plan: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def ingest_to_budget(listing: DataFrame, rows: DataFrame, budget: int = DEFAULT_BUDGET):
-    """Plan the budgeted load and return ``(plan, rows_to_load, skipped_paths)``.
+    """Plan the budgeted load and return ``(plan, rows_to_load, skipped)``.
 
-    Raises NoReadableFileError when no listed file is readable.
+    ``skipped`` is a DataFrame of the unreadable paths.  Raises
+    NoReadableFileError when no listed file is readable.
     """
     plan = budget_plan(listing, rows, budget)
-    summary = plan.agg(
-        F.count_if(F.col("status") == "taken").alias("taken"),
-        F.collect_list(F.when(F.col("status") == "skipped", F.col("path"))).alias("skipped"),
-    ).first()
-    if summary.taken == 0:
+    taken = plan.agg(F.count_if(F.col("status") == "taken").alias("taken")).first().taken
+    if taken == 0:
         raise NoReadableFileError("no listed landing file could be read")
-    return plan, rows_of_taken_files(plan, rows), sorted(summary.skipped)
+    skipped = plan.filter(F.col("status") == "skipped").select("path")
+    return plan, rows_of_taken_files(plan, rows), skipped
 
 
 # -- incremental, exactly-once file loads -----------------------------------
