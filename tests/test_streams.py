@@ -66,3 +66,17 @@ def test_files_arriving_in_two_runs_are_taken_once_late_rows_included(spark, sf0
     assert_same(J.stream_silver_refresh(spark, fresh_dir, pattern), L.SILVER_TRIPS_SQL, sf01)
     # A restart with nothing new changes nothing.
     assert J.stream_bronze_ingest(spark, fresh_dir, pattern).count() == raw.count()
+
+
+def test_watermarked_stream_side_outputs(spark, odd):
+    from tripmart.sources.store import TableStore
+
+    counts = J.stream_hourly_pickups_watermarked(spark, odd)
+    store = TableStore.for_source(spark, odd)
+    totals = counts.agg({"late": "sum", "on_time": "sum"}).first()
+    assert store.read("late_pickups").count() == totals["sum(late)"]
+    closed = {r.window_start: r.on_time for r in store.read("hourly_pickups_closed").collect()}
+    exact = {r.window_start: r.on_time for r in counts.collect()}
+    assert closed and all(exact[w] == n for w, n in closed.items())
+    # The newest hours stay open until the pickup-time watermark passes them.
+    assert len(closed) < len([w for w, n in exact.items() if n > 0])
