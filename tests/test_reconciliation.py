@@ -27,3 +27,23 @@ def test_a_table_that_lost_rows_fails_the_gate(spark, sf01):
     rows = {r.table_name: r.matches for r in L.reconcile(store.read("silver"), gold).collect()}
     assert rows.pop("gold_by_vendor") is False
     assert all(rows.values())
+
+
+def test_second_refresh_leaves_the_same_tables(spark, sf001):
+    store = TableStore.for_source(spark, sf001)
+
+    def snapshot():
+        out = {}
+        for name in L.LAYER_TABLES:
+            df = store.read(name).drop("_ingested_at")
+            # Keep a copy in memory: the second refresh overwrites the files.
+            out[name] = spark.createDataFrame(df.collect(), df.schema)
+        return out
+
+    L.refresh_layers(spark, sf001)
+    first = snapshot()
+    L.refresh_layers(spark, sf001)
+    for name, before in first.items():
+        after = store.read(name).drop("_ingested_at")
+        assert after.columns == before.columns, name
+        assert after.exceptAll(before).count() == 0 and before.exceptAll(after).count() == 0, name
