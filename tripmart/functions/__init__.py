@@ -1,0 +1 @@
+"""Column expressions: trip features, quality rules, keyed draws and band label text."""

@@ -1,0 +1 @@
+"""DataFrame -> DataFrame building blocks: cleaning, aggregates, reports, sampling, deliveries, pricing."""

@@ -1,0 +1 @@
+"""Landing-table schemas and readers, the table store with its write policies, file loads."""
