@@ -313,6 +313,9 @@ REQUEST_SCHEMA = T.StructType([T.StructField("dataframe_records", T.ArrayType(RE
 
 _DIGITS = r"^[0-9]+$"
 
+# Parse bodies as standard JSON: no single-quoted strings, no NaN or Infinity.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Add ``records`` (the parsed record array) and ``well_formed`` to logged requests.
@@ -321,7 +324,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     ``dataframe_records`` array of objects.  Fields bind by name; field order
     and extra fields do not matter; each value is kept as its JSON text.
     """
-    parsed = F.from_json(F.col("body"), REQUEST_SCHEMA)
+    parsed = F.from_json(F.col("body"), REQUEST_SCHEMA, STRICT_JSON)
     return requests.withColumn("records", parsed["dataframe_records"]).withColumn(
         "well_formed", F.col("records").isNotNull()
     )
