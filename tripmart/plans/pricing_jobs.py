@@ -73,9 +73,19 @@ def codes_dict(codes: DataFrame) -> dict[str, dict[str, int]]:
     return out
 
 
-def label_and_encode(frame: DataFrame):
-    """Fit cut points and codes on ``frame``; return (encoded frame, p33, p66, codes table, codes)."""
-    p33, p66 = R.exact_quantiles(frame, "fare_per_mile", [0.33, 0.66])
+BAND_PROBS = [0.01, 0.33, 0.66, 0.99]
+
+
+def label_and_encode(frame: DataFrame, bounds: list | None = None):
+    """Fit cut points and codes on ``frame``; return (encoded frame, p33, p66, codes table, codes).
+
+    ``bounds``, when given, receives p1, p33, p66 and p99, computed in the
+    same job as the cut points.
+    """
+    q = R.exact_quantiles(frame, "fare_per_mile", BAND_PROBS)
+    p33, p66 = q[1], q[2]
+    if bounds is not None:
+        bounds[:] = q
     codes_table = P.fit_category_codes(frame)
     codes = codes_dict(codes_table)
     encoder = P.PriceBandModel(None, [0.0] * 3, [{}] * 3, codes)
@@ -104,8 +114,9 @@ def write_training_set(store: TableStore, sample: DataFrame, fraction_test: floa
     from the raw trips and, the draw being keyed, holds the same rows.
     """
     sample = sample.persist(StorageLevel.MEMORY_AND_DISK)
+    bounds: list = []
     try:
-        labelled, p33, p66, codes_table, codes = label_and_encode(sample)
+        labelled, p33, p66, codes_table, codes = label_and_encode(sample, bounds)
         table = labelled.withColumn("is_test", S.split_flag(fraction_test, seed)).select(*TRAINING_COLUMNS)
         store.replace(table, "training_set")
         store.replace(codes_table, "training_category_codes")
@@ -115,7 +126,7 @@ def write_training_set(store: TableStore, sample: DataFrame, fraction_test: floa
     store.replace(
         spark.createDataFrame([(float(p33), float(p66))], "p33 double, p66 double"), "training_cut_points"
     )
-    return {"p33": p33, "p66": p66, "codes": codes}
+    return {"p33": p33, "p66": p66, "codes": codes, "bounds": bounds}
 
 
 def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +165,8 @@ def train(store: TableStore, sample: DataFrame, C: float = C_REG, max_iter: int
     metrics.update(counts.asDict())
     metrics["p33"] = prepared["p33"]
     metrics["p66"] = prepared["p66"]
+    bounds = prepared["bounds"]
+    model.bands = {k: (R.BAND_NAMES[k], bounds[k], bounds[k + 1]) for k in range(3)}
     return model, metrics
 
 
@@ -166,8 +179,6 @@ def train_price_band_model(spark: SparkSession, data_dir: str,
     store = TableStore.for_source(spark, data_dir)
     sample = keyed_sample(spark, data_dir, fraction)
     model, metrics = train(store, sample)
-    bounds = R.exact_quantiles(store.read("training_set"), "fare_per_mile", [0.01, 0.33, 0.66, 0.99])
-    model.bands = {k: (R.BAND_NAMES[k], bounds[k], bounds[k + 1]) for k in range(3)}
     publish(store, model, metrics, params={"C": C_REG, "max_iter": MAX_ITER,
                                             "fraction": fraction, "seed": SEED})
     row = (
@@ -259,8 +270,7 @@ def publish_price_band_model(spark: SparkSession, data_dir: str,
     """
     store = TableStore.for_source(spark, data_dir)
     model, metrics = train(store, keyed_sample(spark, data_dir, fraction))
-    bounds = R.exact_quantiles(store.read("training_set"), "fare_per_mile", [0.01, 0.33, 0.66, 0.99])
-    model.bands = {k: (R.BAND_NAMES[k], bounds[k], bounds[k + 1]) for k in range(3)}
+    bounds = [model.bands[0][1], model.bands[0][2], model.bands[1][2], model.bands[2][2]]
     publish(store, model, metrics, params={"C": C_REG, "max_iter": MAX_ITER,
                                             "fraction": fraction, "seed": SEED})
     bands = R.band_rows(spark, bounds)

@@ -246,6 +246,7 @@ def stream_score_fare_requests(spark: SparkSession, data_dir: str, pattern: str
     distinct = requests.dropDuplicates(["request_id"])
     replies = P.answer_requests(model, distinct, dedupe=False, keep=("sent_at", "client_ref", "body"))
     _append_to_files(replies, store, "fare_request_replies_stream")
+    store.replace(quarantined_requests(store), "fare_requests_quarantine_stream")
     return store.read("fare_request_replies_stream").select("request_id", "status", "predictions")
 
 
