@@ -80,11 +80,15 @@ def _append_to_files(df: DataFrame, store: TableStore, table: str) -> None:
     _run(df.writeStream.format("parquet").option("path", store.path(table)), store, table)
 
 
-def _replace_each_batch(df: DataFrame, store: TableStore, table: str, name: str) -> None:
+def _replace_each_batch(df: DataFrame, store: TableStore, table: str, name: str,
+                        keep_schema: bool = False) -> None:
     """Write a complete-mode aggregate by replacing ``table`` with every batch's result."""
 
     def replace(batch: DataFrame, batch_id: int) -> None:
-        store.replace(batch, table)
+        if keep_schema:
+            store.replace_keeping_schema(batch, table)
+        else:
+            store.replace(batch, table)
 
     _run(df.writeStream.outputMode("complete").foreachBatch(replace), store, name)
 
@@ -129,18 +133,19 @@ def stream_silver_refresh(spark: SparkSession, data_dir: str, pattern: str | Non
 
 
 def stream_gold_by_hour(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
-    """Maintain the hourly demand table as trips stream in, late trips included.
+    """Maintain the gold hourly demand table as trips stream in, late trips included.
 
     No watermark drops rows: a trip received weeks after pickup still updates
     its group.  The state holds one aggregate buffer per hour slot (a few
-    thousand a year), and each batch replaces the table with the current
-    aggregates.
+    thousand a year), and each batch replaces the rows of ``gold_by_hour``
+    (under its stored schema) with the current aggregates, the same rows the
+    batch job writes for the same input.
     """
     store = TableStore.for_source(spark, data_dir)
     raw = read_landing_stream(spark, data_dir, "trip_records", TRIP_RECORD_SCHEMA, pattern)
-    _replace_each_batch(M.gold_by_hour(C.silver_trips(raw)), store, "gold_by_hour_stream",
-                        "gold_by_hour_stream")
-    return store.read("gold_by_hour_stream")
+    _replace_each_batch(M.gold_by_hour(C.silver_trips(raw)), store, "gold_by_hour",
+                        "gold_by_hour_stream", keep_schema=True)
+    return store.read("gold_by_hour")
 
 
 def stream_quality_funnel(spark: SparkSession, data_dir: str, pattern: str | None = None) -> DataFrame:
