@@ -13,6 +13,7 @@ from tripmart.operators import reports as R
 from tripmart.sources.tables import RAW_COLUMNS, TRIP_RECORD_SCHEMA
 
 UTC = dt.timezone.utc
+# A made-up trip for the tests; each case below changes a field or two of it.
 BASE = {
     "trip_id": 1,
     "source_file": "landing/yellow/2030/01/trips-a.parquet",
