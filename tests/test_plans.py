@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tripmart.operators import cleaning as C
+from tripmart.operators import deliveries as D
 from tripmart.operators import marts as M
 from tripmart.plans import landing_jobs as LJ
 from tripmart.plans import layers as L
 from tripmart.plans import pricing_jobs as PJ
 from tripmart.sources.store import TableStore
+from tripmart.sources.tables import trip_records
 
 
 def plan(df) -> str:
@@ -55,3 +57,23 @@ def test_no_python_evaluation(spark, sf01, job):
     p = plan(job(spark, sf01))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in p
+
+
+def _simple_plan(df) -> list[str]:
+    jvm = df.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple").splitlines()
+
+
+@pytest.mark.parametrize("build", [
+    lambda raw: M.gold_by_zone(C.silver_trips(raw)),
+    lambda raw: M.gold_by_hour(C.silver_trips(raw)),
+    lambda raw: D.duplicate_trip_report(raw),
+    lambda raw: D.merge_latest(None, None, raw)[1],
+    lambda raw: M.approx_median_duration_by_zone(C.silver_trips(raw)),
+], ids=["zone", "hour", "duplicates", "delivery_ledger", "zone_median"])
+def test_every_hash_shuffle_follows_a_partial_aggregate(spark, sf01, build):
+    """A hot key (one pickup cell, one trip id) reaches its shuffle as one partial row per task."""
+    lines = _simple_plan(build(trip_records(spark, sf01)))
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            assert "partial_" in lines[i + 1], (line, lines[i + 1])
