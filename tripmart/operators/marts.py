@@ -175,7 +175,11 @@ def approx_distinct_cells_by_month(silver: DataFrame, rsd: float = 0.01) -> Data
     ``rsd`` is the relative standard deviation of the estimate; 0.01 keeps
     the error well inside 5 percent while each task keeps a fixed-size sketch.
     """
-    cell = F.struct(F.round("pickup_latitude", 2), F.round("pickup_longitude", 2))
+    # Adding 0.0 turns -0.0 into 0.0, which grouping already treats as equal but
+    # the sketch's hash would count as a second cell.
+    cell = F.struct(
+        F.round("pickup_latitude", 2) + F.lit(0.0), F.round("pickup_longitude", 2) + F.lit(0.0)
+    )
     return silver.groupBy("pickup_year", "pickup_month").agg(
         F.count(F.lit(1)).alias("trips"),
         F.approx_count_distinct(cell, rsd).alias("cells"),
