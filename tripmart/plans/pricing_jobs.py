@@ -420,13 +420,25 @@ def quarantine(store: TableStore, requests: DataFrame) -> None:
 
 
 def score_fare_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reply to every logged request: status and one band text per record, in record order."""
+    """Reply to every logged request: status and one band text per record, in record order.
+
+    Bodies are parsed once: the replies table keeps the body of malformed
+    requests only, and the quarantine table is cut from it.
+    """
     store = TableStore.for_source(spark, data_dir)
     model = production_model(spark, data_dir)
     requests = read_table(spark, data_dir, "fare_requests")
-    quarantine(store, requests)
-    store.replace(P.answer_requests(model, requests), "fare_request_replies")
-    return store.read("fare_request_replies")
+    malformed_body = F.when(~F.col("well_formed"), F.col("body")).alias("malformed_body")
+    replies = P.answer_requests(model, requests, keep=("sent_at", "client_ref", malformed_body))
+    store.replace(replies, "fare_request_replies")
+    stored = store.read("fare_request_replies")
+    store.replace(
+        stored.filter(F.col("status") == "malformed").select(
+            "request_id", "sent_at", "client_ref", F.col("malformed_body").alias("body")
+        ),
+        "fare_requests_quarantine",
+    )
+    return stored.select("request_id", "status", "predictions")
 
 
 # -- distribution reports ---------------------------------------------------------------
