@@ -108,15 +108,10 @@ class PriceBandModel:
             alias,
         )
 
-    @classmethod
-    def load(cls, pricing_model: DataFrame, category_codes: DataFrame,
-             price_bands: DataFrame | None = None, alias: str | None = "Production",
-             version: int | None = None) -> "PriceBandModel":
-        """Load the version carrying ``alias`` (or the given ``version``) from the tables.
-
-        The three small tables are read to the driver in one bounded job (a
-        union of their rows) and the version is picked from those rows.
-        """
+    @staticmethod
+    def _parameter_rows(pricing_model: DataFrame, category_codes: DataFrame,
+                        price_bands: DataFrame | None) -> list:
+        """All rows of the three small tables, read to the driver in one bounded job."""
         parts = [
             pricing_model.select(F.lit("coefficient").alias("kind"), "model_version", "alias",
                                  "class_id", "term", "weight"),
@@ -129,24 +124,46 @@ class PriceBandModel:
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p, allowMissingColumns=True)
-        rows = collect_bounded(union)
-        coefficient_rows = [r for r in rows if r.kind == "coefficient"]
-        if version is None:
-            found = {r.model_version for r in coefficient_rows if r.alias == alias}
-            if len(found) != 1:
-                raise LookupError(f"expected one model version with alias {alias!r}, found {len(found)}")
-            version = found.pop()
-        else:
-            aliases = {r.alias for r in coefficient_rows if r.model_version == version}
-            alias = next((a for a in aliases if a is not None), None)
+        return collect_bounded(union)
+
+    @classmethod
+    def _from_parameter_rows(cls, rows: list, version: int) -> "PriceBandModel":
+        coefficient_rows = [r for r in rows if r.kind == "coefficient" and r.model_version == version]
+        alias = next((r.alias for r in coefficient_rows if r.alias is not None), None)
         return cls.from_rows(
-            [r for r in coefficient_rows if r.model_version == version],
+            coefficient_rows,
             [r for r in rows if r.kind == "code" and r.model_version == version],
             [r for r in rows if r.kind == "band" and r.model_version == version],
             int(version),
             alias,
         )
 
+    @classmethod
+    def load_all(cls, pricing_model: DataFrame, category_codes: DataFrame,
+                 price_bands: DataFrame | None = None) -> dict[int, "PriceBandModel"]:
+        """Every saved version, by version number, from one bounded read."""
+        rows = cls._parameter_rows(pricing_model, category_codes, price_bands)
+        versions = sorted({r.model_version for r in rows if r.kind == "coefficient"})
+        return {v: cls._from_parameter_rows(rows, v) for v in versions}
+
+    @classmethod
+    def load(cls, pricing_model: DataFrame, category_codes: DataFrame,
+             price_bands: DataFrame | None = None, alias: str | None = "Production",
+             version: int | None = None) -> "PriceBandModel":
+        """Load the version carrying ``alias`` (or the given ``version``) from the tables.
+
+        The three small tables are read to the driver in one bounded job (a
+        union of their rows) and the version is picked from those rows.
+        """
+        rows = cls._parameter_rows(pricing_model, category_codes, price_bands)
+        coefficient_rows = [r for r in rows if r.kind == "coefficient"]
+        if version is None:
+            found = {r.model_version for r in coefficient_rows if r.alias == alias}
+            if len(found) != 1:
+                raise LookupError(f"expected one model version with alias {alias!r}, found {len(found)}")
+            version = found.pop()
+        return cls._from_parameter_rows(rows, version)
+
     # -- expressions ------------------------------------------------------
 
     def code_of(self, feature: str, value: Column) -> Column:

@@ -314,14 +314,13 @@ def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     per-version passes; the versions are few and each pass is a projection
     plus a tiny confusion-count aggregate.
     """
-    coefficients = read_table(spark, data_dir, "pricing_model")
-    versions = [r.model_version for r in P.collect_bounded(
-        coefficients.select("model_version").distinct().orderBy("model_version"))]
+    models = P.PriceBandModel.load_all(
+        read_table(spark, data_dir, "pricing_model"), read_table(spark, data_dir, "category_codes")
+    )
     frame = labelled_frame(spark, data_dir).persist()
     try:
         rows = []
-        for v in versions:
-            model = production_model(spark, data_dir, version=v)
+        for v, model in models.items():
             m = P.classification_metrics(model.predict_frame(frame))
             rows.append((v, model.alias, m["rows"], m["scored"], m["accuracy"], m["weighted_f1"]))
     finally:
