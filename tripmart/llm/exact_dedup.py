@@ -16,6 +16,8 @@ from tripmart.llm.tables import documents, look_up, settle
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BLOCK_BYTES = 4096
+#: Stands for the missing right neighbour of a last block.
+NO_NAME = -(2**63)
 
 
 def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> DataFrame:
@@ -53,9 +55,15 @@ def _blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int) -> Da
 
 
 def _named(rows: DataFrame, content: list[str]) -> DataFrame:
-    """Add ``name``: the smallest ``uid`` among the rows with equal ``content``."""
-    names = rows.groupBy(*content).agg(F.min("uid").alias("name"))
-    return look_up(rows, names, content).drop(*content)
+    """Add ``name``, one integer for all rows with equal ``content``.
+
+    Repeated contents are named by the smallest ``uid`` of their rows.  Contents
+    that occur once need no lookup: their own ``uid``, made negative, is the name.
+    """
+    names = rows.groupBy(*content).agg(F.min("uid").alias("name"), F.count("*").alias("n"))
+    repeated = names.filter("n > 1").drop("n")
+    own = -1 - F.col("uid")
+    return look_up(rows, repeated, content, "left").withColumn("name", F.coalesce("name", own)).drop(*content)
 
 
 def find_copies(
@@ -78,7 +86,7 @@ def find_copies(
         pairs = level.groupBy("row", "n_blocks", F.expr("pos div 2").cast("int").alias("pos")).agg(
             F.min("uid").alias("uid"),
             F.max(F.when(F.col("pos") % 2 == 0, F.col("name"))).alias("left"),
-            F.coalesce(F.max(F.when(F.col("pos") % 2 == 1, F.col("name"))), F.lit(-1)).alias("right"),
+            F.coalesce(F.max(F.when(F.col("pos") % 2 == 1, F.col("name"))), F.lit(NO_NAME)).alias("right"),
         )
         width = (width + 1) // 2
         named = settle(

@@ -1,8 +1,7 @@
 """Line-first quality rules.
 
 Each line of a text is judged on its own: navigation bars, shouting, symbol
-noise, repeated boilerplate and lines that do not end like a sentence are
-removed.  A document is rejected if too little of its text is left, or if the
+noise, page furniture and lines without the end of a sentence are removed.  A document is rejected if too little of its text is left, or if the
 whole text fails the basic length and repetition rules.  Everything is a
 built-in expression over one row, so no rows are shuffled.
 """
@@ -26,6 +25,8 @@ MIN_KEPT_SHARE = 0.5
 MAX_SYMBOLS_PER_WORD = 0.3
 #: A line with a greater share of its words in capitals is shouting.
 MAX_CAPITAL_SHARE = 0.6
+#: Running text ends like a sentence or holds the end of one.
+SENTENCE_END = r"""[.!?…。！？:;"'”’»)\]]$|[.!?…。！？][\x20\x09-\x0D]"""
 #: Phrases of page furniture; a short line with one of them is boilerplate.
 BOILERPLATE = (
     "all rights reserved",
@@ -99,7 +100,7 @@ def line_passes(line: Column) -> Column:
         for phrase in BOILERPLATE:
             furniture = furniture | F.contains(F.lower(text), F.lit(phrase))
         return (text == "") | (
-            text.rlike(r"[.!?…。！？:;\"'”’»)\]]$")
+            text.rlike(SENTENCE_END)
             & (symbols <= n_words * MAX_SYMBOLS_PER_WORD)
             & (capitals <= F.greatest(F.lit(2), n_words * MAX_CAPITAL_SHARE))
             & ~(furniture & (n_words <= BOILERPLATE_MAX_WORDS))

@@ -42,3 +42,12 @@ def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inne
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
+
+
+def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
+    """About ``size`` rows at most, chosen by a hash of ``key``: the same rows on every run."""
+    total = rows.count()
+    if total <= size:
+        return rows
+    slots = 2**31
+    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(slots)) < int(slots * size / total))
