@@ -17,6 +17,8 @@ copies thus follows its size, not the square of it, and no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -28,8 +30,8 @@ from tripmart.llm.tables import documents, look_up, settle
 
 #: N-grams are counted in so many classes; a class above the average holds common ones.
 CLASSES = 2**16
-#: The suffix filter compares the number of n-grams in so many parts of the hash range.
-PARTS = 64
+#: The suffix filter knows for so many parts of the hash range whether a set has an odd number of n-grams there.
+PARTS = 256
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
@@ -72,13 +74,13 @@ def _class_counts(docs: DataFrame, text_col: str, words_per_ngram: int) -> np.nd
 
 
 def _signature(ranks, words_per_ngram: int, percent: int | None):
-    """UDF: set size, 128-bit fingerprint, counts by part, and n-grams from rare to common.
+    """UDF: set size, 128-bit fingerprint, odd parts, and n-grams from rare to common.
 
     With ``percent`` only the prefix that similar sets must share is returned,
     else the whole set.
     """
 
-    @F.pandas_udf("n int, f1 long, f2 long, parts binary, grams array<long>")
+    @F.pandas_udf("n int, f1 long, f2 long, odd array<long>, grams array<long>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rank = ranks.value
         low = np.uint64(2**48 - 1)
@@ -87,13 +89,13 @@ def _signature(ranks, words_per_ngram: int, percent: int | None):
             for text in texts:
                 found = _hashes(text, words_per_ngram)
                 n = len(found)
-                parts = np.bincount((found & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS)
+                odd = np.bincount((found & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS) % 2
                 print_ = [int(((found ^ (found >> np.uint64(s))) * _MIX[s % 4]).sum(dtype=np.uint64).view(np.int64)) for s in (30, 27)]
                 grams = np.sort(rank[(found >> np.uint64(48)).astype(np.int64)] << np.uint64(48) | found & low)
                 if percent is not None and n:
                     grams = grams[: n - -(-percent * n // 100) + 1]
-                rows.append((n, *print_, np.minimum(parts, 65535).astype("<u2").tobytes(), grams.view(np.int64)))
-            yield pd.DataFrame(rows, columns=["n", "f1", "f2", "parts", "grams"])
+                rows.append((n, *print_, np.packbits(odd.astype(bool)).view(np.int64), grams.view(np.int64)))
+            yield pd.DataFrame(rows, columns=["n", "f1", "f2", "odd", "grams"])
 
     return sign
 
@@ -105,6 +107,12 @@ def _may_link(n1: Column, at1: Column, n2: Column, at2: Column, percent: int) ->
     return size & (100 * shared >= percent * (n1 + n2 - shared))
 
 
+def _suffixes_may_link(n1: Column, odd1: Column, n2: Column, odd2: Column, percent: int) -> Column:
+    """Suffix filter: parts that are odd in one set only hold at least one n-gram that the sets do not share."""
+    different = reduce(add, [F.bit_count(F.get(odd1, F.lit(i)).bitwiseXOR(F.get(odd2, F.lit(i)))) for i in range(PARTS // 64)])
+    return (100 + percent) * different <= (100 - percent) * (n1 + n2)
+
+
 def find_similar(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_ngram: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -136,7 +144,12 @@ def find_similar(
         F.col("row").alias("node"), "n", F.posexplode("grams").alias("at", "gram")
     )
     heads = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "node")).alias("head"), F.count("*").alias("met"))
-    met = settle(look_up(postings, heads.filter("met > 1").drop("met"), ["gram"]), "postings")
+    odd = signed.select(F.col("row").alias("node"), "odd")
+    met = settle(
+        look_up(postings, heads.filter("met > 1").drop("met"), ["gram"]).join(odd, "node")
+        .withColumn("head_node", F.col("head.node")),
+        "postings",
+    )
 
     whole = _signature(ranks, words_per_ngram, None)
 
@@ -148,42 +161,41 @@ def find_similar(
         read = docs.join(wanted.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi")
         full = settle(
             read.select(whole(F.col(text_col)).alias("s")).select("s.*").join(wanted.drop("id"), same)
-            .dropDuplicates(["node"]).select("node", "n", "parts", "grams"),
+            .dropDuplicates(["node"]).select("node", "n", "grams"),
             "sets",
         )
-        part = lambda side, i: F.conv(F.hex(F.substring(side, i * 2 + 2, F.lit(1))), 16, 10).cast("int") * 256 + F.conv(
-            F.hex(F.substring(side, i * 2 + 1, F.lit(1))), 16, 10
-        ).cast("int")
-        enough = lambda shared: 100 * shared >= percent * (F.col("n1") + F.col("n2") - shared)
-        first = full.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("parts").alias("p1"), F.col("grams").alias("g1"))
-        second = full.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("parts").alias("p2"), F.col("grams").alias("g2"))
-        at_most = F.aggregate(
-            F.sequence(F.lit(0), F.lit(PARTS - 1)), F.lit(0), lambda total, i: total + F.least(part(F.col("p1"), i), part(F.col("p2"), i))
-        )
-        sized = pairs.join(first.drop("g1"), "a").join(second.drop("g2"), "b").filter(enough(at_most)).select("a", "b")
-        both = sized.join(first.drop("p1"), "a").join(second.drop("p2"), "b")
-        return settle(both.filter(enough(F.size(F.array_intersect("g1", "g2")))).select("a", "b"), "links")
-
-    to_head = met.filter(F.col("node") != F.col("head.node")).filter(
-        _may_link(F.col("n"), F.col("at"), F.col("head.n"), F.col("head.at"), percent)
+        first = full.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("grams").alias("g1"))
+        second = full.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("grams").alias("g2"))
+        both = pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("g1", "g2")))
+        enough = 100 * F.col("shared") >= percent * (F.col("n1") + F.col("n2") - F.col("shared"))
+        return settle(both.filter(enough).select("a", "b"), "links")
+
+    n, at, odd = F.col("n"), F.col("at"), F.col("odd")
+    to_head = (
+        met.filter("node <> head_node").filter(_may_link(n, at, F.col("head.n"), F.col("head.at"), percent))
+        .select("node", "n", "odd", "head_node", F.col("head.n").alias("head_n")).distinct()
+        .join(signed.select(F.col("row").alias("head_node"), F.col("odd").alias("head_odd")), "head_node")
+        .filter(_suffixes_may_link(n, odd, F.col("head_n"), F.col("head_odd"), percent))
     )
-    links = verified(to_head.select(F.col("node").alias("x"), F.col("head.node").alias("y")))
+    links = verified(to_head.select(F.col("node").alias("x"), F.col("head_node").alias("y")))
     groups = connected_components(links)
 
     # What is left: texts that meet at an n-gram but are in another group than its head.
     own = look_up(met, groups, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     head_groups = groups.select(F.col("node").alias("head_node"), F.col("component").alias("head_component"))
     own = settle(
-        look_up(own.withColumn("head_node", F.col("head.node")), head_groups, ["head_node"], "left")
+        look_up(own, head_groups, ["head_node"], "left")
         .withColumn("apart", F.col("component") != F.coalesce("head_component", "head_node"))
-        .select("gram", "node", "n", "at", "component", "head_node", "apart"),
+        .select("gram", "node", "n", "at", "odd", "component", "head_node", "apart"),
         "grouped-postings",
     )
     apart = own.filter("apart").select(
-        "gram", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("at").alias("atx"), F.col("component").alias("cx")
+        "gram", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("at").alias("atx"), F.col("odd").alias("oddx"), F.col("component").alias("cx")
     )
     across = apart.join(own.filter("node <> head_node"), "gram").filter(
-        (F.col("cx") != F.col("component")) & _may_link(F.col("n"), F.col("at"), F.col("nx"), F.col("atx"), percent)
+        (F.col("cx") != F.col("component"))
+        & _may_link(n, at, F.col("nx"), F.col("atx"), percent)
+        & _suffixes_may_link(n, odd, F.col("nx"), F.col("oddx"), percent)
     )
     more = verified(across.select("x", F.col("node").alias("y")))
     if not more.isEmpty():
