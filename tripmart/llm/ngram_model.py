@@ -17,15 +17,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import documents, look_up, scratch_path, settle
+from tripmart.llm.tables import documents, look_up, portions, scratch_path, settle
 
-ORDER = 3
+ORDER = 2
 #: N-grams of two words and more must occur so often to get a node.
 MIN_COUNT = 2
 DISCOUNT = 0.75
@@ -79,9 +80,11 @@ class Level:
     def __post_init__(self):
         self.blocks = self.blocks.sort_values("first", ignore_index=True)
         self.numbers = np.concatenate([[0], np.cumsum(self.blocks["nodes"].to_numpy(dtype=np.int64))])
+        self.firsts = self.blocks["first"].to_numpy(dtype=np.uint64)
+        self.places = list(zip(self.blocks["file"], self.blocks["at"].tolist(), self.blocks["bytes"].tolist()))
 
     def block(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        file, at, size = self.blocks.loc[i, ["file", "at", "bytes"]]
+        file, at, size = self.places[i]
         if file not in self.files:
             self.files[file] = mapped(file)
         data = np.asarray(self.files[file][at : at + size])
@@ -94,8 +97,8 @@ class Level:
         """Node numbers (-1: none) and values (then 0) of the given keys."""
         wanted, back = np.unique(keys, return_inverse=True)
         nodes, values = np.full(len(wanted), -1, dtype=np.int64), np.zeros(len(wanted))
-        if len(self.blocks) and len(wanted):
-            cuts = np.searchsorted(wanted, self.blocks["first"].to_numpy(dtype=np.uint64))
+        if len(self.places) and len(wanted):
+            cuts = np.searchsorted(wanted, self.firsts).tolist()
             for i, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(wanted)])):
                 if a < b:
                     own, value = self.block(i)
@@ -155,13 +158,6 @@ def _write_level(rows: DataFrame, counted: bool, name: str) -> Level:
     return Level(blocks.toPandas(), counted)
 
 
-def _portions(texts: pd.Series) -> Iterator[pd.Series]:
-    """The texts of a batch in portions of about ``PORTION`` characters, which bounds the arrays made from them."""
-    size = texts.map(lambda text: len(text or "") + 1, na_action=None).cumsum() // PORTION
-    for _, portion in texts.groupby(size.to_numpy(), sort=False):
-        yield portion
-
-
 def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """63-bit hashes of the words of all texts, each followed by its end, and the length of each text."""
     from xxhash import xxh3_64_intdigest
@@ -169,7 +165,7 @@ def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     # bytes.lower and bytes.split know ASCII only: A-Z and the white space 09-0D and 20.
     words = [[*(text or "").encode("utf-8").lower().split(), b"\n"] for text in texts]
     sizes = np.array([len(w) for w in words], dtype=np.int64)
-    hashes = np.fromiter((xxh3_64_intdigest(w) for text in words for w in text), dtype=np.uint64, count=int(sizes.sum()))
+    hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), dtype=np.uint64, count=int(sizes.sum()))
     return hashes >> np.uint64(1), sizes
 
 
@@ -210,7 +206,7 @@ def fit_trie(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> Tr
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for portion in _portions(batch["text"]):
+            for portion in portions(batch["text"], PORTION):
                 key, n = np.unique(_tokens(portion)[0], return_counts=True)
                 yield pd.DataFrame({"key": key.astype(np.int64), "value": n})
 
@@ -242,7 +238,7 @@ def _count_grams(texts: DataFrame, trie: Trie, n: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for portion in _portions(batch["text"]):
+            for portion in portions(batch["text"], PORTION):
                 found = trie.walk(*_tokens(portion))
                 frequent = (found["node"] >= 0) & (found["count"] >= MIN_COUNT)
                 last = np.where(frequent, found["word"], 2**WORD_BITS.item() - 1)[found["context"] >= 0]
@@ -270,23 +266,19 @@ def score_texts(docs: DataFrame, trie: Trie, text_col: str = "text") -> DataFram
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            parts = []
-            for portion in _portions(texts):
+            for portion in portions(texts, PORTION):
                 hashes, sizes = _tokens(portion)
                 found = trie.walk(hashes, sizes)
                 starts = np.cumsum(sizes) - sizes
                 add = lambda values: np.add.reduceat(values, starts)
-                parts.append(
-                    pd.DataFrame(
-                        {
-                            "n_tokens": sizes,
-                            "n_known": add((found["count"] > 0).astype(np.int64)),
-                            "base_score": add(np.log10(found["base"])),
-                            "score": add(np.log10(found["p"])),
-                        }
-                    )
+                yield pd.DataFrame(
+                    {
+                        "n_tokens": sizes,
+                        "n_known": add((found["count"] > 0).astype(np.int64)),
+                        "base_score": add(np.log10(found["base"])),
+                        "score": add(np.log10(found["p"])),
+                    }
                 )
-            yield pd.concat(parts, ignore_index=True)
 
     scored = docs.withColumn("_score", score(F.col(text_col)))
     return scored.withColumns({c: F.col(f"_score.{c}") for c in ("n_tokens", "n_known", "base_score", "score")}).drop("_score")

@@ -26,12 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import documents, look_up, settle
+from tripmart.llm.tables import documents, look_up, portions, settle
 
 #: N-grams are counted in so many classes; a class above the average holds common ones.
 CLASSES = 2**16
 #: The suffix filter knows for so many parts of the hash range whether a set has an odd number of n-grams there.
 PARTS = 256
+#: Characters of text whose n-grams a task returns at once.
+PORTION = 2_000_000
 
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
@@ -84,7 +86,7 @@ def _signature(ranks, words_per_ngram: int, percent: int | None):
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rank = ranks.value
         low = np.uint64(2**48 - 1)
-        for texts in batches:
+        for texts in (part for batch in batches for part in portions(batch, PORTION)):
             rows = []
             for text in texts:
                 found = _hashes(text, words_per_ngram)

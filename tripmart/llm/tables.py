@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,10 @@ def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
         return rows
     slots = 2**31
     return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(slots)) < int(slots * size / total))
+
+
+def portions(texts: pd.Series, characters: int) -> Iterator[pd.Series]:
+    """The texts of a batch in portions of about ``characters``, which bounds what a task makes from them at once."""
+    sizes = texts.map(lambda text: len(text or "") + 1, na_action=None).cumsum() // characters
+    for _, portion in texts.groupby(sizes.to_numpy(), sort=False):
+        yield portion

@@ -21,9 +21,7 @@ BLOCKS = (
 )
 
 
-@F.pandas_udf("title string, links array<string>, text string")
-def page_content(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-    """Title, link targets and visible text of HTML pages; NULL counts as empty."""
+def _read_pages(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     import re
     from html import unescape
 
@@ -46,6 +44,11 @@ def page_content(pages: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([content(html) for html in batch], columns=["title", "links", "text"])
 
 
+def page_content(html: Column) -> Column:
+    """Title, link targets and visible text of an HTML page; NULL counts as empty."""
+    return F.pandas_udf(_read_pages, "title string, links array<string>, text string")(html)
+
+
 def record_id(*parts: Column | str) -> Column:
     """A stable ``urn:uuid`` made from the given values."""
     return F.concat(
