@@ -145,7 +145,7 @@ def test_bronze_rows_audit_and_file_cap(spark, sf01):
     assert bronze.count() == raw.count()
     assert bronze.select("_ingested_at", "_source").distinct().count() == 1
     store = TableStore.for_source(spark, sf01)
-    files = glob.glob(os.path.join(store.path("bronze").replace("file:", ""), "*.parquet"))
+    files = glob.glob(os.path.join(store.location("bronze").replace("file:", ""), "*.parquet"))
     assert 1 <= len(files) <= 8
 
 

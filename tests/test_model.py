@@ -155,11 +155,10 @@ def _expected_records(body, codes):
     if not isinstance(doc, dict) or not isinstance(doc.get("dataframe_records"), list):
         return None
     recs = doc["dataframe_records"]
-    if not all(isinstance(r, dict) or r is None for r in recs):
+    if not all(isinstance(r, dict) for r in recs):
         return None
     out = []
     for r in recs:
-        r = r or {}
         vals = {}
         for f in R.MODEL_FEATURES:
             v = r.get(f)

@@ -25,7 +25,7 @@ def test_silver_filters_reach_the_scan_of_stored_bronze(spark, sf01):
     store = TableStore.for_source(spark, sf01)
     silver = C.silver_trips(store.read("bronze"))
     pushed = plan(silver).split("PushedFilters: [")[1].split("]\n")[0]
-    for f in ("IsNotNull(pickup_datetime)", "GreaterThanOrEqual(total_amount,0.0)",
+    for f in ("IsNotNull(pickup_datetime)", "IsNotNull(total_amount)",
               "LessThanOrEqual(passenger_count,8)", "LessThanOrEqual(dropoff_latitude,90.0)"):
         assert f in pushed
 

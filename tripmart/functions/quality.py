@@ -35,19 +35,19 @@ def not_null_rule() -> Column:
 
 
 def in_range_rule() -> Column:
-    """Distance > 0 (NaN passes), 1-8 passengers, total >= 0, coordinates on the globe.
+    """Distance > 0 and total >= 0 (NaN passes both), 1-8 passengers, coordinates on the globe.
 
     NULL passengers or drop-off coordinates fail here, as does any NaN
     coordinate, since ``between`` is false for NaN.  Spark orders NaN above
-    every number, so NaN distances pass ``> 0``; the explicit ``isnan`` keeps
-    that predicate out of Parquet row-group skipping, whose min/max
+    every number, so NaN distances and totals pass; the explicit ``isnan`` keeps
+    these predicates out of Parquet row-group skipping, whose min/max
     statistics leave NaN out.
     """
-    distance = F.col("trip_distance")
+    distance, total = F.col("trip_distance"), F.col("total_amount")
     cond = (
         ((distance > 0) | F.isnan(distance))
         & F.col("passenger_count").between(1, 8)
-        & (F.col("total_amount") >= 0)
+        & ((total >= 0) | F.isnan(total))
         & F.col("pickup_latitude").between(-90, 90)
         & F.col("pickup_longitude").between(-180, 180)
         & F.col("dropoff_latitude").between(-90, 90)

@@ -10,11 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Category names, as the model and the reports use them: trip types by distance,
-# shortest first, and periods of the day from midnight.
-TRIP_TYPES = ("Local", "Medium", "Long", "Very_Long")
-TIME_PERIODS = ("Night", "Morning_Rush", "Evening_Rush", "Off_Peak")
-
 FEATURE_COLUMNS = [
     "trip_duration_minutes",
     "pickup_year",
@@ -89,26 +84,19 @@ def fare_per_minute(fare="fare_amount", minutes="trip_duration_minutes") -> Colu
 
 
 def trip_type(distance="trip_distance") -> Column:
-    """Local below 1 mile, Medium 1-5, Long above 5 to 15, else Very_Long (NULL and NaN too)."""
-    d = _col(distance)
-    local, medium, long_, very_long = TRIP_TYPES
-    return (
-        F.when(d < 1, F.lit(local))
-        .when(d.between(1, 5), F.lit(medium))
-        .when(d.between(5, 15), F.lit(long_))
-        .otherwise(F.lit(very_long))
-    )
+    """Local below 1 mile, Medium up to 5, Long up to 15, else Very_Long (NULL and NaN too)."""
+    miles = _col(distance)
+    return F.when(miles < 1, "Local").when(miles <= 5, "Medium").when(miles <= 15, "Long").otherwise("Very_Long")
 
 
 def time_period(hour="pickup_hour") -> Column:
     """Night 0-5, Morning_Rush 6-9, Evening_Rush 17-20, else Off_Peak (NULL too)."""
-    h = _col(hour)
-    night, morning_rush, evening_rush, off_peak = TIME_PERIODS
+    hour = _col(hour)
     return (
-        F.when(h.between(6, 9), F.lit(morning_rush))
-        .when(h.between(17, 20), F.lit(evening_rush))
-        .when(h.between(0, 5), F.lit(night))
-        .otherwise(F.lit(off_peak))
+        F.when(hour < 6, "Night")
+        .when(hour < 10, "Morning_Rush")
+        .when((hour >= 17) & (hour < 21), "Evening_Rush")
+        .otherwise("Off_Peak")
     )
 
 

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import trips as TF
 
-# Relative rank error of the approximate medians: 1 / accuracy.
-MEDIAN_ACCURACY = 10000
+# Groups below this size get the exact lower median, larger ones a rank error of at most 1 / size.
+EXACT_MEDIAN_ROWS = 10_000
+# The sketch compresses before it holds as many rows as its accuracy, so it gets a margin.
+MEDIAN_ACCURACY = 4 * EXACT_MEDIAN_ROWS
 
 GOLD_TABLES = (
     "gold_by_hour",
@@ -59,9 +61,9 @@ FACT_PARTITION_COLUMNS = ["pickup_year", "pickup_month"]
 
 
 def approx_median(col: str, accuracy: int = MEDIAN_ACCURACY):
-    """An observed value whose rank is within n / accuracy of the lower median.
+    """An observed value whose rank is within n / EXACT_MEDIAN_ROWS of the lower median.
 
-    Groups smaller than ``accuracy`` rows get the exact lower median.  The
+    Groups smaller than ``EXACT_MEDIAN_ROWS`` get the exact lower median.  The
     sketch merges across tasks, so a large group needs no single-task sort.
     """
     return F.percentile_approx(F.col(col), 0.5, accuracy)

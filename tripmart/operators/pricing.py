@@ -328,7 +328,7 @@ def fit_logistic(train: DataFrame, C: float = 5.0, max_iter: int = 500, tol: flo
 RECORD_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in MODEL_FEATURES])
 REQUEST_SCHEMA = T.StructType([T.StructField("dataframe_records", T.ArrayType(RECORD_SCHEMA))])
 
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"\A[0-9]+\z"
 
 # Parse bodies as standard JSON: no single-quoted strings, no NaN or Infinity.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -340,11 +340,19 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A body is well formed when it is JSON whose top level holds a
     ``dataframe_records`` array of objects.  Fields bind by name; field order
     and extra fields do not matter; each value is kept as its JSON text.
+
+    The parser stops at the end of the first value and ignores what follows.
+    So the body is parsed as the only element of an array and as the value of a
+    field: no trailing text fits both.
     """
-    parsed = F.from_json(F.col("body"), REQUEST_SCHEMA, STRICT_JSON)
-    return requests.withColumn("records", parsed["dataframe_records"]).withColumn(
-        "well_formed", F.col("records").isNotNull()
-    )
+    field = T.StructType([T.StructField("b", REQUEST_SCHEMA)])
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(REQUEST_SCHEMA), STRICT_JSON)
+    nested = F.from_json(F.concat(F.lit('{"b": '), "body", F.lit("}")), field, STRICT_JSON)
+    only_value = (F.size(listed) == 1) & nested["b"]["dataframe_records"].isNotNull()
+    records = F.when(only_value, F.get(listed, F.lit(0))["dataframe_records"])
+    return requests.withColumn("records", records).withColumn(
+        "records", F.when(~F.exists("records", lambda r: r.isNull()), F.col("records"))
+    ).withColumn("well_formed", F.col("records").isNotNull())
 
 
 def validate_record(model: PriceBandModel, r: Column) -> Column:

@@ -174,13 +174,14 @@ def train_price_band_model(spark: SparkSession, data_dir: str,
                            fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Train the fare-band classifier end to end and report held-out accuracy and weighted F1.
 
-    The model, its codes, cut points and bands are saved as a new version.
+    The model, its codes, cut points and bands are saved as a new version
+    without an alias; :func:`publish_price_band_model` puts one into production.
     """
     store = TableStore.for_source(spark, data_dir)
     sample = keyed_sample(spark, data_dir, fraction)
     model, metrics = train(store, sample)
     publish(store, model, metrics, params={"C": C_REG, "max_iter": MAX_ITER,
-                                            "fraction": fraction, "seed": SEED})
+                                            "fraction": fraction, "seed": SEED}, alias=None)
     row = (
         metrics["sample_rows"], metrics["train_rows"], metrics["test_rows"], float(metrics["p33"]),
         float(metrics["p66"]), metrics["accuracy"], metrics["weighted_f1"], metrics["majority_share"],
@@ -200,8 +201,8 @@ def registry(store: TableStore) -> list:
 
 
 def publish(store: TableStore, model: P.PriceBandModel, metrics: dict, params: dict,
-            alias: str = "Production") -> int:
-    """Save a model as the next version and give it ``alias``; return the version."""
+            alias: str | None = "Production") -> int:
+    """Save a model as the next version, with ``alias`` if given; return the version."""
     spark = store.spark
     previous = registry(store)
     version = 1 + max((r.model_version for r in previous), default=0)

@@ -15,8 +15,11 @@ Write policies (each replaces the table's rows; none appends unless asked):
   partition directories, files balanced per partition (fact table).
 * ``append``                - rows added (incremental loads).
 
-Only the schema of an existing table is read before an overwrite, never its
-rows, so a plan never reads the directory it is replacing.
+A replacing write never touches the files of the table it replaces: it goes to
+a new version folder, which counts from the moment Spark marks it complete.
+Readers take the newest complete version, so a result stays readable while later
+runs write, and a write that stops half-way changes nothing.  Old versions stay
+on storage until whoever keeps the warehouse removes them.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+VERSION_FOLDER = re.compile(r"v\d{8}-[0-9a-f]{32}$")
+
+
 class TableStore:
     """A namespace of Parquet tables under ``root``."""
 
@@ -57,10 +64,36 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _folder(self, path: str):
+        """Hadoop file system and path object of a folder, whatever its store."""
+        folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return folder.getFileSystem(self.spark._jsc.hadoopConfiguration()), folder
+
+    def _versions(self, name: str) -> list[str]:
+        """Names of the table's version folders, oldest first, complete or not."""
+        fs, folder = self._folder(self.path(name))
+        if not fs.exists(folder):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(folder)]
+        return sorted(n for n in names if VERSION_FOLDER.match(n))
+
+    def location(self, name: str) -> str:
+        """Newest complete version of a replaced table; a table that only grows lies in its own folder."""
+        for version in reversed(self._versions(name)):
+            fs, marker = self._folder(f"{self.path(name)}/{version}/_SUCCESS")
+            if fs.exists(marker):
+                return f"{self.path(name)}/{version}"
+        return self.path(name)
+
+    def new_version(self, name: str) -> str:
+        """Path of a version folder that no other write uses."""
+        last = max([int(v[1:9]) for v in self._versions(name)], default=0)
+        return f"{self.path(name)}/v{last + 1:08d}-{uuid.uuid4().hex}"
+
     def schema(self, name: str) -> T.StructType | None:
         """Schema of a stored table, or None when it does not exist."""
         try:
-            return self.spark.read.parquet(self.path(name)).schema
+            return self.read(name).schema
         except AnalysisException:
             return None
 
@@ -68,7 +101,7 @@ class TableStore:
         return self.schema(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return self.spark.read.parquet(self.location(name))
 
     # -- write policies -------------------------------------------------
 
@@ -76,21 +109,21 @@ class TableStore:
         """Replace rows and schema.  ``max_files`` caps the number of data files."""
         if max_files is not None:
             df = compact(df, max_files)
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.parquet(self.new_version(name))
 
     def replace_merging_schema(self, df: DataFrame, name: str) -> None:
         """Replace rows; keep old columns the new rows lack, as NULL."""
         old = self.schema(name)
         if old is not None:
             df = merge_schema(df, old)
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.parquet(self.new_version(name))
 
     def replace_keeping_schema(self, df: DataFrame, name: str) -> None:
         """Replace rows under the existing schema; raise if the rows do not fit it."""
         old = self.schema(name)
         if old is not None:
             df = conform_to_schema(df, old, name)
-        df.write.mode("overwrite").parquet(self.path(name))
+        df.write.parquet(self.new_version(name))
 
     def replace_partitioned(self, df: DataFrame, name: str, by: list[str]) -> None:
         """Replace the whole table, laid out in one directory per value of ``by``.
@@ -101,10 +134,8 @@ class TableStore:
         """
         (
             df.hint("rebalance", *by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*by)
-            .parquet(self.path(name))
+            .write.partitionBy(*by)
+            .parquet(self.new_version(name))
         )
 
     def append(self, df: DataFrame, name: str) -> None:

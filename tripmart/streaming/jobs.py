@@ -54,16 +54,17 @@ def read_landing_stream(spark: SparkSession, data_dir: str, name: str, schema,
                         pattern: str | None = None) -> DataFrame:
     """Stream the files of one landing table as they appear in ``data_dir``.
 
-    ``pattern`` selects the table's files by name (default ``<name>.parquet``;
-    a landing folder that receives one file per delivery passes a glob such
-    as ``trip_records-*.parquet``).
+    A table that is a folder of part files is streamed from that folder.
+    Otherwise ``pattern`` selects its files by name (default
+    ``<name>.parquet``; a landing folder that receives one file per delivery
+    passes a glob such as ``trip_records-*.parquet``).
     """
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", pattern or f"{name}.parquet")
-        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-        .parquet(data_dir)
-    )
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
+    table = spark._jvm.org.apache.hadoop.fs.Path(f"{data_dir}/{name}.parquet")
+    found = table.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(table)
+    if pattern is None and found and found[0].isDirectory():
+        return reader.parquet(f"{data_dir}/{name}.parquet")
+    return reader.option("pathGlobFilter", pattern or f"{name}.parquet").parquet(data_dir)
 
 
 def _run(writer, store: TableStore, name: str) -> None:
