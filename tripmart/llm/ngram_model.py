@@ -35,7 +35,7 @@ STEPS = 28
 #: N-grams of so many nodes are written by one task.
 NODES_PER_FILE = 4_000_000
 #: Characters of text that a task looks up at once.
-PORTION = 6_000_000
+PORTION = 4_000_000
 WORD_BITS = np.uint64(32)
 
 

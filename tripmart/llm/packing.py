@@ -190,7 +190,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
 
     Pieces fill their sequence without gaps from offset 0, and no sequence holds
     more than ``capacity`` tokens.  Longer pieces and lengths below 1 are
-    errors.  The plan is made from the histogram of lengths alone; pieces of a
+    errors.  Columns of ``pieces`` with the new names are replaced.  The plan is made from the histogram of lengths alone; pieces of a
     common length are numbered in groups, so no task gets them all.  An empty
     table gives an empty result.
     """
@@ -224,7 +224,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
     firsts = sizes.select(*group, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     numbered = grouped.withColumn("_nth", F.row_number().over(Window.partitionBy(*group).orderBy("_row")) - 1)
     placed = numbered.join(firsts, group).withColumn("_place", place(F.col(length_col), F.col("_before") + F.col("_nth")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    others = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    return placed.select(*others, "_place.sequence_id", "_place.offset")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
