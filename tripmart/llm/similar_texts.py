@@ -153,7 +153,8 @@ def find_similar(
         "postings",
     )
 
-    whole = _signature(ranks, words_per_ngram, None)
+    # Declared so that no filter on its result moves ahead of the join that selects the texts to read.
+    whole = _signature(ranks, words_per_ngram, None).asNondeterministic()
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs ``a`` < ``b`` whose full sets are similar enough."""
