@@ -36,9 +36,9 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sample documents at the rates that bring clean, noisy and toxic text to their target shares."""
+    """Keep clean text and sample noisy and toxic text down to their target shares beside it."""
     labels = source_mixing.labelled_domains(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rates = source_mixing.mix(docs, labels, source_mixing.TARGET_WEIGHTS, repeats=False)
+    rates = source_mixing.mix(docs, labels, source_mixing.TARGET_WEIGHTS, whole="clean")
     draw = F.pmod(F.xxhash64(F.lit("mixing"), "doc_id"), F.lit(2**31)) / 2**31
     dropped = settle(rates.filter(draw >= F.col("rate")).select("doc_id").distinct(), "not-sampled")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -197,6 +197,15 @@ def test_rates_reach_the_targets(spark):
     assert share == pytest.approx(0.7, abs=0.001) and rated.filter("rate < 0").count() == 0
 
 
+def test_a_domain_used_in_full_loses_nothing_to_scarce_ones(spark):
+    rows = [(i, 10, [0.999, 0.001] if i % 50 else [0.001, 0.999]) for i in range(500)]
+    members = spark.createDataFrame(rows, "doc_id long, tokens int, membership array<double>")
+    assert source_mixing.fit_rates(members, [0.5, 0.5], whole=0).filter("rate < 1").count() == 0
+    rated = source_mixing.fit_rates(members, [0.995, 0.005], whole=0)
+    assert rated.filter("doc_id % 50 <> 0 and rate < 0.999").count() == 0
+    assert rated.filter("doc_id % 50 = 0 and rate > 0.3").count() == 0
+
+
 def test_mixing_without_labels_or_documents(docs, none, spark):
     labels = spark.createDataFrame([], "doc_id long, domain string")
     assert source_mixing.mix(docs, labels, {"a": 0.5, "b": 0.5}).filter("rate = 1").count() == docs.count()

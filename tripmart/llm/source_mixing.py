@@ -71,12 +71,13 @@ def domain_memberships(
     )
 
 
-def fit_rates(members: DataFrame, targets: list[float], repeats: bool = True) -> DataFrame:
+def fit_rates(members: DataFrame, targets: list[float], whole: int | None = None) -> DataFrame:
     """Add ``rate`` >= 0 so that the expected tokens by domain come close to ``targets``.
 
-    ``targets`` are shares of the total, which is that of all documents; with
-    ``repeats`` off it is the greatest total for which no domain has to be used
-    more than once.  The squared misses are weighted by the size of the domain,
+    ``targets`` are shares of the total, which is that of all documents.  With
+    ``whole``, the number of a domain, nothing has to be used twice: that domain
+    is used once in full, and each other one gets its share beside it, or all of
+    its tokens if they are fewer.  The squared misses are weighted by the size of the domain,
     which makes a full gradient step safe.  Documents without tokens get a rate
     like others of the same membership.
     """
@@ -88,9 +89,9 @@ def fit_rates(members: DataFrame, targets: list[float], repeats: bool = True) ->
 
     rate, supply = F.lit(1.0), totals(F.lit(1.0))
     scale = sum(supply) / sum(targets)
-    if not repeats:
-        scale = min((s / t for s, t in zip(supply, targets) if t > 0), default=0.0)
     wanted, got = [scale * t for t in targets], supply
+    if whole is not None:
+        wanted = [min(s, t * supply[whole] / targets[whole]) for s, t in zip(supply, targets)]
     for _ in range(ROUNDS):
         if max(abs(g - w) for g, w in zip(got, wanted)) <= CLOSE_ENOUGH * sum(wanted):
             break
@@ -102,18 +103,19 @@ def fit_rates(members: DataFrame, targets: list[float], repeats: bool = True) ->
 
 def mix(
     docs: DataFrame, labelled: DataFrame, weights: dict[str, float], id_col: str = "doc_id", text_col: str = "text",
-    repeats: bool = True,
+    whole: str | None = None,
 ) -> DataFrame:
     """Rate of every document for the target ``weights`` (domain -> share of tokens, above 0 in all).
 
     Returns the id, ``tokens``, ``membership`` (domain -> probability) and
-    ``rate``.  NULL texts have no tokens.  Rows that repeat an id are rated one
+    ``rate``.  ``whole`` names a domain to use once in full (see
+    :func:`fit_rates`).  NULL texts have no tokens.  Rows that repeat an id are rated one
     by one, and an empty table gives an empty result.
     """
     domains = sorted(weights)
     members = settle(domain_memberships(docs, labelled, domains, id_col, text_col), "memberships")
     names = F.array(*map(F.lit, domains))
-    return fit_rates(members, [weights[x] for x in domains], repeats).withColumn(
+    return fit_rates(members, [weights[x] for x in domains], None if whole is None else domains.index(whole)).withColumn(
         "membership", F.map_from_arrays(names, "membership")
     )
 
