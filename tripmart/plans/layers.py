@@ -275,6 +275,7 @@ def refresh(store: TableStore, raw: DataFrame, source: str = DEFAULT_SOURCE,
     Each layer is built from the stored layer below it, which also cuts the
     lineage between layers.  Every write replaces its table, so running the
     refresh again, or again after a stop at any point, gives the same tables.
+    At the end the new tables become readable by name in the session catalog.
     """
     write_bronze(store, raw, source, ingested_at=ingested_at)
     write_silver(store, C.silver_trips(store.read("bronze")))
@@ -282,6 +283,7 @@ def refresh(store: TableStore, raw: DataFrame, source: str = DEFAULT_SOURCE,
     writes = [lambda n=name, b=build: write_gold(store, n, b(silver)) for name, build in GOLD_BUILDERS.items()]
     writes.append(lambda: write_fact_table(store, silver))
     run_concurrently(writes)
+    store.register(LAYER_TABLES)
     return table_summary(store, LAYER_TABLES)
 
 

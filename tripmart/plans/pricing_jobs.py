@@ -249,11 +249,11 @@ def publish(store: TableStore, model: P.PriceBandModel, metrics: dict, params: d
     return version
 
 
-def load_published(store: TableStore, alias: str = "Production") -> P.PriceBandModel:
-    """Load the published version carrying ``alias``."""
-    found = [r for r in registry(store) if r.alias == alias]
+def load_published(store: TableStore, alias: str = "Production", version: int | None = None) -> P.PriceBandModel:
+    """Load the saved model carrying ``alias``, or the given ``version``."""
+    found = [r for r in registry(store) if (r.alias == alias if version is None else r.model_version == version)]
     if len(found) != 1:
-        raise LookupError(f"no single published model with alias {alias!r}")
+        raise LookupError(f"no single saved model with {f'alias {alias!r}' if version is None else f'version {version}'}")
     base = f"price_band_models/v{found[0].model_version}"
     return P.PriceBandModel.load(
         store.read(f"{base}/pricing_model"),
@@ -362,10 +362,17 @@ def scored_trips(model: P.PriceBandModel, silver: DataFrame) -> DataFrame:
 SCORED_COLUMNS = ["trip_id", "received_at", "model_version", "price_class", "price_band"]
 
 
-def score_trips_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every cleaned trip with the production model and store the scored table."""
+def score_trips_batch(spark: SparkSession, data_dir: str, trained_version: int | None = None) -> DataFrame:
+    """Score every cleaned trip and store the scored table.
+
+    The model is the production version of the given model tables or, with
+    ``trained_version``, one that training saved here.
+    """
     store = TableStore.for_source(spark, data_dir)
-    model = production_model(spark, data_dir)
+    if trained_version is None:
+        model = production_model(spark, data_dir)
+    else:
+        model = load_published(store, version=trained_version)
     scored = scored_trips(model, silver_from_raw(spark, data_dir)).select(*SCORED_COLUMNS)
     store.replace(scored, "scored_trips")
     return store.read("scored_trips")

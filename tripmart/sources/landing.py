@@ -9,13 +9,18 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.sources.store import TableStore
 
 DEFAULT_BUDGET = 4_000_000
+#: Landing files that are tried at the same time.
+FILES_AT_ONCE = 16
 
 
 class NoReadableFileError(RuntimeError):
@@ -25,15 +30,33 @@ class NoReadableFileError(RuntimeError):
 def read_landing_files(spark, paths, fmt: str = "parquet", schema=None) -> DataFrame:
     """Rows of the given landing files, tagged with their file in ``source_file``.
 
-    Files that cannot be read (corrupt or missing) are skipped by the reader
-    instead of failing the job, so they simply yield no rows and count as
-    unreadable in ``budget_plan``; all files are read by one distributed scan.
+    A file that is missing or breaks anywhere yields no rows at all and so counts
+    as unreadable in ``budget_plan``.  To find these, each file is first read
+    in full by a job of its own, several at a time; the others are then read
+    by one distributed scan.  Without ``schema``, a readable file is needed to
+    tell the columns, or NoReadableFileError is raised.
     """
-    reader = spark.read.format(fmt).option("ignoreCorruptFiles", "true").option(
-        "ignoreMissingFiles", "true")
+    reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.load(list(paths)).withColumn("source_file", F.input_file_name())
+
+    def readable(path: str) -> bool:
+        try:
+            reader.load(path).write.format("noop").mode("overwrite").save()
+        except (PySparkException, Py4JJavaError):
+            return False
+        return True
+
+    paths = list(paths)
+    with ThreadPoolExecutor(max_workers=FILES_AT_ONCE) as pool:
+        whole = [path for path, good in zip(paths, pool.map(readable, paths)) if good]
+    if whole:
+        rows = reader.load(whole)
+    elif schema is not None:
+        rows = spark.createDataFrame([], schema)
+    else:
+        raise NoReadableFileError("no landing file could be read")
+    return rows.withColumn("source_file", F.input_file_name())
 
 
 def file_row_counts(rows: DataFrame) -> DataFrame:

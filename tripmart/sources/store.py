@@ -103,6 +103,25 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.location(name))
 
+    # -- tables by name ---------------------------------------------------
+
+    @property
+    def database(self) -> str:
+        """Catalog database of this namespace's tables."""
+        return os.path.basename(self.root)
+
+    def register(self, names: list[str]) -> None:
+        """Make stored tables readable by name, as ``<database>.<table>``.
+
+        Each name is a view of the newest version, replaced in one step, so a
+        query by name never finds a table half-way between two versions.
+        """
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        for name in names:
+            self.spark.sql(
+                f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM parquet.`{self.location(name)}`"
+            )
+
     # -- write policies -------------------------------------------------
 
     def replace(self, df: DataFrame, name: str, max_files: int | None = None) -> None:
