@@ -87,18 +87,25 @@ def fit_rates(members: DataFrame, targets: list[float], whole: int | None = None
         sums = [F.sum(rate * F.col("tokens") * share) for share in shares]
         return [float(x or 0) for x in members.agg(*sums).first()]
 
-    rate, supply = F.lit(1.0), totals(F.lit(1.0))
+    def after(steps: list[list[float]]) -> Column:
+        """Rate of a document once all ``steps`` (one number per domain) are taken, none of them below 0."""
+        if not steps:
+            return F.lit(1.0)
+        return F.aggregate(
+            F.lit(steps),
+            F.lit(1.0),
+            lambda rate, step: F.greatest(F.lit(0.0), rate - reduce(add, [F.get(step, F.lit(k)) * x for k, x in enumerate(shares)])),
+        )
+
+    supply = totals(after([]))
     scale = sum(supply) / sum(targets)
-    wanted, got = [scale * t for t in targets], supply
+    wanted, got, steps = [scale * t for t in targets], supply, []
     if whole is not None:
         wanted = [min(s, t * supply[whole] / targets[whole]) for s, t in zip(supply, targets)]
-    for _ in range(ROUNDS):
-        if max(abs(g - w) for g, w in zip(got, wanted)) <= CLOSE_ENOUGH * sum(wanted):
-            break
-        steps = [share * F.lit((g - w) / max(s, 1e-9)) for share, g, w, s in zip(shares, got, wanted, supply)]
-        rate = F.greatest(F.lit(0.0), rate - reduce(add, steps))
-        got = totals(rate)
-    return members.withColumn("rate", rate)
+    while len(steps) < ROUNDS and max(abs(g - w) for g, w in zip(got, wanted)) > CLOSE_ENOUGH * sum(wanted):
+        steps.append([(g - w) / max(s, 1e-9) for g, w, s in zip(got, wanted, supply)])
+        got = totals(after(steps))
+    return members.withColumn("rate", after(steps))
 
 
 def mix(
