@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import bounded_sample, documents
+from tripmart.llm.tables import bound_batches, bounded_sample, documents
 
 UNDETERMINED = "und"
 #: Bounds of the model, which every task holds in memory.
@@ -137,6 +137,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     texts if the model knows no language.  Ties go to the first language by
     name.  Columns of ``docs`` with the new names are replaced.
     """
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.ngrams))
 
     @F.pandas_udf("lang_pred string, score double")

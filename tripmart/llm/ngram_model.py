@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import documents, look_up, portions, scratch_path, settle
+from tripmart.llm.tables import bound_batches, documents, look_up, portions, scratch_path, settle
 
 ORDER = 2
 #: N-grams of two words and more must occur so often to get a node.
@@ -202,6 +202,7 @@ class Trie:
 
 def fit_trie(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> Trie:
     """Count and store all n-grams of the given texts up to ``order`` words."""
+    bound_batches(texts.sparkSession)
     texts = texts.select(F.col(text_col).alias("text"))
 
     def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import documents, settle
+from tripmart.llm.tables import bound_batches, documents, settle
 
 CAPACITY = 2048
 END_OF_TEXT = 0
@@ -58,6 +58,7 @@ def tokenized_pieces(
     NULL counts as an empty text, whose only token is the end.  Special tokens'
     strings in a text are ordinary text.
     """
+    bound_batches(docs.sparkSession)
     with open(ranks_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import documents, look_up, portions, settle
+from tripmart.llm.tables import bound_batches, documents, look_up, portions, settle
 
 #: N-grams are counted in so many classes; a class above the average holds common ones.
 CLASSES = 2**16
@@ -127,6 +127,7 @@ def find_similar(
     result.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     order = np.argsort(_class_counts(docs, text_col, words_per_ngram), kind="stable")
     rank = np.empty(CLASSES, dtype=np.uint64)
     rank[order] = np.arange(CLASSES, dtype=np.uint64)

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tripmart.sources.store import checkpoint_dir
 
+#: Bytes of text that Spark hands to a Python worker at once.
+BATCH_BYTES = 8 * 2**20
+
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new path for ``name`` in the shared checkpoint folder; no two calls give the same."""
@@ -46,6 +49,16 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Limit batches for Python workers by size, since 10,000 long texts at once take much memory.
+
+    This sets a session option, and only if the session has none of its own.
+    """
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(option, None) is None:
+        spark.conf.set(option, str(BATCH_BYTES))
+
+
 def bounded_sample(rows: DataFrame, size: int, key: str) -> DataFrame:
     """About ``size`` rows at most, chosen by a hash of ``key``: the same rows on every run."""
     total = rows.count()
