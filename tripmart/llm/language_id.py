@@ -32,15 +32,20 @@ REMEMBERED_WORDS = 300_000
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log-probabilities of each language, given one word or one n-gram (``^`` and ``$`` mark word ends)."""
+    """Log-probabilities of each language, given one word or one n-gram (``^`` and ``$`` mark word ends).
+
+    ``words`` and ``ngrams`` give row numbers in the table of scores beside them.
+    """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    ngrams: dict[str, np.ndarray]
+    words: dict[str, int]
+    word_scores: np.ndarray
+    ngrams: dict[str, int]
+    ngram_scores: np.ndarray
 
 
-def _scores(counts: DataFrame, unit: str, languages: list[str], most: int) -> dict[str, np.ndarray]:
-    """The ``most`` frequent units with their log-probability by language."""
+def _scores(counts: DataFrame, unit: str, languages: list[str], most: int) -> tuple[dict[str, int], np.ndarray]:
+    """The ``most`` frequent units by row number, and their log-probabilities by language."""
     by_language = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
     totals = np.array(
         [float(x or 0) for x in counts.agg(*[F.sum(F.when(F.col("lang") == x, F.col("n"))) for x in languages]).first()]
@@ -52,7 +57,7 @@ def _scores(counts: DataFrame, unit: str, languages: list[str], most: int) -> di
     table = np.array([row[1:] for row in top], dtype=float).reshape(len(top), len(languages))
     frequency = np.log(table + SMOOTHING) - np.log(totals + SMOOTHING * (len(top) + 1))
     frequency -= np.logaddexp.reduce(frequency, axis=1, keepdims=True)
-    return dict(zip([row[0] for row in top], frequency))
+    return {row[0]: i for i, row in enumerate(top)}, frequency
 
 
 def fit_languages(
@@ -67,7 +72,7 @@ def fit_languages(
     words = rows.filter("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
     languages = [row[0] for row in words.select("lang").distinct().orderBy("lang").collect()]
     if not languages:
-        return LanguageModel([], {}, {})
+        return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
     ngrams = words.select(
         "lang", "n",
@@ -84,7 +89,7 @@ def fit_languages(
         ).alias("gram"),
     )
     model = LanguageModel(
-        languages, _scores(words, "word", languages, MODEL_WORDS), _scores(ngrams, "gram", languages, MODEL_NGRAMS)
+        languages, *_scores(words, "word", languages, MODEL_WORDS), *_scores(ngrams, "gram", languages, MODEL_NGRAMS)
     )
     words.unpersist()
     return model
@@ -104,9 +109,8 @@ class WordScores(dict):
             parts = "".join(c if c.isalpha() else " " for c in word).split()
             score = sum((self.table[self[part]] for part in parts), np.zeros(len(self.model.languages))) if parts else None
         else:
-            score = self.model.words.get(word)
-            if score is None:
-                score = self.by_letters(f"^{word}$")
+            known = self.model.words.get(word)
+            score = self.by_letters(f"^{word}$") if known is None else self.model.word_scores[known]
         if score is None:
             self[word] = 0
             return 0
@@ -119,15 +123,14 @@ class WordScores(dict):
 
     def by_letters(self, word: str) -> np.ndarray:
         """Mean over all places of the score of the longest known n-gram that starts there."""
-        ngrams, total, places = self.model.ngrams, np.zeros(len(self.model.languages)), 0
+        ngrams, found = self.model.ngrams, []
         for at in range(len(word)):
             for end in range(min(len(word), at + LONGEST_NGRAM), at, -1):
-                score = ngrams.get(word[at:end])
-                if score is not None:
-                    total = total + score
-                    places += 1
+                row = ngrams.get(word[at:end])
+                if row is not None:
+                    found.append(row)
                     break
-        return total / max(places, 1)
+        return self.model.ngram_scores[found].mean(axis=0) if found else np.zeros(len(self.model.languages))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -138,11 +141,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     name.  Columns of ``docs`` with the new names are replaced.
     """
     bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.words, model.ngrams))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = LanguageModel(*shared.value)
+        known = shared.value
         tokens = re.compile(r"[^\W\d_]+").findall
         scores = WordScores(known)
         for texts in batches:
