@@ -182,6 +182,26 @@ def test_model_scores(spark, docs, none, texts):
     assert ngram_model.score_texts(docs, ngram_model.fit_trie(none)).filter("n_known > 0").count() == 0
 
 
+def test_model_scores_use_all_ngrams_up_to_three_words(spark, docs, texts):
+    trie = ngram_model.fit_trie(docs.filter("doc_id % 3 > 0"))
+    tokens = {i: [*words(text), b"\n"] for i, text, *_ in texts}
+    grams = Counter(tuple(t[k : k + n]) for i, t in tokens.items() if i % 3 for n in (1, 2, 3) for k in range(len(t) - n + 1))
+    below = Counter(gram[:-1] for gram in grams)
+    total, distinct = sum(n for gram, n in grams.items() if len(gram) == 1), below[()]
+
+    def p(gram: tuple) -> float:
+        if len(gram) == 1:
+            return (grams[gram] + 0.5) / (total + 0.5 * (distinct + 1))
+        context = gram[:-1]
+        if not below[context]:
+            return p(gram[1:])
+        return (max(grams[gram] - 0.75, 0) + 0.75 * below[context] * p(gram[1:])) / grams[context]
+
+    for r in ngram_model.score_texts(docs, trie).collect():
+        t = tokens[r.doc_id]
+        assert r.score == pytest.approx(sum(np.log10(p(tuple(t[max(0, k - 2) : k + 1]))) for k in range(len(t))))
+
+
 @pytest.mark.parametrize("values", [[5], [0, 0, 1, 1, 7], list(range(1000)), [0, 2**63], [3, 2**40, 2**40 + 1]])
 def test_rising_numbers_round_trip(values):
     data = np.frombuffer(ngram_model.pack_rising(np.array(values, dtype=np.uint64)), dtype=np.uint8)

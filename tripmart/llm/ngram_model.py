@@ -4,12 +4,15 @@ Level 1 of the trie holds every training word with its exact count.  A node of
 a deeper level is an n-gram: the number of its context's node on the level
 above, and the word that follows.  In trie order these pairs rise, so each
 level is stored as a rising sequence in Elias-Fano form: the low bytes as they
-are, the high parts as gaps in unary.  Probabilities are smoothed by absolute
-discounting, each order resting on the one below, and quantised to one byte.
-
-Spark counts the n-grams and writes the levels as block files to the shared
-folder.  Tasks map those files into memory, or fetch them once if the folder is
-not mounted, and search them block by block with all n-grams of a batch of
+are, the high parts as gaps in unary.  Counts are stored likewise, as their
+running sum.  Probabilities are smoothed by absolute discounting, each order
+resting on the one below; they follow from the counts of an n-gram and of its
+context and from the number of nodes below the context.
+
+Tasks count the n-grams of many texts at a time, packed in the same form and
+dealt out by ranges of the trie, and write the levels as block files to the
+shared folder.  Tasks map those files into memory, or fetch them once if the
+folder is not mounted, and search them block by block with all n-grams of many
 texts at a time, so that no task holds an unpacked model.
 """
 
@@ -24,18 +27,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import bound_batches, documents, look_up, portions, scratch_path, settle
+from tripmart.llm.tables import bound_batches, documents, portions, scratch_path, settle
 
-ORDER = 2
-#: N-grams of two words and more must occur so often to get a node.
-MIN_COUNT = 2
+ORDER = 3
 DISCOUNT = 0.75
-#: Steps of the quantised probabilities per power of ten; 255 steps reach 10^-9.
-STEPS = 28
-#: N-grams of so many nodes are written by one task.
-NODES_PER_FILE = 4_000_000
-#: Characters of text that a task looks up at once.
+#: Nodes of a block, which is unpacked as a whole.
+BLOCK_NODES = 16_384
+#: One task merges and writes the counts of about so many tokens.
+TOKENS_PER_FILE = 2_000_000
+#: Sampled tokens for each file that show where to cut a level into ranges.
+SAMPLED_PER_FILE = 200
+#: Characters of text that a task splits into words at once, and tokens that it looks up at once.
 PORTION = 4_000_000
+TOKENS = 2_000_000
 WORD_BITS = np.uint64(32)
 
 
@@ -53,6 +57,16 @@ def pack_rising(values: np.ndarray) -> bytes:
     return head.tobytes() + low.tobytes() + unary.tobytes()
 
 
+def pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    return pack_rising(keys) + pack_rising(np.cumsum(counts))
+
+
+def unpack_counts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts behind :func:`pack_counts`."""
+    keys, end = unpack_rising(data)
+    return keys, np.diff(unpack_rising(data[end:].copy())[0].astype(np.int64), prepend=0)
+
+
 def unpack_rising(data: np.ndarray) -> tuple[np.ndarray, int]:
     """The numbers behind :func:`pack_rising` and how many bytes they took."""
     n, width, n_unary, first = data[:32].view("<u8").tolist()
@@ -64,17 +78,11 @@ def unpack_rising(data: np.ndarray) -> tuple[np.ndarray, int]:
     return (low.view("<u8").ravel() + shifted + np.uint64(first)), end
 
 
-def quantised(p: np.ndarray) -> np.ndarray:
-    """One byte per probability, never above it by more than rounding."""
-    return np.clip(np.ceil(-np.log10(np.maximum(p, 1e-30)) * STEPS - 1e-9), 0, 255).astype(np.uint8)
-
-
 @dataclass
 class Level:
-    """Blocks of one level in key order; ``blocks`` has file, place, bytes, nodes and first key of each."""
+    """Blocks of one level in key order; ``blocks`` has file, place, bytes, nodes, first key and tokens of each."""
 
     blocks: pd.DataFrame
-    counted: bool
     files: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -84,29 +92,31 @@ class Level:
         self.places = list(zip(self.blocks["file"], self.blocks["at"].tolist(), self.blocks["bytes"].tolist()))
 
     def block(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and counts of a block."""
         file, at, size = self.places[i]
         if file not in self.files:
             self.files[file] = mapped(file)
-        data = np.asarray(self.files[file][at : at + size])
-        keys, end = unpack_rising(data)
-        if self.counted:
-            return keys, np.diff(unpack_rising(data[end:].copy())[0].astype(np.int64), prepend=0).astype(float)
-        return keys, 10.0 ** (-data[end:].astype(float) / STEPS)
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Node numbers (-1: none) and values (then 0) of the given keys."""
-        wanted, back = np.unique(keys, return_inverse=True)
-        nodes, values = np.full(len(wanted), -1, dtype=np.int64), np.zeros(len(wanted))
-        if len(self.places) and len(wanted):
-            cuts = np.searchsorted(wanted, self.firsts).tolist()
-            for i, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(wanted)])):
-                if a < b:
-                    own, value = self.block(i)
-                    at = np.minimum(np.searchsorted(own, wanted[a:b]), len(own) - 1)
-                    hit = own[at] == wanted[a:b]
-                    nodes[a:b] = np.where(hit, self.numbers[i] + at, -1)
-                    values[a:b] = np.where(hit, value[at], 0)
-        return nodes[back], values[back]
+        return unpack_counts(np.asarray(self.files[file][at : at + size]))
+
+    def find(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Node numbers (-1: none) and counts (then 0) of ``keys``, and how many nodes lie before each of ``bounds``.
+
+        Both must be in rising order.
+        """
+        nodes, counts = np.full(len(keys), -1, dtype=np.int64), np.zeros(len(keys))
+        before = np.zeros(len(bounds), dtype=np.int64)
+        cuts = [*np.searchsorted(keys, self.firsts).tolist(), len(keys)]
+        bound_cuts = [*np.searchsorted(bounds, self.firsts).tolist(), len(bounds)]
+        for i in range(len(self.places)):
+            a, b, c, d = cuts[i], cuts[i + 1], bound_cuts[i], bound_cuts[i + 1]
+            if a < b or c < d:
+                own, count = self.block(i)
+                at = np.minimum(np.searchsorted(own, keys[a:b]), len(own) - 1)
+                hit = own[at] == keys[a:b]
+                nodes[a:b] = np.where(hit, self.numbers[i] + at, -1)
+                counts[a:b] = np.where(hit, count[at], 0)
+                before[c:d] = self.numbers[i] + np.searchsorted(own, bounds[c:d])
+        return nodes, counts, before
 
 
 def mapped(uri: str) -> np.ndarray:
@@ -125,37 +135,37 @@ def mapped(uri: str) -> np.ndarray:
         return np.memmap(copy, dtype=np.uint8, mode="r")
 
 
-def _write_level(rows: DataFrame, counted: bool, name: str) -> Level:
-    """Store the ``key`` and ``value`` (a count, or a probability) of a settled table as blocks in key order."""
-    folder = scratch_path(rows.sparkSession, name)
+def _write_level(counted: DataFrame, name: str) -> Level:
+    """Merge the packed ``counts`` of each ``part``, a range of keys, and store them as blocks in key order."""
+    folder = scratch_path(counted.sparkSession, name)
     folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
 
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(rows: pd.DataFrame) -> pd.DataFrame:
         import uuid
 
         from pyarrow import fs
 
+        pieces = [unpack_counts(np.frombuffer(x, dtype=np.uint8)) for x in rows["counts"]]
+        keys, counts = (np.concatenate(x) for x in zip(*pieces))
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+        keys, counts = keys[starts], np.add.reduceat(counts, starts)
         found, at = [], 0
         system, path = fs.FileSystem.from_uri(folder)
         system.create_dir(path, recursive=True)
         file = f"{uuid.uuid4().hex}.level"  # a task that runs again writes another file
         with system.open_output_stream(f"{path}/{file}") as out:
-            for batch in batches:
-                keys, values = batch["key"].to_numpy(dtype=np.uint64), batch["value"].to_numpy()
-                if len(keys):
-                    block = pack_rising(keys) + (pack_rising(np.cumsum(values)) if counted else quantised(values).tobytes())
-                    out.write(block)
-                    found.append((f"{folder}/{file}", at, len(block), len(keys), int(keys[0])))
-                    at += len(block)
-        yield pd.DataFrame(found, columns=["file", "at", "bytes", "nodes", "first"])
-
-    parts = max(1, -(-rows.count() // NODES_PER_FILE))
-    blocks = settle(
-        rows.repartitionByRange(parts, "key").sortWithinPartitions("key")
-        .mapInPandas(write, "file string, at long, bytes long, nodes long, first long"),
-        f"{name}-blocks",
-    )
-    return Level(blocks.toPandas(), counted)
+            for i in range(0, len(keys), BLOCK_NODES):
+                own = keys[i : i + BLOCK_NODES]
+                block = pack_counts(own, counts[i : i + BLOCK_NODES])
+                out.write(block)
+                found.append((f"{folder}/{file}", at, len(block), len(own), int(own[0]), int(counts[i : i + BLOCK_NODES].sum())))
+                at += len(block)
+        return pd.DataFrame(found, columns=["file", "at", "bytes", "nodes", "first", "tokens"])
+
+    blocks = counted.groupBy("part").applyInPandas(write, "file string, at long, bytes long, nodes long, first long, tokens long")
+    return Level(settle(blocks, f"{name}-blocks").toPandas())
 
 
 def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -169,90 +179,114 @@ def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     return hashes >> np.uint64(1), sizes
 
 
+def _gathered(batches: Iterator[pd.Series]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`_tokens` of the texts of all batches, about ``TOKENS`` tokens at a time."""
+    held, n = [], 0
+    for batch in batches:
+        for portion in portions(batch, PORTION):
+            held.append(_tokens(portion))
+            n += len(held[-1][0])
+            if n >= TOKENS:
+                yield tuple(np.concatenate(x) for x in zip(*held))
+                held, n = [], 0
+    if held:
+        yield tuple(np.concatenate(x) for x in zip(*held))
+
+
 @dataclass
 class Trie:
-    """``grams[n - 1]``: nodes of order n; ``rests[n - 1]``: by node of order n, what its known successors leave to lower orders."""
+    """``grams[n - 1]``: nodes of order n; ``total`` and ``distinct``: training tokens and words."""
 
     grams: list[Level]
-    rests: list[Level]
-    total: int
-    distinct: int
-
-    def walk(self, hashes: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
-        """For each token its word, count, base and smoothed probability, its deepest node and that of the token before."""
-        word, count = self.grams[0].find(hashes)
-        base = (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+    total: int = 0
+    distinct: int = 0
+
+    def keys(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Keys of the n-grams one order above the trie, each as often as it occurs in texts of the training."""
+        if not self.grams:
+            return hashes
+        found = self.walk(hashes, sizes, scored=False)
+        context = np.where(found["first"], -1, np.roll(found["node"], 1))
+        some = context >= 0
+        return context[some].astype(np.uint64) << WORD_BITS | found["word"][some].astype(np.uint64)
+
+    def walk(self, hashes: np.ndarray, sizes: np.ndarray, scored: bool = True) -> dict[str, np.ndarray]:
+        """For each token its word, count and deepest node, whether it is the first of its text and, if ``scored``, base and smoothed probability."""
+        none = np.empty(0, dtype=np.uint64)
+        wanted, back = np.unique(hashes, return_inverse=True)
+        word, count, _ = (x[back] if len(x) else x for x in self.grams[0].find(wanted, none))
         first = np.zeros(len(hashes), dtype=bool)
         first[np.cumsum(sizes)[:-1]] = True
         first[:1] = True
-        node, p = word, base
-        for grams, rests in zip(self.grams[1:], self.rests):
-            context = np.where(first, -1, np.roll(node, 1))
-            some = np.flatnonzero((context >= 0) & (word >= 0))
-            node, own = np.full(len(hashes), -1, dtype=np.int64), np.zeros(len(hashes))
-            node[some], own[some] = grams.find(context[some].astype(np.uint64) << WORD_BITS | word[some].astype(np.uint64))
-            after = np.flatnonzero(context >= 0)
-            rest = np.ones(len(hashes))
-            found, left = rests.find(context[after].astype(np.uint64))
-            rest[after] = np.where(found >= 0, left, 1)
-            p = own + rest * p
-        context = np.where(first, -1, np.roll(node, 1))
-        return {"word": word, "count": count, "base": base, "p": p, "node": node, "context": context}
+        found = {"word": word, "count": count, "first": first}
+        node, times = word, count
+        if scored:
+            found["base"] = p = (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
+        for grams in self.grams[1:]:
+            after = np.flatnonzero(~first & (np.roll(node, 1) >= 0))
+            context, context_times = node[after - 1].astype(np.uint64), times[after - 1]
+            # An unknown word gets the last number, which no word has.
+            last = np.where(word[after] >= 0, word[after], 2**32 - 1).astype(np.uint64)
+            wanted, back = np.unique(context << WORD_BITS | last, return_inverse=True)
+            bounds = none
+            if scored:
+                contexts = wanted >> WORD_BITS
+                new = np.concatenate([[True], contexts[1:] != contexts[:-1]])[: len(contexts)]
+                place, contexts = np.cumsum(new) - 1, contexts[new]
+                bounds = np.unique(np.concatenate([contexts, contexts + np.uint64(1)]))
+                start = np.searchsorted(bounds, contexts)
+            nodes, counts, before = grams.find(wanted, bounds << WORD_BITS)
+            node, times = np.full(len(hashes), -1, dtype=np.int64), np.zeros(len(hashes))
+            node[after], times[after] = nodes[back], counts[back]
+            if scored:
+                below = (before[start + 1] - before[start])[place][back]
+                # The end of a text is followed by nothing in training, so it leaves all to lower orders.
+                own = np.maximum(times[after] - DISCOUNT, 0) / context_times
+                p = p.copy()
+                p[after] = np.where(below > 0, own + DISCOUNT * below / context_times * p[after], p[after])
+        return found | {"node": node} | ({"p": p} if scored else {})
 
 
 def fit_trie(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> Trie:
     """Count and store all n-grams of the given texts up to ``order`` words."""
-    bound_batches(texts.sparkSession)
+    spark = texts.sparkSession
+    bound_batches(spark)
     texts = texts.select(F.col(text_col).alias("text"))
-
-    def count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for portion in portions(batch["text"], PORTION):
-                key, n = np.unique(_tokens(portion)[0], return_counts=True)
-                yield pd.DataFrame({"key": key.astype(np.int64), "value": n})
-
-    counted = texts.mapInPandas(count_words, "key long, value long")
-    words = settle(counted.groupBy("key").agg(F.sum("value").alias("value")), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("value"), F.lit(0)), F.count("*")).first()
-    trie = Trie([_write_level(words, True, "level-1")], [], total, distinct)
-    for n in range(2, order + 1):
-        counts = _count_grams(texts, trie, n)
-        known = F.col("word") >= 0
-        contexts = counts.groupBy("context").agg(
-            F.sum("n").alias("total"), F.sum(F.when(known, F.col("n") - DISCOUNT).otherwise(0.0)).alias("kept")
-        ).filter("kept > 0")
-        contexts = settle(contexts, "contexts")
-        key = F.shiftleft("context", 32).bitwiseOR(F.col("word"))
-        share = (F.col("n") - DISCOUNT) / F.col("total")
-        grams = settle(look_up(counts.filter(known), contexts, ["context"]).select(key.alias("key"), share.alias("value")), "grams")
-        rests = contexts.select(F.col("context").alias("key"), (1 - F.col("kept") / F.col("total")).alias("value"))
-        trie.grams.append(_write_level(grams, False, f"level-{n}"))
-        trie.rests.append(_write_level(rests, False, f"rests-{n}"))
+    # An estimate; it only decides into how many files the levels are cut.
+    size = texts.agg(F.coalesce(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 6), F.lit(0))).first()[0] // 6
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TOKENS_PER_FILE))
+    sample = settle(texts.sample(min(1.0, parts * SAMPLED_PER_FILE / max(1, size)), seed=7), "sampled-texts")
+    trie = Trie([])
+    for n in range(1, order + 1):
+        trie.grams.append(_write_level(_count_grams(texts, trie, _cuts(sample, trie, parts)), f"level-{n}"))
+        if n == 1:
+            trie.distinct = int(trie.grams[0].numbers[-1])
+            trie.total = int(trie.grams[0].blocks["tokens"].sum())
     return trie
 
 
-def _count_grams(texts: DataFrame, trie: Trie, n: int) -> DataFrame:
-    """Counts by ``context`` node and ``word``; -1 gathers the successors that get no node.
+def _cuts(sample: DataFrame, trie: Trie, parts: int) -> np.ndarray:
+    """Keys that cut the next level into ``parts`` ranges with about as many nodes each."""
 
-    An n-gram can only be frequent enough if the shorter one that it ends in has a node.
-    """
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for tokens in _gathered(batch["text"] for batch in batches):
+            yield pd.DataFrame({"key": np.unique(trie.keys(*tokens)).astype(np.int64)})
+
+    found = np.sort(sample.mapInPandas(keys, "key long").distinct().toPandas()["key"].to_numpy(dtype=np.uint64))
+    return np.unique(found[np.arange(1, parts) * len(found) // parts]) if len(found) else found
+
+
+def _count_grams(texts: DataFrame, trie: Trie, cuts: np.ndarray) -> DataFrame:
+    """Packed ``counts`` of the n-grams one order above the trie, by ``part`` between the cuts."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for portion in portions(batch["text"], PORTION):
-                found = trie.walk(*_tokens(portion))
-                frequent = (found["node"] >= 0) & (found["count"] >= MIN_COUNT)
-                last = np.where(frequent, found["word"], 2**WORD_BITS.item() - 1)[found["context"] >= 0]
-                context = found["context"][found["context"] >= 0]
-                key, times = np.unique(context.astype(np.uint64) << WORD_BITS | last.astype(np.uint64), return_counts=True)
-                word = (key & np.uint64(2**32 - 1)).astype(np.int64)
-                yield pd.DataFrame(
-                    {"context": (key >> WORD_BITS).astype(np.int64), "word": np.where(word == 2**32 - 1, -1, word), "n": times}
-                )
-
-    pairs = texts.mapInPandas(count, "context long, word long, n long").groupBy("context", "word").agg(F.sum("n").alias("n"))
-    word = F.when(F.col("n") >= MIN_COUNT, F.col("word")).otherwise(-1)
-    return settle(pairs.groupBy("context", word.alias("word")).agg(F.sum("n").alias("n")), "gram-counts")
+        for tokens in _gathered(batch["text"] for batch in batches):
+            keys, times = np.unique(trie.keys(*tokens), return_counts=True)
+            ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
+            rows = [(i, pack_counts(keys[a:b], times[a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
+            yield pd.DataFrame(rows, columns=["part", "counts"])
+
+    return texts.mapInPandas(count, "part int, counts binary")
 
 
 def score_texts(docs: DataFrame, trie: Trie, text_col: str = "text") -> DataFrame:
@@ -266,20 +300,18 @@ def score_texts(docs: DataFrame, trie: Trie, text_col: str = "text") -> DataFram
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            for portion in portions(texts, PORTION):
-                hashes, sizes = _tokens(portion)
-                found = trie.walk(hashes, sizes)
-                starts = np.cumsum(sizes) - sizes
-                add = lambda values: np.add.reduceat(values, starts)
-                yield pd.DataFrame(
-                    {
-                        "n_tokens": sizes,
-                        "n_known": add((found["count"] > 0).astype(np.int64)),
-                        "base_score": add(np.log10(found["base"])),
-                        "score": add(np.log10(found["p"])),
-                    }
-                )
+        for hashes, sizes in _gathered(batches):
+            found = trie.walk(hashes, sizes)
+            starts = np.cumsum(sizes) - sizes
+            add = lambda values: np.add.reduceat(values, starts)
+            yield pd.DataFrame(
+                {
+                    "n_tokens": sizes,
+                    "n_known": add((found["count"] > 0).astype(np.int64)),
+                    "base_score": add(np.log10(found["base"])),
+                    "score": add(np.log10(found["p"])),
+                }
+            )
 
     scored = docs.withColumn("_score", score(F.col(text_col)))
     return scored.withColumns({c: F.col(f"_score.{c}") for c in ("n_tokens", "n_known", "base_score", "score")}).drop("_score")
