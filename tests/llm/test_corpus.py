@@ -245,6 +245,20 @@ def test_url_rules(spark):
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
 
 
+def test_a_suffix_with_one_verdict_does_not_decide(spark):
+    """Made-up URLs: rules block all labelled .com and allow all labelled .org URLs, most of them by their look."""
+    draw = np.random.default_rng(5)
+    name = lambda: "".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz"), 9))
+    plain = lambda end, path: f"https://{name()}.{end}/{path}/{name()}"
+    junk = lambda end, path: f"http://{name()}-{draw.integers(10**6)}.{end}/{path}/a/b/{draw.integers(10**6)}?p=1&q=2"
+    urls = [(junk if i % 10 else plain)("com", "de") for i in range(300)] + [(plain if i % 10 else junk)("org", "fr") for i in range(300)]
+    urls += [plain("com", "en") for _ in range(50)] + [junk("org", "en") for _ in range(50)]
+    rules = [("com", "/de/", "block"), ("org", "/fr/", "allow")]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.filter_urls(pages, rules).collect()}
+    assert sum(found[i] == "allow" for i in range(600, 650)) >= 40 and sum(found[i] == "block" for i in range(650, 700)) >= 40
+
+
 def test_archive_records_refer_to_their_response(spark):
     html = "<title>A &amp; b</title><script>x</script><p>one<br>two <b>bold</b></p><a href='/l'>link</a>"
     schema = "record_id string, target_uri string, date string, http_headers string, payload_digest string, payload string"

@@ -3,6 +3,8 @@
 URLs that a rule decides are the labelled examples.  Gradient-boosted trees
 learn from lexical features of them (length, depth, digits, entropy,
 parameters and how often a host suffix is blocked) and judge all other URLs.
+A suffix with only one verdict among the examples counts as average: there the
+rate would repeat the rule that labelled them and say nothing of other URLs.
 """
 
 from __future__ import annotations
@@ -107,7 +109,8 @@ def filter_urls(pages: DataFrame, rules=RULES, id_col: str = "page_id", url_col:
         labelled.groupBy("suffix").agg(
             F.count("*").alias("n"),
             ((F.sum("label") + SMOOTHING * average) / (F.count("*") + SMOOTHING)).alias("suffix_rate"),
-        ).orderBy(F.desc("n"), "suffix").limit(SUFFIXES).drop("n"),
+            F.countDistinct("label").alias("verdicts"),
+        ).filter("verdicts > 1").drop("verdicts").orderBy(F.desc("n"), "suffix").limit(SUFFIXES).drop("n"),
         "url-suffixes",
     )
 
