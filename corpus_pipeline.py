@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import exact_dedup, language_id, packing, similar_texts, source_mixing
-from tripmart.llm.tables import documents, settle
+from tripmart.llm.tables import documents, numbered, settle, without_rows
 
 #: Texts whose likeliest language is less probable than this are dropped.
 MIN_LANGUAGE_SCORE = 0.5
@@ -31,8 +31,9 @@ def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (five-word n-grams, 80 %)."""
-    groups = settle(similar_texts.find_similar(docs), "similar")
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "doc_id")
+    groups = settle(similar_texts.find_similar(rows, "_row"), "similar")
+    return without_rows(rows, groups.filter("_row.number <> component_id.number"))
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tripmart.llm import (
     exact_dedup,
     language_id,
@@ -97,6 +98,15 @@ def test_similar_texts(docs, none, texts):
     assert similar_texts.find_similar(none).count() == 0
 
 
+def test_rows_that_share_an_id_are_told_apart(spark, docs, texts):
+    packed = {re.sub(r"[\x20\x09-\x0D]", "", text or "") for _, text, *_ in texts}
+    assert corpus_pipeline.without_copies(spark, docs.union(docs), "").count() == len(packed)
+    near, other = texts[8][1], texts[3][1]
+    rows = spark.createDataFrame([(1, texts[0][1]), (2, near), (2, other), (None, other)], "doc_id long, text string")
+    left = corpus_pipeline.without_near_copies(spark, rows, "").collect()
+    assert sorted(r.text for r in left) == sorted([texts[0][1], other])
+
+
 def test_repeated_line_runs(docs, none, texts):
     lines = {i: (text or "").split("\n") for i, text, *_ in texts}
     gone = defaultdict(set)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import documents, look_up, settle
+from tripmart.llm.tables import documents, look_up, numbered, settle, without_rows
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BLOCK_BYTES = 4096
@@ -113,13 +113,9 @@ def find_copies(
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that :func:`find_copies` drops.
-
-    Rows are told apart by their id: all rows that carry the id of a kept row stay.
-    """
-    found = settle(find_copies(docs, id_col, text_col), "copies").select(F.col(id_col).alias("_id"), "kept")
-    gone = found.groupBy("_id").agg(F.max("kept").alias("kept")).filter("not kept")
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_id"]), "left_anti")
+    """``docs`` without the rows that :func:`find_copies` drops, also where rows share an id."""
+    rows = numbered(docs, id_col)
+    return without_rows(rows, settle(find_copies(rows, "_row", text_col), "copies").filter("not kept"))
 
 
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,18 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame, id_col: str) -> DataFrame:
+    """``docs``, stored with ``_row``: the id and a row number, which tells rows apart that share an id."""
+    row = F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
+    return settle(docs.withColumn("_row", row), "numbered")
+
+
+def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """The :func:`numbered` rows whose ``_row`` is not in ``gone``, without that column."""
+    gone = gone.select(F.col("_row.number").alias("_number"))
+    return rows.withColumn("_number", F.col("_row.number")).join(gone, "_number", "left_anti").drop("_number", "_row")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``table`` (one row per key) so that hot keys can be split.
 
