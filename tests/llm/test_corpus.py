@@ -180,6 +180,19 @@ def test_language_of_held_out_texts(spark, sf001, none, docs):
     assert language_id.identify_languages(docs, language_id.fit_languages(none)).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    """Made-up languages: one with many texts and words, one with few."""
+    monkeypatch.setattr(language_id, "MODEL_WORDS", 200)
+    monkeypatch.setattr(language_id, "MODEL_NGRAMS", 200)
+    rows = [(i, " ".join(f"b{chr(97 + (i + k) % 26)}{chr(97 + k)}do" for k in range(20)), "aa") for i in range(3000)]
+    rows += [(3000 + i, "zuvi zixu vuzi", "zz") for i in range(3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit_languages(table, training_texts=50)
+    assert model.languages == ["aa", "zz"] and {"zuvi", "zixu", "vuzi"} <= set(model.words)
+    found = language_id.identify_languages(table.filter("doc_id >= 2990"), model)
+    assert found.filter("lang = lang_pred").count() == 13
+
+
 def test_model_scores(spark, docs, none, texts):
     trie = ngram_model.fit_trie(docs)
     tokens = {i: [*words(text), b"\n"] for i, text, *_ in texts}

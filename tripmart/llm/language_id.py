@@ -14,14 +14,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import bound_batches, bounded_sample, documents
+from tripmart.llm.tables import bound_batches, documents
 
 UNDETERMINED = "und"
+#: Texts of each language to learn from.
+TRAINING_TEXTS = 2_000
 #: Bounds of the model, which every task holds in memory.
-TRAINING_TEXTS = 8_000
 MODEL_WORDS = 50_000
 MODEL_NGRAMS = 50_000
 LONGEST_NGRAM = 4
@@ -45,28 +46,42 @@ class LanguageModel:
 
 
 def _scores(counts: DataFrame, unit: str, languages: list[str], most: int) -> tuple[dict[str, int], np.ndarray]:
-    """The ``most`` frequent units by row number, and their log-probabilities by language."""
+    """The most frequent units of each language, ``most`` in all, by row number, and their log-probabilities by language."""
     by_language = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
     totals = np.array(
         [float(x or 0) for x in counts.agg(*[F.sum(F.when(F.col("lang") == x, F.col("n"))) for x in languages]).first()]
     )
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), unit))
     top = (
-        counts.groupBy(unit).agg(*by_language, F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), unit).limit(most).drop("n").collect()
+        counts.groupBy("lang", unit).agg(F.sum("n").alias("n")).withColumn("place", place)
+        .groupBy(unit).agg(*by_language, F.min("place").alias("place"))
+        .orderBy("place", unit).limit(most).drop("place").collect()
     )
     table = np.array([row[1:] for row in top], dtype=float).reshape(len(top), len(languages))
-    frequency = np.log(table + SMOOTHING) - np.log(totals + SMOOTHING * (len(top) + 1))
+    # Unseen units are equally rare in all languages, else one with few texts would attract the words of others.
+    frequency = np.log(table / np.maximum(totals, 1) + SMOOTHING / max(1, totals.max()))
     frequency -= np.logaddexp.reduce(frequency, axis=1, keepdims=True)
     return {row[0]: i for i, row in enumerate(top)}, frequency
 
 
+def _sample_by_language(rows: DataFrame, size: int, lang_col: str, *keys: str) -> DataFrame:
+    """About ``size`` rows of each language at most, all of a rare one, chosen by a hash of ``keys``."""
+    slots = 2**31
+    frequent = [(x, int(slots * size / n)) for x, n in rows.groupBy(lang_col).count().collect() if n > size]
+    if not frequent:
+        return rows
+    limits = F.create_map(*[F.lit(x) for pair in frequent for x in pair])
+    draw = F.pmod(F.xxhash64(F.lit("sample"), *keys), F.lit(slots))
+    return rows.filter(draw < F.coalesce(F.try_element_at(limits, F.col(lang_col)), F.lit(slots)))
+
+
 def fit_languages(
     labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
     training_texts: int = TRAINING_TEXTS,
 ) -> LanguageModel:
-    """Learn from the rows with a language; of many, from about ``training_texts`` chosen by their id."""
+    """Learn from the rows with a language; of many, from about ``training_texts`` of each language."""
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = bounded_sample(rows, training_texts, id_col).select(
+    rows = _sample_by_language(rows, training_texts, lang_col, id_col, text_col).select(
         F.col(lang_col).alias("lang"), F.explode(F.split(F.lower(F.col(text_col)), r"[^\p{L}]+")).alias("word")
     )
     words = rows.filter("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
