@@ -15,13 +15,17 @@ from tripmart.llm.tables import documents, numbered, settle, without_rows
 
 #: Texts whose likeliest language is less probable than this are dropped.
 MIN_LANGUAGE_SCORE = 0.5
+#: Texts with less than this part of the known words that are usual in their language are dropped.
+MIN_FAMILIARITY = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters and texts that no language fits clearly."""
-    found = language_id.identify_languages(docs.withColumnsRenamed({"score": "_s", "lang_pred": "_l"}), language_id.fit_languages(docs))
-    kept = found.filter((F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return kept.drop("lang_pred", "score").withColumnsRenamed({"_s": "score", "_l": "lang_pred"})
+    """Drop texts without letters, texts that no language fits clearly and texts in a language that was not learned."""
+    aside = {c: f"_{c}" for c in ("lang_pred", "score", "familiarity")}
+    found = language_id.identify_languages(docs.withColumnsRenamed(aside), language_id.fit_languages(docs))
+    fits = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
+    kept = found.filter((F.col("lang_pred") != language_id.UNDETERMINED) & fits)
+    return kept.drop(*aside).withColumnsRenamed({there: c for c, there in aside.items()})
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

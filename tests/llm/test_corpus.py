@@ -193,6 +193,17 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     assert found.filter("lang = lang_pred").count() == 13
 
 
+def test_texts_in_unlearned_languages_are_dropped(spark, sf001):
+    """The added texts are made up, without a language label."""
+    learned = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    finnish = "Kissa istuu ikkunalla ja katselee lintuja, jotka lentelevät pihan yli kohti metsää. " * 8
+    russian = "Кошка сидит на окне и смотрит на птиц, которые летят над двором к лесу. " * 8
+    added = spark.createDataFrame([(-1, finnish, None), (-2, russian, None)], learned.schema)
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, learned.union(added), sf001).select("doc_id").collect()}
+    longer = learned.filter(F.size(F.split("text", " ")) > 5)
+    assert not kept & {-1, -2} and {r.doc_id for r in longer.select("doc_id").collect()} <= kept
+
+
 def test_model_scores(spark, docs, none, texts):
     trie = ngram_model.fit_trie(docs)
     tokens = {i: [*words(text), b"\n"] for i, text, *_ in texts}

@@ -27,6 +27,8 @@ MODEL_WORDS = 50_000
 MODEL_NGRAMS = 50_000
 LONGEST_NGRAM = 4
 SMOOTHING = 0.5
+#: Known words that every text is credited with, so that short texts are not judged by chance.
+FEW_WORDS = 2
 #: A task remembers the scores of so many words; then it starts afresh.
 REMEMBERED_WORDS = 300_000
 
@@ -43,10 +45,15 @@ class LanguageModel:
     word_scores: np.ndarray
     ngrams: dict[str, int]
     ngram_scores: np.ndarray
+    #: By language, the share of a new text's words that ``words`` should hold.
+    known_share: np.ndarray
 
 
-def _scores(counts: DataFrame, unit: str, languages: list[str], most: int) -> tuple[dict[str, int], np.ndarray]:
-    """The most frequent units of each language, ``most`` in all, by row number, and their log-probabilities by language."""
+def _scores(counts: DataFrame, unit: str, languages: list[str], most: int) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
+    """The most frequent units of each language, ``most`` in all, by row number, their log-probabilities by language, and the share of each language that they cover.
+
+    Units seen once do not count as covered, since a new text would bring others.
+    """
     by_language = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
     totals = np.array(
         [float(x or 0) for x in counts.agg(*[F.sum(F.when(F.col("lang") == x, F.col("n"))) for x in languages]).first()]
@@ -61,7 +68,7 @@ def _scores(counts: DataFrame, unit: str, languages: list[str], most: int) -> tu
     # Unseen units are equally rare in all languages, else one with few texts would attract the words of others.
     frequency = np.log(table / np.maximum(totals, 1) + SMOOTHING / max(1, totals.max()))
     frequency -= np.logaddexp.reduce(frequency, axis=1, keepdims=True)
-    return {row[0]: i for i, row in enumerate(top)}, frequency
+    return {row[0]: i for i, row in enumerate(top)}, frequency, np.where(table > 1, table, 0).sum(axis=0) / np.maximum(totals, 1)
 
 
 def _sample_by_language(rows: DataFrame, size: int, lang_col: str, *keys: str) -> DataFrame:
@@ -87,7 +94,7 @@ def fit_languages(
     words = rows.filter("word <> ''").groupBy("lang", "word").agg(F.count("*").alias("n")).persist()
     languages = [row[0] for row in words.select("lang").distinct().orderBy("lang").collect()]
     if not languages:
-        return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)))
+        return LanguageModel([], {}, np.zeros((0, 0)), {}, np.zeros((0, 0)), np.zeros(0))
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
     ngrams = words.select(
         "lang", "n",
@@ -103,9 +110,9 @@ def fit_languages(
             )
         ).alias("gram"),
     )
-    model = LanguageModel(
-        languages, *_scores(words, "word", languages, MODEL_WORDS), *_scores(ngrams, "gram", languages, MODEL_NGRAMS)
-    )
+    known, word_scores, known_share = _scores(words, "word", languages, MODEL_WORDS)
+    grams, ngram_scores, _ = _scores(ngrams, "gram", languages, MODEL_NGRAMS)
+    model = LanguageModel(languages, known, word_scores, grams, ngram_scores, known_share)
     words.unpersist()
     return model
 
@@ -117,21 +124,25 @@ class WordScores(dict):
         super().__init__()
         self.model = model
         self.table = np.zeros((2**16, len(model.languages)))
+        self.known = np.zeros(2**16, dtype=bool)
         self.used = 1
 
     def __missing__(self, word: str) -> int:
         if not word.isalpha():  # numerals and signs that are no letters
             parts = "".join(c if c.isalpha() else " " for c in word).split()
+            seen = all(part in self.model.words for part in parts)
             score = sum((self.table[self[part]] for part in parts), np.zeros(len(self.model.languages))) if parts else None
         else:
-            known = self.model.words.get(word)
-            score = self.by_letters(f"^{word}$") if known is None else self.model.word_scores[known]
+            row = self.model.words.get(word)
+            seen = row is not None
+            score = self.model.word_scores[row] if seen else self.by_letters(f"^{word}$")
         if score is None:
             self[word] = 0
             return 0
         if self.used == len(self.table):
             self.table = np.concatenate([self.table, np.zeros_like(self.table)])
-        self.table[self.used] = score
+            self.known = np.concatenate([self.known, np.zeros_like(self.known)])
+        self.table[self.used], self.known[self.used] = score, seen
         self[word] = self.used
         self.used += 1
         return self.used - 1
@@ -149,8 +160,12 @@ class WordScores(dict):
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, the probability of that language, from the whole text.
+    """Add ``lang_pred``, ``score`` and ``familiarity``, from the whole text.
 
+    ``score`` is the probability of that language among the learned ones.
+    ``familiarity`` compares the number of known words with what is usual in
+    the language: about 1 in a learned language and near 0 in a long text of
+    another one.  A text of few words stays near 1.
     NULL, empty and other texts without a letter get ``und`` and 0, as do all
     texts if the model knows no language.  Ties go to the first language by
     name.  Columns of ``docs`` with the new names are replaced.
@@ -158,7 +173,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiarity double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         known = shared.value
         tokens = re.compile(r"[^\W\d_]+").findall
@@ -170,15 +185,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
                     scores = WordScores(known)
                 rows = np.fromiter(map(scores.__getitem__, tokens((text or "").lower())), dtype=np.int64)
                 if not known.languages or not rows.any():
-                    found.append((UNDETERMINED, 0.0))
+                    found.append((UNDETERMINED, 0.0, 0.0))
                     continue
                 total = scores.table[rows].sum(axis=0)
                 best = int(total.argmax())
-                found.append((known.languages[best], float(1 / np.exp(total - total[best]).sum())))
-            yield pd.DataFrame(found, columns=["lang_pred", "score"])
+                usual = np.count_nonzero(rows) * known.known_share[best]
+                familiarity = (np.count_nonzero(scores.known[rows]) + FEW_WORDS) / (usual + FEW_WORDS)
+                found.append((known.languages[best], float(1 / np.exp(total - total[best]).sum()), float(familiarity)))
+            yield pd.DataFrame(found, columns=["lang_pred", "score", "familiarity"])
 
     return docs.withColumn("_language", identify(F.col(text_col))).withColumns(
-        {"lang_pred": F.col("_language.lang_pred"), "score": F.col("_language.score")}
+        {c: F.col(f"_language.{c}") for c in ("lang_pred", "score", "familiarity")}
     ).drop("_language")
 
 
@@ -187,4 +204,4 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     docs = documents(spark, data_dir).withColumn("held_out", held_out)
     model = fit_languages(docs.filter("not held_out"))
-    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text", "familiarity")
