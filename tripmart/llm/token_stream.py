@@ -27,8 +27,10 @@ from tripmart.llm.words import word_slices
 CAPACITY = 4096
 END_OF_TEXT = 2
 VOCABULARY = "word_bpe_49k.json"
-#: Words whose token ids a worker remembers, and the longest of them in bytes.
-REMEMBERED_WORDS, REMEMBERED_BYTES = 300_000, 64
+#: Words whose token ids a worker keeps for later batches, and how many are encoded at once.
+REMEMBERED_WORDS, NEW_WORDS = 300_000, 20_000
+#: Up to so many partition totals (16 bytes each) go to every task; more are joined by a shuffle.
+BROADCAST_PARTITIONS = 1_000_000
 #: Words that the vocabulary splits into letters and marks in a plain way.
 PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?*$%&#]*)")
 
@@ -38,13 +40,13 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-def word_encoder(vocabulary: str) -> Callable[[str], list[int]]:
-    """A function that gives the token ids of one word, from the text of the vocabulary file.
+def word_encoder(vocabulary: str) -> Callable[[list[bytes]], list[bytes]]:
+    """A function that gives the token ids of each of many words, from the text of the vocabulary file.
 
-    Most words are letters with a mark behind them at most.  For these the merges
-    are applied directly, several times as fast as through the whole tokenizer,
-    which handles all others.  A zero byte stands for the end of a word in the
-    merge ranks; plain words have none of their own.
+    Most words are letters with marks behind them at most.  To these the merges
+    are applied directly and all at once, several times as fast as through the
+    whole tokenizer, which handles the others.  A zero byte stands for the end of
+    a word in the merge ranks; plain words have none of their own.
     """
     import tiktoken
     from tokenizers import Tokenizer
@@ -61,15 +63,42 @@ def word_encoder(vocabulary: str) -> Callable[[str], list[int]]:
             ranks[bytes(byte_of[c] for c in stem) + b"\0" * (stem != token)] = rank
     merges = tiktoken.Encoding("words", pat_str="[^ ]+", mergeable_ranks=ranks, special_tokens={})
 
-    def encode(word: str) -> list[int]:
-        if plain := PLAIN_WORD.fullmatch(word):
-            letters, marks = plain.groups()
-            return merges.encode_ordinary(f"{letters.lower()}\0 {marks}\0" if marks else f"{letters.lower()}\0")
-        return tokenizer.encode(word, add_special_tokens=False).ids
+    ends_word = np.array([token.endswith(b"\0") for token in sorted(ranks, key=ranks.get)])
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        texts = [word.decode() for word in words]
+        found = [PLAIN_WORD.fullmatch(text) for text in texts]
+        plain = [match.groups() for match in found if match]
+        ids = merges.encode_ordinary(" ".join(f"{a.lower()}\0 {b}\0" if b else f"{a.lower()}\0" for a, b in plain))
+        ids = np.array(ids, dtype="<u4")
+        parts = np.cumsum([2 if marks else 1 for _, marks in plain], dtype=np.int64)
+        ends = (4 * (np.flatnonzero(ends_word[ids])[parts - 1] + 1)).tolist()
+        data, begin, out = ids.tobytes(), 0, []
+        ends.reverse()
+        for text, match in zip(texts, found):
+            if match:
+                end = ends.pop()
+                out.append(data[begin:end])
+                begin = end
+            else:
+                out.append(np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes())
+        return out
 
     return encode
 
 
+def new_words(texts: list[bytes | None], known: dict[bytes, bytes]) -> Iterator[list[bytes]]:
+    """Words of the texts that are not among the known ones, in lists that are not much longer than ``NEW_WORDS``."""
+    new: set[bytes] = set()
+    for text in texts:
+        for words in word_slices(text):
+            new.update([word for word in words if word not in known])
+            if len(new) > NEW_WORDS:
+                yield list(new)
+                new = set()
+    yield list(new)
+
+
 def tokenize(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of every whole text, stored with their place in the partition.
 
@@ -88,24 +117,16 @@ def tokenize(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col:
     end = np.array([END_OF_TEXT], dtype="<u4").tobytes()
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode_word = word_encoder(shared.value)
+        encode = word_encoder(shared.value)
         part, before, known = TaskContext.get().partitionId(), 0, {}
 
-        def encode(word: bytes) -> bytes:
-            return np.array(encode_word(word.decode()), dtype="<u4").tobytes()
-
-        def ids_of(words: list[bytes]) -> bytes:
-            try:
-                return b"".join([known[word] for word in words])
-            except KeyError:  # some words are new
-                if len(known) > REMEMBERED_WORDS:
-                    known.clear()
-                found = {word: known.get(word) or encode(word) for word in set(words)}
-                known.update((word, ids) for word, ids in found.items() if len(word) <= REMEMBERED_BYTES)
-                return b"".join([found[word] for word in words])
-
         for batch in batches:
-            ids = [b"".join([*map(ids_of, word_slices(text)), end]) for text in batch.column(1).to_pylist()]
+            texts = batch.column(1).to_pylist()
+            if len(known) > REMEMBERED_WORDS:
+                known.clear()
+            for words in new_words(texts, known):
+                known.update(zip(words, encode(words)))
+            ids = [b"".join([*(b"".join([known[w] for w in words]) for words in word_slices(text)), end]) for text in texts]
             lengths = np.array([len(x) // 4 for x in ids], dtype=np.int64)
             starts = before + np.cumsum(lengths) - lengths
             before += int(lengths.sum())
@@ -137,6 +158,8 @@ def cut(tokens: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     totals = sorted(tuple(row) for row in tokens.groupBy("part").agg(F.sum("doc_tokens")).collect())
     ends = list(accumulate((n for _, n in totals), initial=0))
     firsts = spark.createDataFrame([(part, first) for (part, _), first in zip(totals, ends)], "part int, first long")
+    if len(totals) <= BROADCAST_PARTITIONS:
+        firsts = F.broadcast(firsts)
     full, rest = divmod(ends[-1], capacity)
     bounds = F.array(*[F.lit(full * capacity + n).cast("long") for n in accumulate(tail_windows(rest), initial=0)])
 
