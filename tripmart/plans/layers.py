@@ -405,7 +405,7 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 # double and rounds half away from zero, as Spark's round does.
 
 
-def _round2_sql(expr: str) -> str:
+def round2_sql(expr: str) -> str:
     return (
         f"CASE WHEN isnan({expr}) OR isinf({expr}) THEN {expr} ELSE "
         f"CAST(round(CAST(CAST({expr} AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE) END"
@@ -413,7 +413,7 @@ def _round2_sql(expr: str) -> str:
 
 
 def _rate_sql(amount: str, per: str) -> str:
-    return f"CASE WHEN {per} > 0 THEN {_round2_sql(f'({amount} / {per})')} ELSE 0e0 END"
+    return f"CASE WHEN {per} > 0 THEN {round2_sql(f'({amount} / {per})')} ELSE 0e0 END"
 
 
 _SECONDS_SQL = "(epoch_us({ts}) // 1000000)"
@@ -513,8 +513,8 @@ FROM ({SILVER_TRIPS_SQL})
 GROUP BY ALL
 """
 
-_ZONE_SQL = f"""{_round2_sql('pickup_latitude')} AS pickup_zone_lat,
-       {_round2_sql('pickup_longitude')} AS pickup_zone_lng"""
+_ZONE_SQL = f"""{round2_sql('pickup_latitude')} AS pickup_zone_lat,
+       {round2_sql('pickup_longitude')} AS pickup_zone_lng"""
 
 GOLD_BY_ZONE_SQL = f"""
 SELECT pickup_zone_lat, pickup_zone_lng, count(*) AS pickup_count,
