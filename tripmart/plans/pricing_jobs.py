@@ -139,11 +139,27 @@ def build_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- fit -------------------------------------------------------------------------
 
 
+def fit_on_all_trips(frame: DataFrame, C: float = C_REG, max_iter: int = MAX_ITER) -> P.PriceBandModel:
+    """The classifier fitted on the whole labelled frame, with its codes and bands.
+
+    The frame feeds several passes, so its few columns are kept in memory and on disk meanwhile.
+    """
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    bounds: list = []
+    try:
+        labelled, _, _, _, codes = label_and_encode(frame, bounds)
+        model = P.fit_logistic(labelled, C=C, max_iter=max_iter)
+    finally:
+        frame.unpersist()
+    model.codes = codes
+    model.bands = {k: (R.BAND_NAMES[k], bounds[k], bounds[k + 1]) for k in range(3)}
+    return model
+
+
 def fit_fare_classifier(spark: SparkSession, data_dir: str, C: float = C_REG,
                         max_iter: int = MAX_ITER) -> DataFrame:
     """Coefficients of the classifier fitted on the whole labelled model frame."""
-    labelled, _, _, _, codes = label_and_encode(model_frame(spark, data_dir))
-    model = P.fit_logistic(labelled, C=C, max_iter=max_iter)
+    model = fit_on_all_trips(model_frame(spark, data_dir), C, max_iter)
     return spark.createDataFrame(model.coefficient_rows(), P.COEFFICIENT_SCHEMA)
 
 
