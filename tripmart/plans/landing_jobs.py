@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tripmart.operators import deliveries as D
 from tripmart.operators import reports as R
 from tripmart.operators import sampling as S
+from tripmart.plans.layers import write_bronze
 from tripmart.sources import landing as LZ
 from tripmart.sources.store import TableStore, checkpoint_dir
-from tripmart.sources.tables import RAW_COLUMNS, read_table, trip_records
+from tripmart.sources.tables import RAW_COLUMNS, TRIP_RECORD_SCHEMA, read_table, trip_records
 
 ROW_CAP = 5_000_000
 
@@ -30,6 +31,30 @@ def ingest_files_to_budget(spark: SparkSession, data_dir: str, budget: int = LZ.
     return plan
 
 
+def load_landing_files(store: TableStore, files: dict[str, str], source: str = "taxis") -> DataFrame:
+    """Replace bronze by the rows of all readable landing files; report what each file gave.
+
+    ``files`` maps listed names to paths.  Each file is first read to its end on its
+    own.  One that fails anywhere gives no row and does not stop the others; its
+    reason is stored in ``bronze_file_report``.  Without a readable file the load
+    fails and bronze stays as it was.  Counts are taken from bronze as read back.
+    """
+    spark = store.spark
+    problems = LZ.landing_file_problems(spark, files)
+    readable = [path for name, path in files.items() if problems[name] is None]
+    if not readable:
+        raise LZ.NoReadableFileError("no landing file could be read")
+    write_bronze(store, spark.read.schema(TRIP_RECORD_SCHEMA).parquet(*readable), source)
+    report = spark.createDataFrame(
+        [(name, "loaded" if why is None else "skipped", why) for name, why in problems.items()],
+        "path string, status string, reason string",
+    )
+    counts = LZ.file_row_counts(store.read("bronze")).withColumnRenamed("source_file", "path")
+    rows = F.coalesce("file_rows", F.lit(0)).alias("row_count")
+    store.replace(report.join(counts, "path", "left").select("path", "status", rows, "reason"), "bronze_file_report")
+    return store.read("bronze_file_report").select("path", "status", "row_count")
+
+
 def ingest_new_files_incremental(spark: SparkSession, data_dir: str, source: str = "taxis") -> DataFrame:
     """Append rows of landing files not loaded before to bronze; return the committed bronze rows."""
     store = TableStore.for_source(spark, data_dir)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.trips import FEATURE_COLUMNS
 from tripmart.operators import cleaning as C
 from tripmart.operators import marts as M
+from tripmart.operators.sampling import union_all
 from tripmart.sources.store import TableStore
 from tripmart.sources.tables import RAW_COLUMNS, trip_records
 
@@ -58,7 +59,7 @@ def silver_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_bronze(store: TableStore, raw: DataFrame, source: str = DEFAULT_SOURCE,
-                 max_files: int = BRONZE_MAX_FILES, ingested_at=None) -> None:
+                 max_files: int | None = BRONZE_MAX_FILES, ingested_at=None) -> None:
     """Store raw rows with audit columns, replacing rows and schema, in at most ``max_files`` files."""
     store.replace(C.audit_columns(raw, source, ingested_at), "bronze", max_files=max_files)
 
@@ -268,22 +269,24 @@ def ranked_top(df: DataFrame, order, k: int) -> DataFrame:
 # -- whole refresh --------------------------------------------------------
 
 
-def refresh(store: TableStore, raw: DataFrame, source: str = DEFAULT_SOURCE,
-            ingested_at=None) -> DataFrame:
+def refresh(store: TableStore, raw: DataFrame, source: str = DEFAULT_SOURCE, ingested_at=None,
+            max_files: int | None = BRONZE_MAX_FILES, database: str | None = None) -> DataFrame:
     """Rebuild bronze, silver and the six gold tables in order; return the table summary.
 
     Each layer is built from the stored layer below it, which also cuts the
     lineage between layers.  Every write replaces its table, so running the
     refresh again, or again after a stop at any point, gives the same tables.
-    At the end the new tables become readable by name in the session catalog.
+    At the end the new tables become readable by name in the session catalog, in
+    ``database`` (default: that of the store).  ``max_files`` caps the files of bronze;
+    None lifts the cap for large inputs.
     """
-    write_bronze(store, raw, source, ingested_at=ingested_at)
+    write_bronze(store, raw, source, max_files, ingested_at)
     write_silver(store, C.silver_trips(store.read("bronze")))
     silver = store.read("silver")
     writes = [lambda n=name, b=build: write_gold(store, n, b(silver)) for name, build in GOLD_BUILDERS.items()]
     writes.append(lambda: write_fact_table(store, silver))
     run_concurrently(writes)
-    store.register(LAYER_TABLES)
+    store.register(LAYER_TABLES, database)
     return table_summary(store, LAYER_TABLES)
 
 
@@ -312,10 +315,7 @@ def table_summary(store: TableStore, names) -> DataFrame:
                 F.lit(len(df.columns)).alias("column_count"),
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_all(parts)
 
 
 def refresh_layers(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOURCE) -> DataFrame:
@@ -324,6 +324,31 @@ def refresh_layers(spark: SparkSession, data_dir: str, source: str = DEFAULT_SOU
     return refresh(store, trip_records(spark, data_dir), source)
 
 
+def describe_columns(spark: SparkSession, database: str, names) -> DataFrame:
+    """Type, rows and filled rows of every column of the named tables; each table is read once."""
+    parts = []
+    for name in names:
+        table = spark.table(f"`{database}`.`{name}`")
+        counts = table.agg(F.count(F.lit(1)).alias("row_count"), *[F.count(c).alias(f"c{i}") for i, c in enumerate(table.columns)])
+        columns = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"), "row_count", F.col(f"c{i}").alias("filled"))
+            for i, (c, kind) in enumerate(table.dtypes)
+        ])
+        parts.append(counts.select(F.lit(name).alias("table_name"), F.inline(columns)))
+    return union_all(parts)
+
+
+def register_layer_tables(spark: SparkSession, data_dir: str, database: str = "taxis") -> DataFrame:
+    """Rebuild every layer, let ``database`` name the new tables, and describe their columns as read by name.
+
+    The tables lie in a store of their own, so their columns are always those of
+    the layers, whatever other jobs have stored.
+    """
+    store = TableStore(spark, f"{TableStore.for_source(spark, data_dir).root}/{database}")
+    refresh(store, trip_records(spark, data_dir), database=database)
+    return describe_columns(spark, database, LAYER_TABLES)
+
+
 # -- reconciliation --------------------------------------------------------
 
 # Count and revenue column of each gold table.

@@ -13,10 +13,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tripmart.sources.store import TableStore
+from tripmart.sources.tables import TRIP_RECORD_SCHEMA, SchemaMismatchError, read_declared
 
 DEFAULT_BUDGET = 4_000_000
 #: Landing files that are tried at the same time.
@@ -59,6 +60,30 @@ def read_landing_files(spark, paths, fmt: str = "parquet", schema=None) -> DataF
     return rows.withColumn("source_file", F.input_file_name())
 
 
+def landing_file_problem(spark, name: str, path: str) -> str | None:
+    """Why the landing file at ``path`` cannot be loaded, or None; the file is read to its end.
+
+    It must have the declared columns and types, and every row must carry the
+    file's listed ``name`` in ``source_file``.
+    """
+    seen = Observation()
+    try:
+        rows = read_declared(spark, path, TRIP_RECORD_SCHEMA)
+        strange = F.count_if(~F.col("source_file").eqNullSafe(F.lit(name))).alias("strange")
+        rows.observe(seen, strange).write.format("noop").mode("overwrite").save()
+    except Py4JJavaError as error:
+        return error.java_exception.toString()
+    except (PySparkException, SchemaMismatchError) as error:
+        return str(error)
+    return f"{seen.get['strange']} rows name another file" if seen.get["strange"] else None
+
+
+def landing_file_problems(spark, files: dict[str, str]) -> dict[str, str | None]:
+    """:func:`landing_file_problem` of each file (listed name -> path), several files at a time."""
+    with ThreadPoolExecutor(max_workers=FILES_AT_ONCE) as pool:
+        return dict(zip(files, pool.map(lambda item: landing_file_problem(spark, *item), files.items())))
+
+
 def file_row_counts(rows: DataFrame) -> DataFrame:
     """Rows per landing file (``source_file``, ``file_rows``)."""
     return rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("file_rows"))

@@ -19,7 +19,8 @@ A replacing write never touches the files of the table it replaces: it goes to
 a new version folder, which counts from the moment Spark marks it complete.
 Readers take the newest complete version, so a result stays readable while later
 runs write, and a write that stops half-way changes nothing.  Old versions stay
-on storage until whoever keeps the warehouse removes them.
+on storage until they expire (``tripmart.sources.versions``) or whoever keeps the
+warehouse removes them.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ from pyspark.sql import types as T
 
 
 VERSION_FOLDER = re.compile(r"v\d{8}-[0-9a-f]{32}$")
+#: Version folders that this process has made; no other folder is ever removed.
+WRITTEN_HERE: set[str] = set()
 
 
 class TableStore:
@@ -77,18 +80,37 @@ class TableStore:
         names = [status.getPath().getName() for status in fs.listStatus(folder)]
         return sorted(n for n in names if VERSION_FOLDER.match(n))
 
+    def _is_complete(self, folder: str) -> bool:
+        fs, marker = self._folder(f"{folder}/_SUCCESS")
+        return fs.exists(marker)
+
     def location(self, name: str) -> str:
         """Newest complete version of a replaced table; a table that only grows lies in its own folder."""
-        for version in reversed(self._versions(name)):
-            fs, marker = self._folder(f"{self.path(name)}/{version}/_SUCCESS")
-            if fs.exists(marker):
-                return f"{self.path(name)}/{version}"
-        return self.path(name)
+        folders = (f"{self.path(name)}/{version}" for version in reversed(self._versions(name)))
+        return next(filter(self._is_complete, folders), self.path(name))
+
+    def complete_versions(self, name: str) -> list[str]:
+        """Folders of all complete versions, oldest first."""
+        return [f for f in (f"{self.path(name)}/{version}" for version in self._versions(name)) if self._is_complete(f)]
+
+    def modified_at(self, path: str) -> int:
+        """Milliseconds since 1970 at which a file was last written."""
+        fs, file = self._folder(path)
+        return fs.getFileStatus(file).getModificationTime()
+
+    def remove_folder(self, path: str) -> None:
+        """Remove a version folder that this process has made."""
+        if path not in WRITTEN_HERE:
+            raise ValueError(f"{path} was not written here")
+        fs, folder = self._folder(path)
+        fs.delete(folder, True)
 
     def new_version(self, name: str) -> str:
         """Path of a version folder that no other write uses."""
         last = max([int(v[1:9]) for v in self._versions(name)], default=0)
-        return f"{self.path(name)}/v{last + 1:08d}-{uuid.uuid4().hex}"
+        path = f"{self.path(name)}/v{last + 1:08d}-{uuid.uuid4().hex}"
+        WRITTEN_HERE.add(path)
+        return path
 
     def schema(self, name: str) -> T.StructType | None:
         """Schema of a stored table, or None when it does not exist."""
@@ -110,17 +132,32 @@ class TableStore:
         """Catalog database of this namespace's tables."""
         return os.path.basename(self.root)
 
-    def register(self, names: list[str]) -> None:
-        """Make stored tables readable by name, as ``<database>.<table>``.
+    def register(self, names: list[str], database: str | None = None) -> None:
+        """Make stored tables readable by name, as ``<database>.<table>``."""
+        for name in names:
+            self.name_version(name, self.location(name), database)
+
+    def name_version(self, name: str, location: str, database: str | None = None) -> None:
+        """Let a name read the table version at ``location``, until the name is given to another.
 
-        Each name is a view of the newest version, replaced in one step, so a
-        query by name never finds a table half-way between two versions.
+        Each name is a view that is replaced in one step, so a query by name
+        never finds a table half-way between two versions.
         """
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        for name in names:
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM parquet.`{self.location(name)}`"
-            )
+        database = database or self.database
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{location}`")
+
+    def named_versions(self, databases: list[str] | None = None) -> set[str]:
+        """Version folders that the names in ``databases`` (default: this namespace's) read."""
+        found = set()
+        for database in databases or [self.database]:
+            for view in self.spark.sql(f"SHOW VIEWS IN `{database}`").collect():
+                if view.isTemporary:
+                    continue
+                details = self.spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{view.viewName}`").collect()
+                text = next((row.data_type for row in details if row.col_name == "View Text"), "")
+                found |= {match.group() for match in re.finditer(VERSION_FOLDER.pattern.rstrip("$"), text)}
+        return found
 
     # -- write policies -------------------------------------------------
 
