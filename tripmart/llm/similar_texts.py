@@ -32,6 +32,8 @@ from tripmart.llm.tables import bound_batches, documents, look_up, portions, set
 CLASSES = 2**16
 #: The suffix filter knows for so many parts of the hash range whether a set has an odd number of n-grams there.
 PARTS = 256
+#: Up to so many ids of texts to read again are sent to every task; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 #: Characters of text whose n-grams a task returns at once.
 PORTION = 2_000_000
 
@@ -147,9 +149,8 @@ def find_similar(
         F.col("row").alias("node"), "n", F.posexplode("grams").alias("at", "gram")
     )
     heads = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "node")).alias("head"), F.count("*").alias("met"))
-    odd = signed.select(F.col("row").alias("node"), "odd")
     met = settle(
-        look_up(postings, heads.filter("met > 1").drop("met"), ["gram"]).join(odd, "node")
+        look_up(postings, heads.filter("met > 1").drop("met"), ["gram"])
         .withColumn("head_node", F.col("head.node")),
         "postings",
     )
@@ -162,7 +163,8 @@ def find_similar(
         pairs = settle(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "pairs")
         nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
         wanted = settle(members.filter("row = node").join(nodes, "node", "left_semi").select("node", "id", *same), "wanted")
-        read = docs.join(wanted.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi")
+        ids = wanted.select(F.col("id").alias(id_col)).distinct()
+        read = docs.join(F.broadcast(ids) if wanted.count() <= BROADCAST_IDS else ids, id_col, "left_semi")
         full = settle(
             read.select(whole(F.col(text_col)).alias("s")).select("s.*").join(wanted.drop("id"), same)
             .dropDuplicates(["node"]).select("node", "n", "grams"),
@@ -174,14 +176,16 @@ def find_similar(
         enough = 100 * F.col("shared") >= percent * (F.col("n1") + F.col("n2") - F.col("shared"))
         return settle(both.filter(enough).select("a", "b"), "links")
 
-    n, at, odd = F.col("n"), F.col("at"), F.col("odd")
-    to_head = (
-        met.filter("node <> head_node").filter(_may_link(n, at, F.col("head.n"), F.col("head.at"), percent))
-        .select("node", "n", "odd", "head_node", F.col("head.n").alias("head_n")).distinct()
-        .join(signed.select(F.col("row").alias("head_node"), F.col("odd").alias("head_odd")), "head_node")
-        .filter(_suffixes_may_link(n, odd, F.col("head_n"), F.col("head_odd"), percent))
-    )
-    links = verified(to_head.select(F.col("node").alias("x"), F.col("head_node").alias("y")))
+    def not_too_odd(pairs: DataFrame) -> DataFrame:
+        """The distinct pairs (``x``, ``nx``, ``y``, ``ny``) that pass the suffix filter."""
+        odd_x, odd_y = (signed.select(F.col("row").alias(c), F.col("odd").alias(f"odd_{c}")) for c in "xy")
+        fits = _suffixes_may_link(F.col("nx"), F.col("odd_x"), F.col("ny"), F.col("odd_y"), percent)
+        return pairs.distinct().join(odd_x, "x").join(odd_y, "y").filter(fits)
+
+    n, at = F.col("n"), F.col("at")
+    to_head = met.filter("node <> head_node").filter(_may_link(n, at, F.col("head.n"), F.col("head.at"), percent))
+    to_head = not_too_odd(to_head.select(F.col("node").alias("x"), n.alias("nx"), F.col("head_node").alias("y"), F.col("head.n").alias("ny")))
+    links = verified(to_head)
     groups = connected_components(links)
 
     # What is left: texts that meet at an n-gram but are in another group than its head.
@@ -190,18 +194,16 @@ def find_similar(
     own = settle(
         look_up(own, head_groups, ["head_node"], "left")
         .withColumn("apart", F.col("component") != F.coalesce("head_component", "head_node"))
-        .select("gram", "node", "n", "at", "odd", "component", "head_node", "apart"),
+        .select("gram", "node", "n", "at", "component", "head_node", "apart"),
         "grouped-postings",
     )
     apart = own.filter("apart").select(
-        "gram", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("at").alias("atx"), F.col("odd").alias("oddx"), F.col("component").alias("cx")
+        "gram", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("at").alias("atx"), F.col("component").alias("cx")
     )
     across = apart.join(own.filter("node <> head_node"), "gram").filter(
-        (F.col("cx") != F.col("component"))
-        & _may_link(n, at, F.col("nx"), F.col("atx"), percent)
-        & _suffixes_may_link(n, odd, F.col("nx"), F.col("oddx"), percent)
+        (F.col("cx") != F.col("component")) & _may_link(n, at, F.col("nx"), F.col("atx"), percent)
     )
-    more = verified(across.select("x", F.col("node").alias("y")))
+    more = verified(not_too_odd(across.select("x", "nx", F.col("node").alias("y"), n.alias("ny"))))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
