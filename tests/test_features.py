@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 
 from tripmart.operators import cleaning as C
 from tripmart.operators import marts as M
 from tripmart.operators import reports as R
+from tripmart.plans.layers import silver_from_raw
 from tripmart.sources.tables import RAW_COLUMNS, TRIP_RECORD_SCHEMA
 
 UTC = dt.timezone.utc
@@ -149,3 +151,27 @@ def test_outlier_counts_are_strict(spark):
     assert (r.above_20, r.above_100) == (3, 1)
     empty = R.outlier_report(frame.limit(0)).first()
     assert empty.rows == 0 and empty.p50 is None and empty.pct_above_20 is None
+
+
+@pytest.mark.parametrize("rows", [0, 1, 2, 5, 3000])
+def test_exact_quantiles_by_position(spark, monkeypatch, rows):
+    draw = random.Random(rows)
+    values = [round(draw.gauss(0, 3), 1) if i % 3 else draw.random() for i in range(rows)]
+    table = spark.createDataFrame([(v,) for v in [*values, None]], "x double").repartition(5)
+    probs = [0, 0.01, 0.33, 0.5, 0.66, 0.99, 1]
+    ordered = sorted(values)
+
+    def quantile(p):
+        place = p * (rows - 1)
+        low, high = ordered[math.floor(place)], ordered[math.ceil(place)]
+        return low + (high - low) * (place - math.floor(place))
+
+    want = [quantile(p) if rows else None for p in probs]
+    for limit in (10**6, 0):  # in one task, then in ranges
+        monkeypatch.setattr(R, "VALUES_IN_ONE_TASK", limit)
+        assert R.exact_quantiles(table, "x", probs) == pytest.approx(want)
+
+
+def test_bands_of_no_trips_are_null(spark, sf001):
+    frame = R.model_frame(silver_from_raw(spark, sf001), keys=()).limit(0)
+    assert [(r.low, r.high, r.label) for r in R.robust_price_bands(frame).collect()] == [(None, None, None)] * 3

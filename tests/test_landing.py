@@ -190,3 +190,10 @@ def test_duplicate_report_tells_content_changes(spark):
     assert sorted(got) == [1, 2, 3, 4]
     assert [got[i].content_differs for i in (1, 2, 3, 4)] == [False, False, False, True]
     assert (got[1].copies, got[1].deliveries, got[1].files) == (2, 2, 2)
+
+
+def test_incremental_job_without_readable_file_gives_no_rows(spark, sf001, fresh_dir):
+    trip_records(spark, sf001).limit(0).write.parquet(f"{fresh_dir}/trip_records.parquet")
+    spark.read.parquet(f"{sf001}/trip_files.parquet").write.parquet(f"{fresh_dir}/trip_files.parquet")
+    loaded = LJ.ingest_new_files_incremental(spark, fresh_dir)
+    assert loaded.count() == 0 and loaded.columns == [*RAW_COLUMNS, "_source"]

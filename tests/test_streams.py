@@ -80,3 +80,28 @@ def test_watermarked_stream_side_outputs(spark, odd):
     assert closed and all(exact[w] == n for w, n in closed.items())
     # The newest hours stay open until the pickup-time watermark passes them.
     assert len(closed) < len([w for w, n in exact.items() if n > 0])
+
+
+def test_a_wrong_clock_closes_no_hour(spark, odd, fresh_dir):
+    import datetime as dt
+    import glob
+    import shutil
+
+    from pyspark.sql import functions as F
+
+    from tripmart.sources.store import TableStore
+    from tripmart.sources.tables import trip_records
+
+    raw = trip_records(spark, odd).filter(F.col("pickup_datetime") < F.col("received_at"))
+    middle = raw.agg(F.percentile_approx("received_at", 0.5)).first()[0]
+    early = raw.filter(F.col("received_at") <= middle)
+    future = early.limit(1).withColumn("pickup_datetime", F.lit(dt.datetime(2090, 1, 1)))  # made up
+    for n, delivery in enumerate([early.unionByName(future), raw.filter(F.col("received_at") > middle)]):
+        delivery.coalesce(1).write.parquet(f"{fresh_dir}/delivery-{n}")
+        shutil.copy(*glob.glob(f"{fresh_dir}/delivery-{n}/part-*"), f"{fresh_dir}/trip_records-{n}.parquet")
+        counts = J.stream_hourly_pickups_watermarked(spark, fresh_dir, "trip_records-*.parquet")
+    exact = {r.window_start: r.on_time for r in counts.collect()}
+    store = TableStore.for_source(spark, fresh_dir)
+    closed = {r.window_start: r.on_time for r in store.read("hourly_pickups_closed").collect()}
+    assert all(exact[window] == n for window, n in closed.items())
+    assert sum(closed.values()) > 0.9 * sum(exact.values())

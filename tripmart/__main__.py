@@ -15,10 +15,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from tripmart.plans import landing_jobs, layers, pricing_jobs
+from tripmart.plans import demand_jobs, landing_jobs, layers, pricing_jobs, training_jobs
 from tripmart.streaming import jobs as streams
 
-MODULES = (layers, landing_jobs, pricing_jobs, streams)
+MODULES = (layers, landing_jobs, pricing_jobs, demand_jobs, training_jobs, streams)
 
 
 def find_job(name: str):

@@ -1,18 +1,20 @@
 """Distribution reports over silver trips and the model frame.
 
 Exact quantiles interpolate linearly at position p(n-1) of the ascending
-values.  They run in two stages: a distributed count per distinct value
-(partial counts in every task, one shuffle), then Spark's ``percentile``
-weighted by those counts.  The second stage only sees one row per distinct
-value, which stays small for amounts and rates rounded to cents, so no task
-ever merges per-task value maps of the whole input.  For continuous columns
-at scale, ``percentile_approx`` gives a bounded rank error with a
-fixed-size sketch.
+values.  Rows are first counted per distinct value, with partial counts in every
+task.  Up to a million counted values, such as amounts in cents, are then merged
+in one task.  More are dealt out in ranges: one total per range tells which
+ranges hold the wanted positions, and only the neighbouring values there are
+read, so no task sees more than its range.  Where an approximate answer will do, ``percentile_approx`` gives a
+bounded rank error with a fixed-size sketch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions.labels import band_label
@@ -31,6 +33,9 @@ MODEL_FEATURES = [
 CATEGORY_FEATURES = MODEL_FEATURES[:4]
 NUMERIC_FEATURES = MODEL_FEATURES[4:]
 
+# Up to so many distinct values one task works out exact quantiles.
+VALUES_IN_ONE_TASK = 1_000_000
+
 # Display names of the three fare bands, low to high.
 BAND_NAMES = ("Tarifa Baja", "Tarifa Media", "Tarifa Alta")
 
@@ -63,10 +68,53 @@ def weighted_percentile(col: str, probs, weight: str = "n"):
     return F.percentile(F.col(col), F.array(*[F.lit(float(p)) for p in probs]), F.col(weight))
 
 
+def values_at(counts: DataFrame, col: str, positions: list[int]) -> dict[int, float]:
+    """Values at 0-based ``positions`` of the ascending rows that ``counts`` (value, ``n``) stands for."""
+    part = F.spark_partition_id().alias("part")
+    ranges = counts.select(col, "n").repartitionByRange(col).select(col, "n", part).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        totals = ranges.groupBy("part").agg(F.min(col).alias("least"), F.sum("n").alias("rows")).orderBy("least").collect()
+        wanted, before = [], 0
+        for total in totals:
+            inside = [p for p in positions if before <= p < before + total.rows]
+            wanted += [(total.part, before, p) for p in inside]
+            before += total.rows
+        if not wanted:
+            return {}
+        needed = ranges.filter(F.col("part").isin(sorted({part for part, _, _ in wanted})))
+        after = F.sum("n").over(Window.partitionBy("part").orderBy(col))
+        running = needed.withColumn("after", after).withColumn("first", F.col("after") - F.col("n"))
+        places = [
+            F.max(F.when((F.col("part") == part) & (F.col("first") <= p - start) & (F.col("after") > p - start), F.col(col)))
+            for part, start, p in wanted
+        ]
+        return dict(zip([p for _, _, p in wanted], running.agg(*places).first()))
+    finally:
+        ranges.unpersist()
+
+
 def exact_quantiles(df: DataFrame, col: str, probs) -> list[float | None]:
-    """Interpolated quantiles of ``col`` over the whole frame, in two distributed stages."""
-    row = value_counts_by(df, col).agg(weighted_percentile(col, probs).alias("q")).first()
-    return list(row.q) if row.q is not None else [None] * len(probs)
+    """Interpolated quantiles of ``col`` over all its rows but NULLs; None for each if there are none.
+
+    NaN counts as the largest value, and a quantile next to one is NaN.
+    """
+    counts = value_counts_by(df, col).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        values, rows = counts.agg(F.count(F.lit(1)), F.sum("n")).first()
+        if not values:
+            return [None] * len(probs)
+        if values <= VALUES_IN_ONE_TASK:
+            return list(counts.agg(weighted_percentile(col, probs)).first()[0])
+        places = [float(p) * (rows - 1) for p in probs]
+        found = values_at(counts, col, sorted({q for place in places for q in (math.floor(place), math.ceil(place))}))
+    finally:
+        counts.unpersist()
+    out = []
+    for place in places:
+        low, high = found[math.floor(place)], found[math.ceil(place)]
+        share = place - math.floor(place)
+        out.append(low if low == high else (1 - share) * low + share * high)
+    return out
 
 
 def fare_labels(df: DataFrame, p33: float, p66: float, col: str = "fare_per_mile") -> DataFrame:
@@ -88,10 +136,10 @@ def fare_label_counts(frame: DataFrame) -> DataFrame:
 
 
 def band_rows(spark, bounds: list[float], names=BAND_NAMES) -> DataFrame:
-    """Three band rows from four ascending bounds: class_id, band_name, low, high, label."""
+    """Three band rows from four ascending bounds (NULL without trips): class_id, band_name, low, high, label."""
     rows = [
-        (i, names[i], float(bounds[i]), float(bounds[i + 1]), band_label(names[i], bounds[i], bounds[i + 1]))
-        for i in range(3)
+        (i, names[i], low, high, None if low is None else band_label(names[i], low, high))
+        for i, (low, high) in enumerate(zip(bounds, bounds[1:]))
     ]
     return spark.createDataFrame(
         rows, "class_id int, band_name string, low double, high double, label string"
@@ -108,18 +156,10 @@ def robust_price_bands(frame: DataFrame) -> DataFrame:
 
 
 def total_amount_bands(silver: DataFrame) -> DataFrame:
-    """Ranges of total amount: min to p33, p33 to p67, p67 to max, from value counts."""
-    stats = value_counts_by(silver, "total_amount").agg(
-        F.min("total_amount").alias("lo"),
-        weighted_percentile("total_amount", [0.33, 0.67]).alias("q"),
-        F.max("total_amount").alias("hi"),
-    )
-    bands = F.array(
-        F.struct(F.lit(0).alias("class_id"), F.col("lo").alias("low"), F.col("q")[0].alias("high")),
-        F.struct(F.lit(1).alias("class_id"), F.col("q")[0].alias("low"), F.col("q")[1].alias("high")),
-        F.struct(F.lit(2).alias("class_id"), F.col("q")[1].alias("low"), F.col("hi").alias("high")),
-    )
-    return stats.select(F.inline(bands))
+    """Ranges of total amount: min to p33, p33 to p67, p67 to max."""
+    bounds = exact_quantiles(silver, "total_amount", [0, 0.33, 0.67, 1])
+    rows = [(k, bounds[k], bounds[k + 1]) for k in range(3)]
+    return silver.sparkSession.createDataFrame(rows, "class_id int, low double, high double")
 
 
 def outlier_report(frame: DataFrame, col: str = "fare_per_mile", above=(20, 100)) -> DataFrame:

@@ -64,6 +64,8 @@ def ingest_new_files_incremental(spark: SparkSession, data_dir: str, source: str
         table="bronze_incremental", source=source,
     )
     rows = LZ.committed_rows(store, "bronze_incremental")
+    if rows is None:  # no file has been readable yet
+        rows = trip_records(spark, data_dir).limit(0).withColumn("_source", F.lit(source))
     return rows.select(*RAW_COLUMNS, "_source")
 
 

@@ -195,7 +195,8 @@ def stream_hourly_pickups_watermarked(spark: SparkSession, data_dir: str,
       dropped, so the counts are exact whatever the arrival order;
     * ``hourly_pickups_closed``: on-time counts per hour emitted once, in
       append mode, when the pickup-time watermark passes a day after the
-      hour's end;
+      hour's end.  A pickup dated after its own receipt comes from a wrong clock;
+      it is left out here, so that it cannot close the hours before it;
     * ``late_pickups``: every late row, appended to a side table.
     """
     store = TableStore.for_source(spark, data_dir)
@@ -213,7 +214,7 @@ def stream_hourly_pickups_watermarked(spark: SparkSession, data_dir: str,
     _replace_each_batch(counts, store, "hourly_pickups", "hourly_pickups")
 
     closed = (
-        marked.filter(~F.col("is_late"))
+        marked.filter(~F.col("is_late") & (F.col("pickup_datetime") <= F.col("received_at")))
         .withWatermark("pickup_datetime", LATE_AFTER)
         .groupBy(F.window("pickup_datetime", "1 hour"))
         .agg(F.count(F.lit(1)).alias("on_time"))
