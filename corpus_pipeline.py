@@ -15,14 +15,22 @@ from tripmart.llm.tables import documents, numbered, settle, without_rows
 
 #: Texts whose likeliest language is less probable than this are dropped.
 MIN_LANGUAGE_SCORE = 0.5
+#: Tables between the stages hold whole texts, so that their row groups are kept small.
+ROW_GROUP_BYTES = 16 * 2**20
 #: Texts with less than this part of the known words that are usual in their language are dropped.
 MIN_FAMILIARITY = 0.4
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts without letters, texts that no language fits clearly and texts in a language that was not learned."""
+    """Drop texts without letters, texts that no language fits clearly and texts in a language that was not learned.
+
+    If no document names its language, there is nothing to learn from and all stay.
+    """
+    model = language_id.fit_languages(docs)
+    if not model.languages:
+        return docs
     aside = {c: f"_{c}" for c in ("lang_pred", "score", "familiarity")}
-    found = language_id.identify_languages(docs.withColumnsRenamed(aside), language_id.fit_languages(docs))
+    found = language_id.identify_languages(docs.withColumnsRenamed(aside), model)
     fits = (F.col("score") >= MIN_LANGUAGE_SCORE) & (F.col("familiarity") >= MIN_FAMILIARITY)
     kept = found.filter((F.col("lang_pred") != language_id.UNDETERMINED) & fits)
     return kept.drop(*aside).withColumnsRenamed({there: c for c, there in aside.items()})
@@ -41,12 +49,18 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep clean text and sample noisy and toxic text down to their target shares beside it."""
+    """Keep clean text and sample noisy and toxic text down to their target shares beside it.
+
+    Without a labelled document nothing tells them apart, and all stay.
+    """
     labels = source_mixing.labelled_domains(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rates = source_mixing.mix(docs, labels, source_mixing.TARGET_WEIGHTS, whole="clean")
-    draw = F.pmod(F.xxhash64(F.lit("mixing"), "doc_id"), F.lit(2**31)) / 2**31
-    dropped = settle(rates.filter(draw >= F.col("rate")).select("doc_id").distinct(), "not-sampled")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "doc_id")
+    labelled = rows.select("_row", "doc_id").join(labels, "doc_id").select("_row", "domain")
+    if labelled.isEmpty():
+        return docs
+    rates = source_mixing.mix(rows, labelled, source_mixing.TARGET_WEIGHTS, "_row", whole="clean")
+    draw = F.pmod(F.xxhash64(F.lit("mixing"), "_row"), F.lit(2**31)) / 2**31
+    return without_rows(rows, settle(rates.filter(draw >= F.col("rate")).select("_row"), "not-sampled"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -68,5 +82,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``data_dir``."""
     docs = documents(spark, data_dir)
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, data_dir), name.replace(" ", "-"))
+        docs = settle(stage(spark, docs, data_dir), name.replace(" ", "-"), ROW_GROUP_BYTES)
     return docs

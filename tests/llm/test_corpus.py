@@ -132,6 +132,23 @@ def test_repeated_line_runs(docs, none, texts):
     assert line_dedup.drop_repeated_runs(none).count() == 0
 
 
+def test_line_runs_of_repeated_rows(spark):
+    short = "\n".join(f"a{i} b{i} c{i}" for i in range(10))  # 30 words, below the limit
+    texts = [(1, short + "\nx"), (2, "y\n" + short)] * 2
+    long = "\n".join(f"line {i} of a text" for i in range(60))
+    texts += [(3, long)] * 3 + [(None, long)]
+    found = line_dedup.drop_repeated_runs(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in found if r.doc_id in (1, 2)) == sorted(text for i, text in texts if i in (1, 2))
+    assert sorted(r.n_removed for r in found if r.doc_id not in (1, 2)) == [0, 60, 60, 60]
+
+
+def test_lines_are_removed_from_a_text_of_many(spark):
+    lines = [f"{i} {i * i}" for i in range(100_000)]
+    lines[70_000:70_050] = lines[:50]
+    row = line_dedup.drop_repeated_runs(spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")).first()
+    assert row.n_removed == 50 and row.text == "\n".join(lines[:70_000] + lines[70_050:])
+
+
 def test_quality_measures(docs, none, texts):
     found = {r.doc_id: r for r in quality_rules.clean_lines(docs).collect()}
     for i, text, *_ in texts:

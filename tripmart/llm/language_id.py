@@ -171,11 +171,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     name.  Columns of ``docs`` with the new names are replaced.
     """
     bound_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(model).values()))  # workers may lack this package
 
     @F.pandas_udf("lang_pred string, score double, familiarity double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        known = shared.value
+        known = LanguageModel(*shared.value)
         tokens = re.compile(r"[^\W\d_]+").findall
         scores = WordScores(known)
         for texts in batches:

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.tables import documents, look_up, settle
+from tripmart.llm.tables import documents, look_up, numbered, settle
 
 #: A repeated run is deleted if it has so many words.
 MIN_WORDS = 50
-DOC = ["doc", "text_hash"]
+DOC = ["doc"]
 
 
 def _ranked(rows: DataFrame, content: list[str], name: str) -> DataFrame:
@@ -58,11 +58,14 @@ def _windows(lines: DataFrame, min_words: int) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """Places of all lines that belong to a later copy of a run, as ``doc``, ``text_hash`` and ``at``."""
+def repeated_lines(rows: DataFrame, doc_col: str, text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
+    """Places of all lines that belong to a later copy of a run, as ``doc`` and ``at``.
+
+    ``doc_col`` tells the rows apart and gives the order of the copies.
+    """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = settle(
-        docs.select(F.col(id_col).alias("doc"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
+        rows.select(F.col(doc_col).alias("doc"), F.posexplode(F.split(text, "\n")).alias("at", "text"))
         .select(*DOC, "at", F.unhex(F.md5("text")).alias("line"), F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")),
         "lines",
     )
@@ -90,31 +93,42 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     content = ["lines", "first", "last"]
     copies = all_runs.groupBy(*content).agg(F.min(F.struct(*DOC, "at")).alias("origin"), F.count("*").alias("n")).filter("n > 1")
     here = F.struct(*DOC, "at")
-    same_text = (F.col("doc") == F.col("origin.doc")) & (F.col("text_hash") == F.col("origin.text_hash"))
-    overlaps = same_text & (F.col("at") < F.col("origin.at") + F.col("lines"))
+    overlaps = (F.col("doc") == F.col("origin.doc")) & (F.col("at") < F.col("origin.at") + F.col("lines"))
     later = look_up(all_runs, copies.drop("n"), content).filter((here > F.col("origin")) & ~overlaps)
     return later.select(*DOC, F.explode(F.sequence("at", F.col("at") + F.col("lines") - 1)).alias("at")).distinct()
 
 
+def _without(lines: Column, gone: Column) -> Column:
+    """``lines`` without those at the ascending places ``gone``: the stretches between these places, in a row."""
+
+    def stretch(k: Column) -> Column:
+        first = F.when(k == 0, 0).otherwise(F.get(gone, k - 1) + 1)
+        return F.slice(lines, first + 1, F.coalesce(F.get(gone, k), F.size(lines)) - first)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), stretch))
+
+
 def drop_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with later copies of repeated line runs deleted from the text.
 
     Adds ``n_lines`` and ``n_removed``.  Copies are ordered by id.  NULL texts
-    stay NULL, with no line removed.  Rows that repeat both id and text get the
-    same result.  Columns of ``docs`` with the new names are replaced.
+    stay NULL, with no line removed.  A repeated row is a text of its own, so a run in
+    it is a later copy.  Columns of ``docs`` with the new names are replaced.
     """
-    gone = repeated_lines(docs, id_col, text_col, min_words).groupBy(*DOC).agg(F.collect_set("at").alias("_gone"))
-    gone = gone.select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"), "_gone")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    joined = docs.join(gone, (docs[id_col] == F.col("_doc")) & (F.xxhash64(text) == F.col("_hash")), "left")
-    kept = F.concat_ws("\n", F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_gone", i)))
+    rows = numbered(docs, id_col)
+    gone = repeated_lines(rows, "_row", text_col, min_words).groupBy(*DOC).agg(F.sort_array(F.collect_set("at")).alias("_gone"))
+    joined = rows.withColumn("_number", F.col("_row.number")).join(
+        gone.select(F.col("doc.number").alias("_number"), "_gone"), "_number", "left"
+    )
+    # The text is split once, as the only element of an array, and not for every stretch.
+    kept = F.transform(F.array(F.split(text_col, "\n")), lambda lines: _without(lines, F.col("_gone")))[0]
     return joined.withColumns(
         {
-            "n_lines": F.size(F.split(text, "\n")),
-            "n_removed": F.coalesce(F.size("_gone"), F.lit(0)),
-            text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(kept),
+            "n_lines": F.size(F.split(F.coalesce(F.col(text_col), F.lit("")), "\n")),
+            "n_removed": F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")),
+            text_col: F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")),
         }
-    ).withColumn("n_removed", F.greatest("n_removed", F.lit(0))).drop("_doc", "_hash", "_gone")
+    ).drop("_number", "_row", "_gone")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

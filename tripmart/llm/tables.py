@@ -21,14 +21,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark, f'{home}/checkpoints')}/tripmart/{name}-{uuid.uuid4().hex}"
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
+def settle(df: DataFrame, name: str, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and return the stored table.
 
     Lineage ends here: a lost executor costs a re-read, and values such as row
-    numbers stay what they were when first computed.
+    numbers stay what they were when first computed.  Tasks hold a row group in
+    memory while they write it; tables with whole texts can ask for smaller ones.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**({"parquet.block.size": row_group_bytes} if row_group_bytes else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
