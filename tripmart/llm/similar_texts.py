@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import bound_batches, documents, look_up, portions, settle
+from tripmart.llm.tables import bound_batches, documents, look_up, portions, release_shuffles, settle
 
 #: N-grams are counted in so many classes; a class above the average holds common ones.
 CLASSES = 2**16
@@ -155,6 +155,8 @@ def find_similar(
         "postings",
     )
 
+    release_shuffles(spark)
+
     # Declared so that no filter on its result moves ahead of the join that selects the texts to read.
     whole = _signature(ranks, words_per_ngram, None).asNondeterministic()
 
@@ -170,6 +172,7 @@ def find_similar(
             .dropDuplicates(["node"]).select("node", "n", "grams"),
             "sets",
         )
+        release_shuffles(spark)
         first = full.select(F.col("node").alias("a"), F.col("n").alias("n1"), F.col("grams").alias("g1"))
         second = full.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("grams").alias("g2"))
         both = pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("g1", "g2")))
@@ -187,6 +190,7 @@ def find_similar(
     to_head = not_too_odd(to_head.select(F.col("node").alias("x"), n.alias("nx"), F.col("head_node").alias("y"), F.col("head.n").alias("ny")))
     links = verified(to_head)
     groups = connected_components(links)
+    release_shuffles(spark)
 
     # What is left: texts that meet at an n-gram but are in another group than its head.
     own = look_up(met, groups, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
