@@ -33,16 +33,6 @@ def settle(df: DataFrame, name: str, row_group_bytes: int | None = None) -> Data
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let executors delete shuffle files that only finished, stored results have used.
-
-    Spark deletes them once the driver's garbage collector finds that no plan needs
-    them.  A driver with little to do may not collect for half an hour, while
-    the files of every step so far fill the executors' disks.
-    """
-    spark.sparkContext._jvm.System.gc()
-
-
 def numbered(docs: DataFrame, id_col: str) -> DataFrame:
     """``docs``, stored with ``_row``: the id and a row number, which tells rows apart that share an id."""
     row = F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
