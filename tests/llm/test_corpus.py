@@ -41,6 +41,7 @@ def texts() -> list[tuple]:
         *base, base[0], " " + base[0].replace(" ", "\t") + "\n", *near, None, None, "", " \n\t", "one", "ONE", "...", "1 2 3",
         f"{sentence(9)}\n{passage}\n{sentence(9)}", f"{passage}\n{sentence(20)}", f"{sentence(9)}\n{passage}",
         "same line\n" * 60, "\n".join(sentence(12) for _ in range(900)), "é ß \x1c x", "a b c d e f " * 30,
+        "a<|endoftext|>b",
     ]
     return [(i, text, "xx" if i % 2 else None, "s", "old", 1) for i, text in enumerate(rows)]
 
@@ -179,7 +180,6 @@ def test_packing_is_gapless_and_tight(docs, none, texts):
     from tokenizers import Tokenizer
 
     own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    own.encode_special_tokens = True
     for i, text, *_ in texts:
         joined = np.concatenate([x for _, x in sorted(ids[i], key=lambda x: x[0])]).tolist()
         assert joined == [*own.encode(text or "", add_special_tokens=False).ids, 0]
@@ -233,7 +233,10 @@ def test_model_scores(spark, docs, none, texts):
     assert ngram_model.score_texts(docs, ngram_model.fit_trie(none)).filter("n_known > 0").count() == 0
 
 
-def test_model_scores_use_all_ngrams_up_to_three_words(spark, docs, texts):
+@pytest.mark.parametrize("tokens_per_file", [ngram_model.TOKENS_PER_FILE, 100])
+def test_model_scores_use_all_ngrams_up_to_three_words(spark, docs, texts, monkeypatch, tokens_per_file):
+    """With small files a frequent context spans several of them."""
+    monkeypatch.setattr(ngram_model, "TOKENS_PER_FILE", tokens_per_file)
     trie = ngram_model.fit_trie(docs.filter("doc_id % 3 > 0"))
     tokens = {i: [*words(text), b"\n"] for i, text, *_ in texts}
     grams = Counter(tuple(t[k : k + n]) for i, t in tokens.items() if i % 3 for n in (1, 2, 3) for k in range(len(t) - n + 1))
@@ -250,14 +253,15 @@ def test_model_scores_use_all_ngrams_up_to_three_words(spark, docs, texts):
 
     for r in ngram_model.score_texts(docs, trie).collect():
         t = tokens[r.doc_id]
-        assert r.score == pytest.approx(sum(np.log10(p(tuple(t[max(0, k - 2) : k + 1]))) for k in range(len(t))))
+        exact = sum(np.log10(p(tuple(t[max(0, k - 2) : k + 1]))) for k in range(len(t)))
+        assert r.score == pytest.approx(exact, abs=1.5 * ngram_model.STEP * len(t))
 
 
 @pytest.mark.parametrize("values", [[5], [0, 0, 1, 1, 7], list(range(1000)), [0, 2**63], [3, 2**40, 2**40 + 1]])
 def test_rising_numbers_round_trip(values):
     data = np.frombuffer(ngram_model.pack_rising(np.array(values, dtype=np.uint64)), dtype=np.uint8)
-    back, size = ngram_model.unpack_rising(data)
-    assert back.tolist() == values and size == len(data)
+    packed = ngram_model.Rising(data)
+    assert packed.all().tolist() == values == packed.at(np.arange(len(values))).tolist() and packed.size == len(data)
 
 
 def test_rates_reach_the_targets(spark):

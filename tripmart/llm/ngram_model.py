@@ -1,25 +1,24 @@
-"""An n-gram language model in a compact trie, and scores of texts under it.
-
-Level 1 of the trie holds every training word with its exact count.  A node of
-a deeper level is an n-gram: the number of its context's node on the level
-above, and the word that follows.  In trie order these pairs rise, so each
-level is stored as a rising sequence in Elias-Fano form: the low bytes as they
-are, the high parts as gaps in unary.  Counts are stored likewise, as their
-running sum.  Probabilities are smoothed by absolute discounting, each order
-resting on the one below; they follow from the counts of an n-gram and of its
-context and from the number of nodes below the context.
-
-Tasks count the n-grams of many texts at a time, packed in the same form and
-dealt out by ranges of the trie, and write the levels as block files to the
-shared folder.  Tasks map those files into memory, or fetch them once if the
-folder is not mounted, and search them block by block with all n-grams of many
-texts at a time, so that no task holds an unpacked model.
+"""An n-gram language model in an Elias-Fano trie, and scores of texts under it.
+
+A node of the trie is an n-gram.  The nodes of a level stand in the order of
+their contexts, which are the nodes of the level above, and then of their last
+words.  Each node keeps only that word and its smoothed probability as a 16-bit
+code; rising pointers in Elias-Fano form lead from a context to its range of
+nodes.  To find an n-gram, the pointers are read in place and its last word is
+searched for within the context's range; nothing is unpacked.  A context also
+keeps a code of the weight that it leaves to shorter n-grams.  Words, the first
+level, have exact counts instead.  Smoothing is by absolute discounting.
+
+Tasks count the n-grams of many texts at a time and deal them out by ranges of
+the trie; one file in the shared folder holds each range.  A range has about as
+many training tokens as any other, so a frequent context spans several files.
+Tasks map one file at a time into memory.  The driver keeps a few numbers for
+each file.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
@@ -31,141 +30,195 @@ from tripmart.llm.tables import bound_batches, documents, portions, scratch_path
 
 ORDER = 3
 DISCOUNT = 0.75
-#: Nodes of a block, which is unpacked as a whole.
-BLOCK_NODES = 16_384
-#: One task merges and writes the counts of about so many tokens.
-TOKENS_PER_FILE = 2_000_000
-#: Sampled tokens for each file that show where to cut a level into ranges.
-SAMPLED_PER_FILE = 200
+#: Difference in log10 probability between one 16-bit code and the next.
+STEP = 1 / 4096
+#: A file holds the n-grams of about so many training tokens.
+TOKENS_PER_FILE = 1_000_000
 #: Characters of text that a task splits into words at once, and tokens that it looks up at once.
-PORTION = 4_000_000
-TOKENS = 2_000_000
-WORD_BITS = np.uint64(32)
+PORTION = 2_000_000
+TOKENS = 500_000
+#: Word hashes are below this number.
+HASHES = 2**63
+#: A worker keeps so many files of a folder that is not mounted.
+FETCHED_FILES = 64
+
+_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+#: Place of the k-th one in each byte.
+_ONES = np.argsort(1 - _BITS.astype(np.int8), axis=1, kind="stable")
 
 
 def pack_rising(values: np.ndarray) -> bytes:
-    """Elias-Fano form of rising unsigned numbers: size, first value, low bytes, high parts in unary."""
+    """Elias-Fano form of rising unsigned numbers: low bytes as they are, high parts as gaps in unary.
+
+    The ones before every eight bytes of the unary part are stored as well, so
+    that a number can be read by its place.
+    """
     values = values.astype(np.uint64)
     rest = values - values[0]
     width = max(0, int(rest[-1]).bit_length() - len(values).bit_length() + 7) // 8
     high = (rest >> np.uint64(8 * width) if width < 8 else rest * np.uint64(0)).astype(np.int64)
-    gaps = np.zeros(int(high[-1]) + len(values), dtype=np.uint8)
+    gaps = np.zeros(-(-(int(high[-1]) + len(values)) // 64) * 64, dtype=np.uint8)
     gaps[high + np.arange(len(values))] = 1
     unary = np.packbits(gaps)
+    ones = np.cumsum(gaps.reshape(-1, 64).sum(axis=1)) - gaps.reshape(-1, 64).sum(axis=1)
     low = rest.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    head = np.array([len(values), width, len(unary), values[0]], dtype="<u8")
-    return head.tobytes() + low.tobytes() + unary.tobytes()
-
-
-def pack_counts(keys: np.ndarray, counts: np.ndarray) -> bytes:
-    return pack_rising(keys) + pack_rising(np.cumsum(counts))
-
-
-def unpack_counts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts behind :func:`pack_counts`."""
-    keys, end = unpack_rising(data)
-    return keys, np.diff(unpack_rising(data[end:].copy())[0].astype(np.int64), prepend=0)
-
-
-def unpack_rising(data: np.ndarray) -> tuple[np.ndarray, int]:
-    """The numbers behind :func:`pack_rising` and how many bytes they took."""
-    n, width, n_unary, first = data[:32].view("<u8").tolist()
-    low = np.zeros((n, 8), dtype=np.uint8)
-    low[:, :width] = data[32 : 32 + n * width].reshape(n, width)
-    end = 32 + n * width + n_unary
-    high = np.flatnonzero(np.unpackbits(data[32 + n * width : end])) - np.arange(n)
-    shifted = high.astype(np.uint64) << np.uint64(8 * width) if width < 8 else np.uint64(0)
-    return (low.view("<u8").ravel() + shifted + np.uint64(first)), end
-
-
-@dataclass
-class Level:
-    """Blocks of one level in key order; ``blocks`` has file, place, bytes, nodes, first key and tokens of each."""
-
-    blocks: pd.DataFrame
-    files: dict = field(default_factory=dict)
-
-    def __post_init__(self):
-        self.blocks = self.blocks.sort_values("first", ignore_index=True)
-        self.numbers = np.concatenate([[0], np.cumsum(self.blocks["nodes"].to_numpy(dtype=np.int64))])
-        self.firsts = self.blocks["first"].to_numpy(dtype=np.uint64)
-        self.places = list(zip(self.blocks["file"], self.blocks["at"].tolist(), self.blocks["bytes"].tolist()))
-
-    def block(self, i: int) -> tuple[np.ndarray, np.ndarray]:
-        """Keys and counts of a block."""
-        file, at, size = self.places[i]
-        if file not in self.files:
-            self.files[file] = mapped(file)
-        return unpack_counts(np.asarray(self.files[file][at : at + size]))
-
-    def find(self, keys: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Node numbers (-1: none) and counts (then 0) of ``keys``, and how many nodes lie before each of ``bounds``.
-
-        Both must be in rising order.
-        """
-        nodes, counts = np.full(len(keys), -1, dtype=np.int64), np.zeros(len(keys))
-        before = np.zeros(len(bounds), dtype=np.int64)
-        cuts = [*np.searchsorted(keys, self.firsts).tolist(), len(keys)]
-        bound_cuts = [*np.searchsorted(bounds, self.firsts).tolist(), len(bounds)]
-        for i in range(len(self.places)):
-            a, b, c, d = cuts[i], cuts[i + 1], bound_cuts[i], bound_cuts[i + 1]
-            if a < b or c < d:
-                own, count = self.block(i)
-                at = np.minimum(np.searchsorted(own, keys[a:b]), len(own) - 1)
-                hit = own[at] == keys[a:b]
-                nodes[a:b] = np.where(hit, self.numbers[i] + at, -1)
-                counts[a:b] = np.where(hit, count[at], 0)
-                before[c:d] = self.numbers[i] + np.searchsorted(own, bounds[c:d])
-        return nodes, counts, before
-
-
-def mapped(uri: str) -> np.ndarray:
-    """The bytes of a file, mapped into memory; one that is not mounted is fetched to an unnamed local file."""
-    import shutil
-    import tempfile
-
-    from pyarrow import fs
-
-    system, path = fs.FileSystem.from_uri(uri)
-    if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(path, dtype=np.uint8, mode="r")
-    with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as source:
-        shutil.copyfileobj(source, copy)
-        copy.flush()
-        return np.memmap(copy, dtype=np.uint8, mode="r")
-
-
-def _write_level(counted: DataFrame, name: str) -> Level:
-    """Merge the packed ``counts`` of each ``part``, a range of keys, and store them as blocks in key order."""
-    folder = scratch_path(counted.sparkSession, name)
-    folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
+    head = np.array([len(values), width, len(ones), values[0]], dtype="<u8")
+    return head.tobytes() + ones.astype("<u4").tobytes() + unary.tobytes() + low.tobytes()
+
+
+class Rising:
+    """The numbers behind :func:`pack_rising`; ``size`` is how many bytes they take."""
+
+    def __init__(self, data: np.ndarray):
+        self.n, self.width, blocks, self.first = data[:32].view("<u8").tolist()
+        at = 32 + 4 * blocks
+        self.ones = data[32:at].view("<u4")
+        self.unary = data[at : at + 8 * blocks].reshape(blocks, 8)
+        self.size = at + 8 * blocks + self.n * self.width
+        self.low = data[at + 8 * blocks : self.size].reshape(self.n, self.width)
+
+    def _number(self, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+        number = high.astype(np.uint64) << np.uint64(8 * self.width) if self.width < 8 else np.zeros(len(high), dtype=np.uint64)
+        for k in range(self.width):
+            number |= low[:, k].astype(np.uint64) << np.uint64(8 * k)
+        return number + np.uint64(self.first)
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at these places, read without unpacking the others."""
+        block = np.searchsorted(self.ones, places.astype(np.uint32), "right") - 1
+        left, own, row = places - self.ones[block], self.unary[block], np.arange(len(places))
+        until = np.cumsum(np.bitwise_count(own), axis=1, dtype=np.int64)
+        byte = (until <= left[:, None]).sum(axis=1)
+        left = left - np.where(byte > 0, until[row, byte - 1], 0)
+        return self._number(64 * block + 8 * byte + _ONES[own[row, byte], left] - places, self.low[places])
+
+    def all(self) -> np.ndarray:
+        return self._number(np.flatnonzero(np.unpackbits(self.unary)) - np.arange(self.n), self.low)
+
+
+def successor(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """First place from ``low`` on, and before ``high``, whose value is at least ``wanted``; else ``high``."""
+    low, high = low.astype(np.int64), high.astype(np.int64)
+    going = np.flatnonzero(low < high)
+    while len(going):
+        middle = (low[going] + high[going]) // 2
+        less = values[middle] < wanted[going]
+        low[going[less]] = middle[less] + 1
+        high[going[~less]] = middle[~less]
+        going = going[low[going] < high[going]]
+    return low
+
+
+def to_codes(logs: np.ndarray) -> np.ndarray:
+    return np.minimum(np.rint(-logs / STEP), 2**16 - 1).astype("<u2")
+
+
+def range_of(firsts: tuple[np.ndarray, np.ndarray], context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The last range that begins at or before each n-gram, given the first context and word of every range."""
+    low, high = (np.searchsorted(firsts[0], context, side) for side in ("left", "right"))
+    return successor(firsts[1], low, high, word + 1) - 1
 
-    def write(rows: pd.DataFrame) -> pd.DataFrame:
-        import uuid
+
+class Trie:
+    """``levels[n - 1]`` names the files of order n; ``total`` and ``distinct`` are training tokens and words."""
+
+    def __init__(self, levels: list[dict[str, np.ndarray]], total: int = 0, distinct: int = 0):
+        self.levels, self.total, self.distinct, self.fetched = levels, total, distinct, {}
+
+    def mapped(self, uri: str) -> np.ndarray:
+        """The bytes of a file, mapped into memory; one that is not mounted is first copied to an unnamed file."""
+        import shutil
+        import tempfile
 
         from pyarrow import fs
 
-        pieces = [unpack_counts(np.frombuffer(x, dtype=np.uint8)) for x in rows["counts"]]
-        keys, counts = (np.concatenate(x) for x in zip(*pieces))
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        keys, counts = keys[starts], np.add.reduceat(counts, starts)
-        found, at = [], 0
-        system, path = fs.FileSystem.from_uri(folder)
-        system.create_dir(path, recursive=True)
-        file = f"{uuid.uuid4().hex}.level"  # a task that runs again writes another file
-        with system.open_output_stream(f"{path}/{file}") as out:
-            for i in range(0, len(keys), BLOCK_NODES):
-                own = keys[i : i + BLOCK_NODES]
-                block = pack_counts(own, counts[i : i + BLOCK_NODES])
-                out.write(block)
-                found.append((f"{folder}/{file}", at, len(block), len(own), int(own[0]), int(counts[i : i + BLOCK_NODES].sum())))
-                at += len(block)
-        return pd.DataFrame(found, columns=["file", "at", "bytes", "nodes", "first", "tokens"])
+        system, path = fs.FileSystem.from_uri(uri)
+        if isinstance(system, fs.LocalFileSystem):
+            return np.asarray(np.memmap(path, dtype=np.uint8, mode="r"))
+        if uri not in self.fetched:
+            if len(self.fetched) >= FETCHED_FILES:
+                del self.fetched[next(iter(self.fetched))]
+            with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as source:
+                shutil.copyfileobj(source, copy)
+                copy.flush()
+                self.fetched[uri] = np.asarray(np.memmap(copy, dtype=np.uint8, mode="r"))
+        return self.fetched[uri]
+
+    def find(self, order: int, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Nodes (-1: none), their values (counts of words, else codes) and the codes of their contexts' weights."""
+        level = self.levels[order - 1]
+        node, value, weight = np.full(len(word), -1), np.zeros(len(word), dtype=np.int64), np.zeros(len(word), dtype=np.int64)
+        if not len(level["file"]) or not len(word):
+            return node, value, weight
+        own = range_of((level["context"], level["word"]), context, word)
+        by_file = np.argsort(own, kind="stable")
+        for rows in np.split(by_file, np.flatnonzero(np.diff(own[by_file])) + 1):
+            i = own[rows[0]]
+            data, n, contexts = self.mapped(level["file"][i]), int(level["nodes"][i]), int(level["contexts"][i])
+            if order == 1:
+                words, values = data[: 8 * n].view("<i8"), data[8 * n :].view("<i8")
+                at, end = np.searchsorted(words, word[rows]), np.full(len(rows), n)
+            else:
+                words, values = data[: 8 * n].view("<i8") if level["wide"][i] else data[: 4 * n].view("<u4"), None
+                rest = data[words.nbytes :]
+                values, weights = rest[: 2 * n].view("<u2"), rest[2 * n : 2 * (n + contexts)].view("<u2")
+                place = context[rows] - level["context"][i]
+                weight[rows] = weights[place]
+                pointers = Rising(rest[2 * (n + contexts) :])
+                start, end = pointers.at(place).astype(np.int64), pointers.at(place + 1).astype(np.int64)
+                at = successor(words, start, end, word[rows])
+            here = np.minimum(at, n - 1)
+            hit = (at < end) & (words[here] == word[rows])
+            node[rows] = np.where(hit, level["before"][i] + here, -1)
+            value[rows] = np.where(hit, values[here], 0)
+        return node, value, weight
+
+    def walk(self, hashes: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+        """For each token its word, count and deepest node, whether it begins a text, and its base and smoothed log10 probability."""
+        first = np.zeros(len(hashes), dtype=bool)
+        first[np.cumsum(sizes) - sizes] = True
+        word, count, _ = self.find(1, np.zeros(len(hashes), dtype=np.int64), hashes)
+        node = word
+        base = log = np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
+        for order in range(2, len(self.levels) + 1):
+            after = np.flatnonzero(~first & (np.roll(node, 1) >= 0))
+            found, code, weight = self.find(order, node[after - 1], word[after])
+            log = log.copy()
+            log[after] = np.where(found >= 0, -STEP * code, log[after] - STEP * weight)
+            node = np.full(len(hashes), -1)
+            node[after] = found
+        return {"word": word, "count": count, "node": node, "first": first, "base": base, "log": log}
 
-    blocks = counted.groupBy("part").applyInPandas(write, "file string, at long, bytes long, nodes long, first long, tokens long")
-    return Level(settle(blocks, f"{name}-blocks").toPandas())
+    def longer(self, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Context, last word and code of the shorter n-gram for each n-gram one order above the trie."""
+        if not self.levels:
+            return np.zeros(len(hashes), dtype=np.int64), hashes, np.zeros(len(hashes), dtype="<u2")
+        found = self.walk(hashes, sizes)
+        after = np.flatnonzero(~found["first"] & (np.roll(found["node"], 1) >= 0))
+        return found["node"][after - 1], found["word"][after], to_codes(found["log"][after])
+
+
+def merged(context: np.ndarray, word: np.ndarray, lower: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry for each n-gram, in the order of the trie, with its summed count."""
+    order = np.lexsort((word, context))
+    context, word = context[order], word[order]
+    new = np.flatnonzero((np.diff(context, prepend=-1) != 0) | (np.diff(word, prepend=-1) != 0))
+    return context[new], word[new], lower[order][new], np.add.reduceat(count[order], new)
+
+
+def pack_grams(context: np.ndarray, word: np.ndarray, lower: np.ndarray, count: np.ndarray) -> bytes:
+    width = "<i8" if int(word.max()) >= 2**32 else "<u4"
+    return pack_rising(context) + pack_rising(np.cumsum(count)) + lower.tobytes() + word.astype(width).tobytes()
+
+
+def unpack_grams(packed: bytes) -> tuple[np.ndarray, ...]:
+    data = np.frombuffer(packed, dtype=np.uint8)
+    context = Rising(data)
+    count = Rising(data[context.size :].copy())
+    rest, n = data[context.size + count.size :].copy(), context.n
+    word = rest[2 * n :].copy().view("<u4" if len(rest) == 6 * n else "<i8")
+    counts = np.diff(count.all().astype(np.int64), prepend=0)
+    return context.all().astype(np.int64), word.astype(np.int64), rest[: 2 * n].view("<u2"), counts
 
 
 def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -176,7 +229,7 @@ def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     words = [[*(text or "").encode("utf-8").lower().split(), b"\n"] for text in texts]
     sizes = np.array([len(w) for w in words], dtype=np.int64)
     hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), dtype=np.uint64, count=int(sizes.sum()))
-    return hashes >> np.uint64(1), sizes
+    return (hashes >> np.uint64(1)).astype(np.int64), sizes
 
 
 def _gathered(batches: Iterator[pd.Series]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -193,123 +246,157 @@ def _gathered(batches: Iterator[pd.Series]) -> Iterator[tuple[np.ndarray, np.nda
         yield tuple(np.concatenate(x) for x in zip(*held))
 
 
-@dataclass
-class Trie:
-    """``grams[n - 1]``: nodes of order n; ``total`` and ``distinct``: training tokens and words."""
-
-    grams: list[Level]
-    total: int = 0
-    distinct: int = 0
-
-    def keys(self, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Keys of the n-grams one order above the trie, each as often as it occurs in texts of the training."""
-        if not self.grams:
-            return hashes
-        found = self.walk(hashes, sizes, scored=False)
-        context = np.where(found["first"], -1, np.roll(found["node"], 1))
-        some = context >= 0
-        return context[some].astype(np.uint64) << WORD_BITS | found["word"][some].astype(np.uint64)
-
-    def walk(self, hashes: np.ndarray, sizes: np.ndarray, scored: bool = True) -> dict[str, np.ndarray]:
-        """For each token its word, count and deepest node, whether it is the first of its text and, if ``scored``, base and smoothed probability."""
-        none = np.empty(0, dtype=np.uint64)
-        wanted, back = np.unique(hashes, return_inverse=True)
-        word, count, _ = (x[back] if len(x) else x for x in self.grams[0].find(wanted, none))
-        first = np.zeros(len(hashes), dtype=bool)
-        first[np.cumsum(sizes)[:-1]] = True
-        first[:1] = True
-        found = {"word": word, "count": count, "first": first}
-        node, times = word, count
-        if scored:
-            found["base"] = p = (count + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-        for grams in self.grams[1:]:
-            after = np.flatnonzero(~first & (np.roll(node, 1) >= 0))
-            context, context_times = node[after - 1].astype(np.uint64), times[after - 1]
-            # An unknown word gets the last number, which no word has.
-            last = np.where(word[after] >= 0, word[after], 2**32 - 1).astype(np.uint64)
-            wanted, back = np.unique(context << WORD_BITS | last, return_inverse=True)
-            bounds = none
-            if scored:
-                contexts = wanted >> WORD_BITS
-                new = np.concatenate([[True], contexts[1:] != contexts[:-1]])[: len(contexts)]
-                place, contexts = np.cumsum(new) - 1, contexts[new]
-                bounds = np.unique(np.concatenate([contexts, contexts + np.uint64(1)]))
-                start = np.searchsorted(bounds, contexts)
-            nodes, counts, before = grams.find(wanted, bounds << WORD_BITS)
-            node, times = np.full(len(hashes), -1, dtype=np.int64), np.zeros(len(hashes))
-            node[after], times[after] = nodes[back], counts[back]
-            if scored:
-                below = (before[start + 1] - before[start])[place][back]
-                # The end of a text is followed by nothing in training, so it leaves all to lower orders.
-                own = np.maximum(times[after] - DISCOUNT, 0) / context_times
-                p = p.copy()
-                p[after] = np.where(below > 0, own + DISCOUNT * below / context_times * p[after], p[after])
-        return found | {"node": node} | ({"p": p} if scored else {})
+def _count_grams(texts: DataFrame, trie: Trie, firsts: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """The n-grams one order above the trie, merged within each of the ranges that begin at ``firsts``.
+
+    One row for each ``part`` with n-grams: packed ``grams``, how many, their
+    tokens, and for the first and the last context how many n-grams and tokens
+    it has here.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast((trie.levels, firsts))
+    total, distinct = trie.total, trie.distinct
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        levels, begins = shared.value
+        model = Trie(levels, total, distinct)
+        for tokens in _gathered(batch["text"] for batch in batches):
+            context, word, lower = model.longer(*tokens)
+            if len(context):
+                grams = merged(context, word, lower, np.ones(len(context), dtype=np.int64))
+                part = range_of(begins, *grams[:2])
+                ends = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+                rows = [(part[a], pack_grams(*(x[a:b] for x in grams))) for a, b in zip(ends, ends[1:])]
+                yield pd.DataFrame(rows, columns=["part", "grams"])
+
+    def merge(rows: pd.DataFrame) -> pd.DataFrame:
+        context, word, lower, times = merged(*(np.concatenate(x) for x in zip(*map(unpack_grams, rows["grams"]))))
+        edges = []
+        for edge in (context[0], context[-1]):
+            own = slice(*np.searchsorted(context, [edge, edge + 1]))
+            edges += [edge, own.stop - own.start, times[own].sum()]
+        return pd.DataFrame([(rows["part"].iloc[0], len(word), times.sum(), *edges, pack_grams(context, word, lower, times))])
+
+    numbers = "part long, nodes long, tokens long, first long, first_nodes long, first_tokens long, last long, last_nodes long, last_tokens long"
+    packed = texts.mapInPandas(count, "part long, grams binary")
+    return settle(packed.groupBy("part").applyInPandas(merge, f"{numbers}, grams binary"), "grams")
+
+
+def _add_level(texts: DataFrame, trie: Trie, firsts: tuple[np.ndarray, np.ndarray], per_file: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add the next level to the trie and return where the ranges of the level after it begin."""
+    spark, order = texts.sparkSession, len(trie.levels) + 1
+    counted = _count_grams(texts, trie, firsts)
+    parts = counted.drop("grams").toPandas().sort_values("part", ignore_index=True)
+    parts["before"], parts["tokens_before"] = (parts[c].cumsum() - parts[c] for c in ("nodes", "tokens"))
+    if order == 1:
+        trie.total, trie.distinct = int(parts["tokens"].sum()), int(parts["nodes"].sum())
+    # A context that spans several files needs its n-grams and tokens in all of them.
+    names = ["context", "nodes", "tokens"]
+    edges = parts[["first", "first_nodes", "first_tokens"]].set_axis(names, axis=1)
+    ends = parts.loc[parts["first"] < parts["last"], ["last", "last_nodes", "last_tokens"]].set_axis(names, axis=1)
+    edges = pd.concat([edges, ends]).groupby("context")[["nodes", "tokens"]].sum()
+    for edge in ("first", "last"):
+        parts[[f"{edge}_nodes", f"{edge}_tokens"]] = edges.loc[parts[edge]].to_numpy()
+    shared, distinct = spark.sparkContext.broadcast({c: parts[c].to_numpy() for c in parts}), trie.distinct
+    folder = scratch_path(spark, f"level-{order}")
+    folder = folder if "://" in folder else "file://" + folder.removeprefix("file:")
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import uuid
+
+        from pyarrow import fs
+
+        system, path = fs.FileSystem.from_uri(folder)
+        system.create_dir(path, recursive=True)
+        for part, packed in (row for batch in batches for row in zip(batch["part"], batch["grams"])):
+            own = int(np.searchsorted(shared.value["part"], part))
+            known = {c: int(values[own]) for c, values in shared.value.items()}
+            context, word, lower, count = unpack_grams(packed)
+            place = context - context[0]
+            contexts, wide = int(place[-1]) + 1, int(word.max()) >= 2**32
+            if order == 1:
+                pieces = [word, count]
+            else:
+                nodes = np.bincount(place, minlength=contexts)
+                pointers = np.concatenate([[0], np.cumsum(nodes)])
+                tokens = np.bincount(place, weights=count, minlength=contexts)
+                nodes[0], tokens[0] = known["first_nodes"], known["first_tokens"]
+                nodes[-1], tokens[-1] = known["last_nodes"], known["last_tokens"]
+                weight = DISCOUNT * nodes / np.maximum(tokens, 1)
+                p = np.maximum(count - DISCOUNT, 0) / tokens[place] + weight[place] * 10 ** (-STEP * lower)
+                weights = to_codes(np.log10(np.where(nodes > 0, weight, 1)))
+                pieces = [word.astype("<i8" if wide else "<u4"), to_codes(np.log10(p)), weights, pack_rising(pointers)]
+            file = f"{uuid.uuid4().hex}.level"  # a task that runs again writes another file
+            with system.open_output_stream(f"{path}/{file}") as out:
+                for piece in pieces:
+                    out.write(piece if isinstance(piece, bytes) else piece.tobytes())
+            # The next level is cut after every ``per_file`` tokens, within a context by the number of the word.
+            until = known["tokens_before"] + np.cumsum(count)
+            cuts = np.arange(known["tokens_before"] // per_file + 1, int(until[-1]) // per_file + 1) * per_file
+            at = np.searchsorted(until, cuts)
+            share = 1 - (until[at] - cuts) / count[at]
+            next_words = np.minimum(share * distinct, distinct - 1).astype(np.int64)
+            yield pd.DataFrame(
+                {
+                    "part": [part], "file": f"{folder}/{file}", "contexts": contexts, "wide": wide, "word": int(word[0]),
+                    "cut_contexts": [known["before"] + at], "cut_words": [next_words],
+                }
+            )
+
+    written = counted.select("part", "grams").mapInPandas(
+        write, "part long, file string, contexts long, wide boolean, word long, cut_contexts array<long>, cut_words array<long>"
+    )
+    files = parts.merge(settle(written, f"files-{order}").toPandas(), on="part").sort_values("part", ignore_index=True)
+    # A context's first file also answers for words before the first that follows it.
+    begins = files["first"] > files["last"].shift(fill_value=-1)
+    level = files.assign(context=files["first"], word=files["word"].where(~begins, 0))
+    trie.levels.append({c: level[c].to_numpy() for c in ("file", "nodes", "contexts", "wide", "context", "word", "before")})
+    cuts = [np.concatenate([np.zeros(1, dtype=np.int64), *files[c]]) for c in ("cut_contexts", "cut_words")]
+    return cuts[0], cuts[1]
 
 
 def fit_trie(texts: DataFrame, text_col: str = "text", order: int = ORDER) -> Trie:
-    """Count and store all n-grams of the given texts up to ``order`` words."""
+    """Count and store all n-grams of the given texts up to ``order`` words.
+
+    Repeated rows count as often as they occur; NULL and empty texts add one
+    end of text each.  No rows give a model without words.
+    """
     spark = texts.sparkSession
     bound_batches(spark)
     texts = texts.select(F.col(text_col).alias("text"))
     # An estimate; it only decides into how many files the levels are cut.
     size = texts.agg(F.coalesce(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 6), F.lit(0))).first()[0] // 6
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // TOKENS_PER_FILE))
-    sample = settle(texts.sample(min(1.0, parts * SAMPLED_PER_FILE / max(1, size)), seed=7), "sampled-texts")
+    parts = max(spark.sparkContext.defaultParallelism, -(-size // TOKENS_PER_FILE))
+    firsts = np.zeros(parts, dtype=np.int64), np.array([HASHES * i // parts for i in range(parts)])
     trie = Trie([])
-    for n in range(1, order + 1):
-        trie.grams.append(_write_level(_count_grams(texts, trie, _cuts(sample, trie, parts)), f"level-{n}"))
-        if n == 1:
-            trie.distinct = int(trie.grams[0].numbers[-1])
-            trie.total = int(trie.grams[0].blocks["tokens"].sum())
+    for _ in range(order):
+        firsts = _add_level(texts, trie, firsts, max(1, -(-size // parts)))
     return trie
 
 
-def _cuts(sample: DataFrame, trie: Trie, parts: int) -> np.ndarray:
-    """Keys that cut the next level into ``parts`` ranges with about as many nodes each."""
-
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tokens in _gathered(batch["text"] for batch in batches):
-            yield pd.DataFrame({"key": np.unique(trie.keys(*tokens)).astype(np.int64)})
-
-    found = np.sort(sample.mapInPandas(keys, "key long").distinct().toPandas()["key"].to_numpy(dtype=np.uint64))
-    return np.unique(found[np.arange(1, parts) * len(found) // parts]) if len(found) else found
-
-
-def _count_grams(texts: DataFrame, trie: Trie, cuts: np.ndarray) -> DataFrame:
-    """Packed ``counts`` of the n-grams one order above the trie, by ``part`` between the cuts."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for tokens in _gathered(batch["text"] for batch in batches):
-            keys, times = np.unique(trie.keys(*tokens), return_counts=True)
-            ends = [0, *np.searchsorted(keys, cuts).tolist(), len(keys)]
-            rows = [(i, pack_counts(keys[a:b], times[a:b])) for i, (a, b) in enumerate(zip(ends, ends[1:])) if a < b]
-            yield pd.DataFrame(rows, columns=["part", "counts"])
-
-    return texts.mapInPandas(count, "part int, counts binary")
-
-
 def score_texts(docs: DataFrame, trie: Trie, text_col: str = "text") -> DataFrame:
     """Add to each row what the model says of its whole text.
 
     ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``base_score`` (log10 probability by single words with add-half smoothing)
-    and ``score`` (log10 probability by the trie).  NULL and empty texts have
-    one token, the end.  Columns of ``docs`` with these names are replaced.
+    and ``score`` (log10 probability by the trie, within 1.5 ``STEP`` for each
+    token).  NULL and empty texts have one token, the end.  Columns of ``docs``
+    with these names are replaced.
     """
+    shared, total, distinct = docs.sparkSession.sparkContext.broadcast(trie.levels), trie.total, trie.distinct
 
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = Trie(shared.value, total, distinct)
         for hashes, sizes in _gathered(batches):
-            found = trie.walk(hashes, sizes)
+            found = model.walk(hashes, sizes)
             starts = np.cumsum(sizes) - sizes
             add = lambda values: np.add.reduceat(values, starts)
             yield pd.DataFrame(
                 {
                     "n_tokens": sizes,
                     "n_known": add((found["count"] > 0).astype(np.int64)),
-                    "base_score": add(np.log10(found["base"])),
-                    "score": add(np.log10(found["p"])),
+                    "base_score": add(found["base"]),
+                    "score": add(found["log"]),
                 }
             )
 

@@ -27,6 +27,8 @@ from tripmart.llm.tables import bound_batches, documents, settle
 CAPACITY = 2048
 END_OF_TEXT = 0
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: Where a text holds this string, it is one token.
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How byte-level BPE splits a text before it merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -55,8 +57,8 @@ def tokenized_pieces(
     the document before it), ``length`` and ``token_ids`` (little-endian
     unsigned 32-bit).  Each document ends with the token ``END_OF_TEXT``.  Only
     documents over ``capacity`` are cut; their first piece takes the remainder.
-    NULL counts as an empty text, whose only token is the end.  Special tokens'
-    strings in a text are ordinary text.
+    NULL counts as an empty text, whose only token is the end.  The string of a
+    special token in a text is that token, as in the tokenizers library.
     """
     bound_batches(docs.sparkSession)
     with open(ranks_path, "rb") as f:
@@ -67,10 +69,10 @@ def tokenized_pieces(
         import tiktoken
 
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
 
         def pieces(text: str | None) -> list[bytes]:
-            ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_TEXT], dtype="<u4")
+            ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], dtype="<u4")
             first = len(ids) % capacity or capacity
             return [ids[:first].tobytes(), *(ids[at : at + capacity].tobytes() for at in range(first, len(ids), capacity))]
 
