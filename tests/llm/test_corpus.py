@@ -235,9 +235,10 @@ def test_model_scores(spark, docs, none, texts):
 
 @pytest.mark.parametrize("tokens_per_file", [ngram_model.TOKENS_PER_FILE, 100])
 def test_model_scores_use_all_ngrams_up_to_three_words(spark, docs, texts, monkeypatch, tokens_per_file):
-    """With small files a frequent context spans several of them."""
+    """With small files a frequent context spans several of them.  In one text an unknown word follows each known one."""
     monkeypatch.setattr(ngram_model, "TOKENS_PER_FILE", tokens_per_file)
     trie = ngram_model.fit_trie(docs.filter("doc_id % 3 > 0"))
+    texts = [*texts, (-3, " new ".join(WORDS), None, None, None, None)]
     tokens = {i: [*words(text), b"\n"] for i, text, *_ in texts}
     grams = Counter(tuple(t[k : k + n]) for i, t in tokens.items() if i % 3 for n in (1, 2, 3) for k in range(len(t) - n + 1))
     below = Counter(gram[:-1] for gram in grams)
@@ -251,7 +252,7 @@ def test_model_scores_use_all_ngrams_up_to_three_words(spark, docs, texts, monke
             return p(gram[1:])
         return (max(grams[gram] - 0.75, 0) + 0.75 * below[context] * p(gram[1:])) / grams[context]
 
-    for r in ngram_model.score_texts(docs, trie).collect():
+    for r in ngram_model.score_texts(spark.createDataFrame(texts, SCHEMA), trie).collect():
         t = tokens[r.doc_id]
         exact = sum(np.log10(p(tuple(t[max(0, k - 2) : k + 1]))) for k in range(len(t)))
         assert r.score == pytest.approx(exact, abs=1.5 * ngram_model.STEP * len(t))

@@ -346,9 +346,9 @@ def _add_level(texts: DataFrame, trie: Trie, firsts: tuple[np.ndarray, np.ndarra
         write, "part long, file string, contexts long, wide boolean, word long, cut_contexts array<long>, cut_words array<long>"
     )
     files = parts.merge(settle(written, f"files-{order}").toPandas(), on="part").sort_values("part", ignore_index=True)
-    # A context's first file also answers for words before the first that follows it.
+    # A context's first file also answers for words before the first that follows it, and for unknown ones (-1).
     begins = files["first"] > files["last"].shift(fill_value=-1)
-    level = files.assign(context=files["first"], word=files["word"].where(~begins, 0))
+    level = files.assign(context=files["first"], word=files["word"].where(~begins, -1))
     trie.levels.append({c: level[c].to_numpy() for c in ("file", "nodes", "contexts", "wide", "context", "word", "before")})
     cuts = [np.concatenate([np.zeros(1, dtype=np.int64), *files[c]]) for c in ("cut_contexts", "cut_words")]
     return cuts[0], cuts[1]
