@@ -29,6 +29,7 @@ CASES = [
     (L.refresh_layers, L.REFRESH_LAYERS_SQL),
     (L.tip_share_by_payment, L.TIP_SHARE_BY_PAYMENT_SQL),
     (L.charge_mismatch_report, L.CHARGE_MISMATCH_REPORT_SQL),
+    (L.quarantine_rejected_trips, L.REJECTED_TRIPS_SQL),
 ]
 
 

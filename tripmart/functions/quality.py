@@ -76,3 +76,25 @@ def stage_rules() -> dict[str, Column]:
 def passes_all_rules() -> Column:
     """True for rows that reach silver."""
     return stage_rules()["positive_duration"]
+
+
+def broken_rules() -> Column:
+    """Names of all rules that a row breaks, in a fixed order; empty for rows that reach silver.
+
+    A NULL in a required column breaks ``missing_value`` alone.  NULL passengers
+    and drop-off coordinates break the rule that checks them.
+    """
+
+    def off_globe(axis: str, limit: int) -> Column:
+        pickup, dropoff = (F.col(f"{end}_{axis}").between(-limit, limit) for end in ("pickup", "dropoff"))
+        return ~F.coalesce(pickup, F.lit(True)) | ~F.coalesce(dropoff, F.lit(False))
+
+    broken = {
+        "missing_value": ~not_null_rule(),
+        "trip_distance": F.col("trip_distance") <= 0,
+        "passenger_count": ~F.coalesce(F.col("passenger_count").between(1, 8), F.lit(False)),
+        "total_amount": F.col("total_amount") < 0,
+        "coordinates": off_globe("latitude", 90) | off_globe("longitude", 180),
+        "duration": ~positive_duration_rule(),
+    }
+    return F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in broken.items()]))

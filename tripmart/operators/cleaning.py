@@ -60,6 +60,11 @@ def silver_trips(df: DataFrame) -> DataFrame:
     )
 
 
+def rejected_trips(df: DataFrame) -> DataFrame:
+    """The rows that :func:`silver_trips` drops, unchanged, with the names of all ``broken_rules``."""
+    return df.withColumn("broken_rules", Q.broken_rules()).filter(F.size("broken_rules") > 0)
+
+
 def quality_funnel(df: DataFrame) -> DataFrame:
     """Rows left after each cumulative cleaning stage, in one pass over the input.
 

@@ -99,6 +99,13 @@ def build_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*silver.columns)
 
 
+def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every raw trip that cleaning drops with all the rules it breaks, and return the stored rows."""
+    store = TableStore.for_source(spark, data_dir)
+    store.replace(C.rejected_trips(trip_records(spark, data_dir)), "rejected_trips")
+    return store.read("rejected_trips")
+
+
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine features of every distinct raw record, with no quality filter."""
     return C.trip_features_by_record(trip_records(spark, data_dir))
@@ -489,6 +496,23 @@ FROM (
 )
 """
 
+REJECTED_TRIPS_SQL = f"""
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN NOT ({NOT_NULL_SQL}) THEN 'missing_value' END,
+    CASE WHEN trip_distance <= 0 THEN 'trip_distance' END,
+    CASE WHEN passenger_count IS NULL OR passenger_count NOT BETWEEN 1 AND 8 THEN 'passenger_count' END,
+    CASE WHEN total_amount < 0 THEN 'total_amount' END,
+    CASE WHEN pickup_latitude NOT BETWEEN -90 AND 90 OR pickup_longitude NOT BETWEEN -180 AND 180
+           OR dropoff_latitude IS NULL OR dropoff_latitude NOT BETWEEN -90 AND 90
+           OR dropoff_longitude IS NULL OR dropoff_longitude NOT BETWEEN -180 AND 180 THEN 'coordinates' END,
+    CASE WHEN pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL AND NOT ({POSITIVE_DURATION_SQL}) THEN 'duration' END
+  ], lambda x: x IS NOT NULL) AS broken_rules
+  FROM trip_records
+)
+WHERE len(broken_rules) > 0
+"""
+
 TRIP_FEATURES_SQL = f"""
 SELECT trip_id, received_at, trip_duration_minutes, pickup_year, pickup_month, pickup_dayofweek,
        pickup_hour, fare_per_mile, fare_per_minute, trip_type, time_period

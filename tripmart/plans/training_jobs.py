@@ -12,10 +12,12 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.operators import pricing as P
+from tripmart.operators import quotes as Q
 from tripmart.operators import reports as R
 from tripmart.operators import sampling as S
 from tripmart.plans import pricing_jobs as PJ
@@ -25,6 +27,9 @@ from tripmart.sources.store import TableStore
 TREES = 200
 TREE_DEPTH = 6
 FOREST_RUNS = "price_forest_runs"
+QUOTE_TREES = 40
+QUOTE_DEPTH = 10
+QUOTE_RUNS = "fare_quote_runs"
 
 
 class SavedModelDiffersError(AssertionError):
@@ -126,3 +131,38 @@ def train_forest_price_model(spark: SparkSession, data_dir: str, trees: int = TR
         FOREST_RUNS,
     )
     return result
+
+
+# -- fare quotes -----------------------------------------------------------------------
+
+
+def quote_trip_fares(spark: SparkSession, data_dir: str, trees: int = QUOTE_TREES, depth: int = QUOTE_DEPTH) -> DataFrame:
+    """Learn fares from where, when and with how many passengers trips start and where they end, and quote every trip.
+
+    A fifth of the trip ids is held out.  The model is saved and loaded again
+    before it quotes.  Its median absolute error on held-out trips, and that of
+    quoting each the median fare, are added to the table of quote runs.
+    """
+    store = TableStore.for_source(spark, data_dir)
+    silver = silver_from_raw(spark, data_dir).withColumn("is_test", S.split_flag(PJ.TEST_FRACTION, PJ.SEED, keys=["trip_id"]))
+    trips = Q.with_quote_inputs(silver).select(*S.RECORD_KEY, "is_test", "fare_amount", "quote_inputs")
+    has_fare = F.col("fare_amount").isNotNull() & ~F.isnan("fare_amount")
+    path = store.path(f"fare_quotes/{uuid.uuid4().hex}")
+    train = trips.filter(~F.col("is_test") & has_fare).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        usual = train.agg(F.percentile_approx("fare_amount", 0.5)).first()[0]
+        if usual is None:
+            raise ValueError("no trip outside the test set has a fare to learn from")
+        Q.fit_quotes(train, trees, depth, PJ.SEED).save(path)
+    finally:
+        train.unpersist()
+    quoted = RandomForestRegressionModel.load(path).transform(trips.dropDuplicates(list(S.RECORD_KEY)))
+    store.replace(quoted.select(*S.RECORD_KEY, "is_test", "fare_amount", "quoted_fare"), "quoted_fares")
+    result = store.read("quoted_fares")
+    error = lambda quote: F.percentile_approx(F.abs(F.col("fare_amount") - quote), 0.5)
+    run = result.filter(F.col("is_test") & has_fare).agg(
+        F.lit(path).alias("path"), F.current_timestamp().alias("created_at"), F.count("*").alias("test_trips"),
+        error(F.col("quoted_fare")).alias("median_error"), error(F.lit(usual)).alias("median_error_of_usual_fare"),
+    )
+    store.append(run, QUOTE_RUNS)
+    return result
