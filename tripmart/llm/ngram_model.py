@@ -173,6 +173,14 @@ class Trie:
             value[rows] = np.where(hit, values[here], 0)
         return node, value, weight
 
+    def find_repeated(self, order: int, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, ...]:
+        """:meth:`find`, with each n-gram looked up once and in the order of the trie."""
+        span = self.distinct + 1
+        if not len(word) or (int(context.max()) + 1) * span >= 2**63:  # the pair does not fit one number
+            return self.find(order, context, word)
+        wanted, back = np.unique(context * span + word + 1, return_inverse=True)
+        return tuple(x[back] for x in self.find(order, wanted // span, wanted % span - 1))
+
     def walk(self, hashes: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
         """For each token its word, count and deepest node, whether it begins a text, and its base and smoothed log10 probability."""
         first = np.zeros(len(hashes), dtype=bool)
@@ -182,7 +190,7 @@ class Trie:
         base = log = np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
         for order in range(2, len(self.levels) + 1):
             after = np.flatnonzero(~first & (np.roll(node, 1) >= 0))
-            found, code, weight = self.find(order, node[after - 1], word[after])
+            found, code, weight = self.find_repeated(order, node[after - 1], word[after])
             log = log.copy()
             log[after] = np.where(found >= 0, -STEP * code, log[after] - STEP * weight)
             node = np.full(len(hashes), -1)
