@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from tripmart.sources.store import checkpoint_dir
 
 #: Bytes of text that Spark hands to a Python worker at once.
 BATCH_BYTES = 8 * 2**20
+#: Session option: remove the shuffle files of a query as soon as it ends.
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -21,15 +24,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark, f'{home}/checkpoints')}/tripmart/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query run inside as soon as it ends, not when its plan is collected as garbage."""
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+
+
 def settle(df: DataFrame, name: str, row_group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` to the shared folder and return the stored table.
 
     Lineage ends here: a lost executor costs a re-read, and values such as row
-    numbers stay what they were when first computed.  Tasks hold a row group in
+    numbers stay what they were when first computed.  Nothing reads its shuffle
+    files again, so they go at once and only one step's take disk.  Tasks hold a row group in
     memory while they write it; tables with whole texts can ask for smaller ones.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.options(**({"parquet.block.size": row_group_bytes} if row_group_bytes else {})).parquet(path)
+    with shuffles_freed(df.sparkSession):
+        df.write.options(**({"parquet.block.size": row_group_bytes} if row_group_bytes else {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
