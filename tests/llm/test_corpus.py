@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -325,3 +326,13 @@ def test_archive_records_refer_to_their_response(spark):
     block = found["r1", "metadata"].record
     assert "title: A & b\r\n" in block and "source-header: X: y" in block and "outlink: /l" in block
     assert found["r2", "conversion"].content_length == 0 and len(found) == 4
+
+
+def test_the_suffix_filter_never_counts_too_many_differences():
+    rng = np.random.default_rng(1)
+    for shared, more, others in [(0, 1, 1), (50, 5, 0), (900, 100, 30), (3000, 10, 1200)]:
+        hashes = rng.integers(0, 2**63, shared + more + others).astype(np.uint64)
+        sets = hashes[: shared + more], np.concatenate([hashes[:shared], hashes[shared + more :]])
+        parts = [pd.Series([similar_texts._odd_parts(s)]) for s in sets]
+        apart = similar_texts._surely_apart.func(*parts)[0]
+        assert (more + others) / 2 <= apart <= more + others

@@ -17,21 +17,18 @@ copies thus follows its size, not the square of it, and no link is lost.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
-from operator import add
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripmart.llm.components import connected_components
 from tripmart.llm.tables import bound_batches, documents, look_up, portions, settle
 
 #: N-grams are counted in so many classes; a class above the average holds common ones.
 CLASSES = 2**16
-#: The suffix filter knows for so many parts of the hash range whether a set has an odd number of n-grams there.
-PARTS = 256
 #: Up to so many ids of texts to read again are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: Characters of text whose n-grams a task returns at once.
@@ -77,6 +74,17 @@ def _class_counts(docs: DataFrame, text_col: str, words_per_ngram: int) -> np.nd
     return counts
 
 
+def _odd_parts(hashes: np.ndarray) -> bytes:
+    """One bit for each part of the hash range: whether an odd number of the hashes lie there.
+
+    There are about as many parts as hashes, and a power of two of them, so that
+    the bits of a larger set can be folded to those of a smaller one.
+    """
+    parts = max(64, 1 << (len(hashes) - 1).bit_length()) if len(hashes) else 64
+    counts = np.bincount((hashes & np.uint64(parts - 1)).astype(np.int64), minlength=parts)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
 def _signature(ranks, words_per_ngram: int, percent: int | None):
     """UDF: set size, 128-bit fingerprint, odd parts, and n-grams from rare to common.
 
@@ -84,7 +92,7 @@ def _signature(ranks, words_per_ngram: int, percent: int | None):
     else the whole set.
     """
 
-    @F.pandas_udf("n int, f1 long, f2 long, odd array<long>, grams array<long>")
+    @F.pandas_udf("n int, f1 long, f2 long, odd binary, grams array<long>")
     def sign(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         rank = ranks.value
         low = np.uint64(2**48 - 1)
@@ -93,12 +101,11 @@ def _signature(ranks, words_per_ngram: int, percent: int | None):
             for text in texts:
                 found = _hashes(text, words_per_ngram)
                 n = len(found)
-                odd = np.bincount((found & np.uint64(PARTS - 1)).astype(np.int64), minlength=PARTS) % 2
                 print_ = [int(((found ^ (found >> np.uint64(s))) * _MIX[s % 4]).sum(dtype=np.uint64).view(np.int64)) for s in (30, 27)]
                 grams = np.sort(rank[(found >> np.uint64(48)).astype(np.int64)] << np.uint64(48) | found & low)
                 if percent is not None and n:
                     grams = grams[: n - -(-percent * n // 100) + 1]
-                rows.append((n, *print_, np.packbits(odd.astype(bool)).view(np.int64), grams.view(np.int64)))
+                rows.append((n, *print_, _odd_parts(found) if percent is not None else None, grams.view(np.int64)))
             yield pd.DataFrame(rows, columns=["n", "f1", "f2", "odd", "grams"])
 
     return sign
@@ -111,10 +118,15 @@ def _may_link(n1: Column, at1: Column, n2: Column, at2: Column, percent: int) ->
     return size & (100 * shared >= percent * (n1 + n2 - shared))
 
 
-def _suffixes_may_link(n1: Column, odd1: Column, n2: Column, odd2: Column, percent: int) -> Column:
-    """Suffix filter: parts that are odd in one set only hold at least one n-gram that the sets do not share."""
-    different = reduce(add, [F.bit_count(F.get(odd1, F.lit(i)).bitwiseXOR(F.get(odd2, F.lit(i)))) for i in range(PARTS // 64)])
-    return (100 + percent) * different <= (100 - percent) * (n1 + n2)
+@F.pandas_udf(T.LongType())
+def _surely_apart(first: pd.Series, second: pd.Series) -> pd.Series:
+    """Least number of n-grams that only one of two sets holds: parts that are odd in one of them hold at least one."""
+    found = []
+    for one, other in zip(first, second):
+        few, many = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
+        folded = np.bitwise_xor.reduce(many.reshape(-1, len(few)), axis=0)
+        found.append(int(np.bitwise_count(few ^ folded).sum()))
+    return pd.Series(found, dtype="int64")
 
 
 def find_similar(
@@ -179,8 +191,8 @@ def find_similar(
     def not_too_odd(pairs: DataFrame) -> DataFrame:
         """The distinct pairs (``x``, ``nx``, ``y``, ``ny``) that pass the suffix filter."""
         odd_x, odd_y = (signed.select(F.col("row").alias(c), F.col("odd").alias(f"odd_{c}")) for c in "xy")
-        fits = _suffixes_may_link(F.col("nx"), F.col("odd_x"), F.col("ny"), F.col("odd_y"), percent)
-        return pairs.distinct().join(odd_x, "x").join(odd_y, "y").filter(fits)
+        fits = (100 + percent) * _surely_apart("odd_x", "odd_y") <= (100 - percent) * (F.col("nx") + F.col("ny"))
+        return pairs.distinct().join(odd_x, "x").join(odd_y, "y").filter(fits).select("x", "y")
 
     n, at = F.col("n"), F.col("at")
     to_head = met.filter("node <> head_node").filter(_may_link(n, at, F.col("head.n"), F.col("head.at"), percent))
