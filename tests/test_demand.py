@@ -13,6 +13,7 @@ from tripmart.operators.reports import MODEL_FEATURES
 from tripmart.plans import demand_jobs as DJ
 from tripmart.plans.layers import silver_from_raw
 from tripmart.plans.pricing_jobs import explode_fare_request_records, production_model
+from tripmart.sources.store import TableStore
 
 from sqlcheck import assert_same
 
@@ -72,3 +73,32 @@ def test_a_side_without_values_has_no_shares(spark):
     one = spark.createDataFrame([tuple(range(7))], columns)
     rows = D.feature_shift(one.limit(0), one).collect()
     assert len(rows) == 7 and all((r.requests, r.request_share, r.trip_share) == (0, None, 1.0) for r in rows)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_forecast_covers_the_week_of_every_known_cell(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    start = DJ.FORECAST_START
+    trips = D.pickup_hours(silver_from_raw(spark, data_dir)).collect()
+    cells = {(r.pickup_zone_lat, r.pickup_zone_lng) for r in trips if r.received_at and r.received_at.astimezone(dt.timezone.utc) < start}
+    first = int(start.timestamp()) // 3600
+    real = Counter((r.pickup_zone_lat, r.pickup_zone_lng, r.hour) for r in trips)
+    found = DJ.forecast_zone_demand(spark, data_dir).withColumn("hour", (F.unix_seconds("hour_start") / 3600).cast("long")).collect()
+    keys = {(r.pickup_zone_lat, r.pickup_zone_lng, r.hour) for r in found}
+    assert len(found) == len(keys) and keys == {(*cell, first + h) for cell in cells for h in range(168)}
+    assert all(r.pickups == real[r.pickup_zone_lat, r.pickup_zone_lng, r.hour] and r.forecast >= 0 for r in found)
+    run = TableStore.for_source(spark, data_dir).read(DJ.FORECAST_RUNS).orderBy(F.desc("created_at")).first()
+    assert run.squared_error == pytest.approx(sum((r.pickups - r.forecast) ** 2 for r in found))
+    if folder == "sf01":
+        assert run.squared_error < run.flat_squared_error
+
+
+def test_forecast_learns_the_busy_hour(spark):
+    start = 168 * 3000
+    rows = [(40.0, -73.0, start - 168 * week + 5) for week in range(1, 53) for _ in range(20)]
+    known = spark.createDataFrame([*rows, (None, None, start - 1)], "pickup_zone_lat double, pickup_zone_lng double, hour long")
+    levels, profile = D.fit_demand(known, start)
+    hours = D.forecast_demand(levels, profile, known.withColumn("hour", F.col("hour") + 168), start).collect()
+    assert len(hours) == 2 * 168 and sum(r.pickups for r in hours) == 21
+    busiest = max(hours, key=lambda r: r.forecast)
+    assert busiest.pickups == 20 and busiest.forecast > 5 * busiest.flat_forecast

@@ -83,6 +83,69 @@ def zone_to_zone_flows(silver: DataFrame) -> DataFrame:
     )
 
 
+CELL = ("pickup_zone_lat", "pickup_zone_lng")
+
+
+def pickup_hours(silver: DataFrame) -> DataFrame:
+    """Cell, hour (counted from 1970) and time of receipt of every pickup."""
+    hour = F.floor(F.unix_seconds("pickup_datetime") / 3600).cast("long")
+    return silver.transform(with_grid_cell).withColumn("hour", hour).select(*CELL, "hour", "received_at")
+
+
+def fit_demand(known: DataFrame, start_hour: int) -> tuple[DataFrame, DataFrame]:
+    """Learn demand from ``known`` pickups (:func:`pickup_hours`): hourly level of each cell, and share of each hour of the week.
+
+    A level is the mean of two estimates: the cell's pickups in the four weeks
+    before ``start_hour``, and those of the 52 weeks before it, scaled by how
+    busy all cells were lately.  The second steadies cells with few pickups.
+    A cell that was idle all year has level 0.
+    """
+    month, year = USUAL_WEEKS * HOURS_PER_WEEK, 52 * HOURS_PER_WEEK
+    ago = F.lit(start_hour) - F.col("hour")
+    counts = known.groupBy(*CELL).agg(
+        F.count_if(ago.between(1, month)).alias("in_month"), F.count_if(ago.between(1, year)).alias("in_year")
+    )
+    in_month, in_year = counts.agg(F.sum("in_month"), F.sum("in_year")).first()
+    lately = in_month / in_year if in_year else 0.0
+    levels = counts.select(
+        *CELL,
+        (F.col("in_month") / month).alias("flat_level"),
+        ((F.col("in_month") + F.col("in_year") * F.lit(lately)) / (2 * month)).alias("level"),
+    )
+    # Ten pickups more in every hour of the week keep a small table from learning mere chance.
+    slots = known.sparkSession.range(HOURS_PER_WEEK).select(F.col("id").alias("slot"), F.lit(10).cast("long").alias("n"))
+    seen = known.groupBy(F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot")).agg(F.count(F.lit(1)).alias("n"))
+    profile = slots.unionByName(seen).groupBy("slot").agg(F.sum("n").alias("n"))
+    total = profile.agg(F.sum("n")).first()[0]
+    return levels, profile.select("slot", (F.col("n") * HOURS_PER_WEEK / total).alias("factor"))
+
+
+def forecast_demand(levels: DataFrame, profile: DataFrame, pickups: DataFrame, start_hour: int) -> DataFrame:
+    """Expected pickups of every cell in ``levels`` for each hour of the week from ``start_hour`` on, beside the real ones.
+
+    ``flat_forecast`` is the cell's mean of the last four weeks.  Forecasts and
+    real pickups meet in one aggregate, so that a cell without coordinates counts too.
+    """
+    week = levels.select("*", F.explode(F.sequence(F.lit(start_hour), F.lit(start_hour + HOURS_PER_WEEK - 1))).alias("hour"))
+    expected = (
+        week.withColumn("slot", F.pmod("hour", F.lit(HOURS_PER_WEEK)))
+        .join(F.broadcast(profile), "slot")
+        .select(*CELL, F.col("hour").cast("long").alias("hour"), (F.col("level") * F.col("factor")).alias("forecast"),
+                F.col("flat_level").alias("flat_forecast"), F.lit(0).cast("long").alias("pickups"))
+    )
+    real = (
+        pickups.filter(F.col("hour").between(start_hour, start_hour + HOURS_PER_WEEK - 1))
+        .groupBy(*CELL, "hour").agg(F.count(F.lit(1)).alias("pickups"))
+    )
+    return (
+        expected.unionByName(real, allowMissingColumns=True)
+        .groupBy(*CELL, "hour")
+        .agg(F.sum("pickups").alias("pickups"), F.max("forecast").alias("forecast"), F.max("flat_forecast").alias("flat_forecast"))
+        .filter(F.col("forecast").isNotNull())
+        .select(*CELL, F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"), "pickups", "forecast", "flat_forecast")
+    )
+
+
 def speed_outlier_report(silver: DataFrame, max_mph: float = 100.0) -> DataFrame:
     """Trips faster than ``max_mph`` per vendor as spelled and pickup month; a NaN speed counts as faster."""
     seconds = F.unix_seconds("dropoff_datetime") - F.unix_seconds("pickup_datetime")

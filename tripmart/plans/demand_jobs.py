@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators import demand as D
 from tripmart.operators import pricing as P
@@ -14,8 +18,12 @@ from tripmart.plans.layers import (
     silver_from_raw,
 )
 from tripmart.plans.pricing_jobs import production_model
+from tripmart.sources.store import TableStore
 from tripmart.sources.tables import read_table
 
+FORECAST_START = _dt.datetime(2030, 12, 2, tzinfo=_dt.timezone.utc)
+FORECAST_RUNS = "demand_forecast_runs"
+
 
 def zone_surge_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickups of every cell and hour against what is usual there at that weekday and hour."""
@@ -44,6 +52,34 @@ def request_feature_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.feature_shift(requests, model.encode(silver_from_raw(spark, data_dir)))
 
 
+def forecast_zone_demand(spark: SparkSession, data_dir: str, start: _dt.datetime = FORECAST_START) -> DataFrame:
+    """Forecast each cell's pickups for every hour of the week from ``start``, a full hour, on.
+
+    Only trips received before ``start`` teach the model.  Levels and weekly
+    profile are saved and read again before they forecast.  The summed squared
+    error, and that of the flat forecast, are added to the table of forecast runs.
+    """
+    start_hour = int(start.timestamp()) // 3600
+    store = TableStore.for_source(spark, data_dir)
+    pickups = D.pickup_hours(silver_from_raw(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        levels, profile = D.fit_demand(pickups.filter(F.col("received_at") < F.lit(start)), start_hour)
+        store.replace(levels, "demand_levels")
+        store.replace(profile, "demand_profile")
+        forecast = D.forecast_demand(store.read("demand_levels"), store.read("demand_profile"), pickups, start_hour)
+        store.replace(forecast, "demand_forecast")
+    finally:
+        pickups.unpersist()
+    result = store.read("demand_forecast")
+    error = lambda column: F.coalesce(F.sum(F.pow(F.col("pickups") - F.col(column), 2)), F.lit(0.0))
+    run = result.agg(
+        F.lit(start).alias("start"), F.current_timestamp().alias("created_at"), F.coalesce(F.sum("pickups"), F.lit(0)).alias("pickups"),
+        error("forecast").alias("squared_error"), error("flat_forecast").alias("flat_squared_error"),
+    )
+    store.append(run, FORECAST_RUNS)
+    return result.drop("flat_forecast")
+
+
 # -- DuckDB statements of the same results -------------------------------------
 
 _CELLS_SQL = ", ".join(
