@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.operators import deliveries as D
+from tripmart.operators import sampling as S
 from tripmart.plans import landing_jobs as LJ
 from tripmart.plans import layers as L
 from tripmart.sources import landing as LZ
@@ -158,6 +159,19 @@ def test_row_cap(spark, sf01):
     assert ordered.exceptAll(first).count() == 0 and first.exceptAll(ordered).count() == 0
 
 
+def test_capped_rows_never_meet_in_one_task(spark):
+    rows = spark.range(0, 1000, numPartitions=5).withColumn("half", F.col("id") % 2)
+    for order_by in (None, ["half", "id"]):
+        for n in (0, 1, 200, 450, 999, 1000, 2000):
+            capped = S.row_cap(rows, n, order_by, spread=4)
+            plan = capped._jdf.queryExecution().executedPlan().toString()
+            assert "Limit" not in plan and "SinglePartition" not in plan
+            found = [r.id for r in capped.collect()]
+            assert len(found) == len(set(found)) == min(n, 1000)
+            if order_by:
+                assert set(found) == set([*range(0, 1000, 2), *range(1, 1000, 2)][:n])
+
+
 def test_merge_keeps_latest_and_is_idempotent(spark, fresh_dir):
     t1 = dt.datetime(2030, 2, 1, tzinfo=dt.timezone.utc)
     t2 = dt.datetime(2030, 3, 1, tzinfo=dt.timezone.utc)

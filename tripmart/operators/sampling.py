@@ -13,13 +13,27 @@ RECORD_KEY = ("trip_id", "received_at")
 def row_cap(df: DataFrame, n: int, order_by=None, spread: int | None = None) -> DataFrame:
     """At most ``n`` rows of ``df``; the first ``n`` in ``order_by`` when given.
 
-    A global limit leaves its rows in one partition, so the capped rows are
-    spread round-robin over ``spread`` partitions (default: the session's
-    shuffle width) before anything downstream, such as a write, runs.
+    A global limit sends all its rows through one task.  Here the rows of each
+    partition are counted first, which tells where row ``n`` lies, and every task
+    keeps its own rows up to there.  So ``df`` is read twice and must hold the same
+    rows in the same partitions each time, as a stored table does; ordered rows are
+    kept in between.  The capped rows are spread round-robin over ``spread``
+    partitions (default: the session's shuffle width) before anything downstream,
+    such as a write, runs.
     """
-    capped = df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+    if order_by:
+        df = df.orderBy(*order_by).localCheckpoint()
+    counts = df.groupBy(F.spark_partition_id().alias("part")).count().orderBy("part").collect()
     width = spread or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return capped.repartition(width)
+    left = n
+    for part, rows in counts:
+        if rows > left:
+            # Row numbers hold the partition in their upper bits and count from 0 in each.
+            position = F.monotonically_increasing_id()
+            df = df.withColumn("_position", position).filter(F.col("_position") < (part << 33) + left).drop("_position")
+            break
+        left -= rows
+    return df.repartition(width)
 
 
 def sample_rows(df: DataFrame, fraction: float = 0.82, seed: int = 42, keys=RECORD_KEY,

@@ -72,8 +72,8 @@ def ingest_new_files_incremental(spark: SparkSession, data_dir: str, source: str
 def row_cap(spark: SparkSession, data_dir: str, n: int = ROW_CAP, order_by=None) -> DataFrame:
     """At most n raw rows, the first n by ``order_by`` if given, stored as the capped input.
 
-    The capped rows are spread over several partitions before the write, so
-    the write is not funnelled through the single task a global limit leaves.
+    No task handles more than its share of the rows, neither when they are
+    capped nor when they are written.
     """
     store = TableStore.for_source(spark, data_dir)
     store.replace(S.row_cap(trip_records(spark, data_dir), n, order_by), "capped_trip_records")
