@@ -75,3 +75,21 @@ def test_forest_predicts_held_out_trips(spark, request, folder):
     assert right / len(tests) >= plain / len(tests) - 0.05
     run = TableStore.for_source(spark, data_dir).read(TJ.FOREST_RUNS).orderBy(F.desc("created_at")).first()
     assert run.accuracy == pytest.approx(right / len(tests)) and run.weighted_f1 > 0
+
+
+def test_partitions_fit_the_trees_that_grow(spark, monkeypatch):
+    monkeypatch.setattr(TJ, "COUNTS_IN_ONE_TASK", 20_000)
+    rows = spark.range(0, 1000, numPartitions=1)
+    sizes = [r["count"] for r in TJ.dealt_for_trees(rows, trees=200).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 110
+    assert TJ.dealt_for_trees(rows, trees=20).rdd.getNumPartitions() == 1
+
+
+def test_a_forest_learns_from_rows_dealt_for_its_trees(spark, sf001, monkeypatch):
+    monkeypatch.setattr(TJ, "COUNTS_IN_ONE_TASK", 1000)
+    learned = []
+    fit = TJ.fit_forest
+    monkeypatch.setattr(TJ, "fit_forest", lambda train, trees, depth: learned.append((train.count(), train.rdd.getNumPartitions())) or fit(train, trees, depth))
+    found = TJ.train_forest_price_model(spark, sf001, trees=5)
+    (rows, parts), = learned
+    assert rows >= found.filter("NOT is_test").count() and parts == -(-rows * 5 // 1000)

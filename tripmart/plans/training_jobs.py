@@ -30,6 +30,8 @@ FOREST_RUNS = "price_forest_runs"
 QUOTE_TREES = 40
 QUOTE_DEPTH = 10
 QUOTE_RUNS = "fare_quote_runs"
+#: Rows times trees in one partition of a forest's training rows.
+COUNTS_IN_ONE_TASK = 25_000_000
 
 
 class SavedModelDiffersError(AssertionError):
@@ -78,15 +80,27 @@ def train_and_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- random forest -------------------------------------------------------------------
 
 
+def dealt_for_trees(train: DataFrame, trees: int) -> DataFrame:
+    """``train`` in so many partitions that no task holds too much while ``trees`` trees grow.
+
+    Each row then carries a number for every tree, which takes far more memory
+    than its features and than the files it came from.
+    """
+    parts = -(-train.count() * trees // COUNTS_IN_ONE_TASK)
+    return train.repartition(parts) if parts > train.rdd.getNumPartitions() else train
+
+
 def fit_forest(train: DataFrame, trees: int = TREES, depth: int = TREE_DEPTH, seed: int = PJ.SEED) -> RandomForestClassificationModel:
     """Random forest over the encoded features of all ``train`` rows.
 
     Trees grow together, level by level: each pass over the rows collects split
-    statistics per feature value, so memory depends on the trees and not on the rows.
+    statistics per feature value, so their size depends on the trees and not on the
+    rows.  Shallow trees are walked anew for each row, which is cheaper than to store
+    every row's place in every tree.
     """
     rows = train.select("features", F.col("fare_label").cast("double").alias("label"))
     forest = RandomForestClassifier(
-        numTrees=trees, maxDepth=depth, maxBins=64, subsamplingRate=1.0, seed=seed, cacheNodeIds=True, maxMemoryInMB=512
+        numTrees=trees, maxDepth=depth, maxBins=64, subsamplingRate=1.0, seed=seed, maxMemoryInMB=512
     )
     return forest.fit(rows)
 
@@ -110,7 +124,9 @@ def train_forest_price_model(spark: SparkSession, data_dir: str, trees: int = TR
     finally:
         frame.unpersist()
     trips = VectorAssembler(inputCols=R.MODEL_FEATURES, outputCol="features").transform(store.read("forest_trips"))
-    train = trips.filter(~F.col("is_test")).persist(StorageLevel.MEMORY_AND_DISK)
+    # Like trips side by side take the same way through most trees, which spares the processor's cache.
+    train = dealt_for_trees(trips.filter(~F.col("is_test")), trees).sortWithinPartitions(*R.MODEL_FEATURES)
+    train = train.select("features", "fare_label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit_forest(train, trees, depth).save(store.path(f"{run}/forest"))
     finally:
