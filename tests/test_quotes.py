@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tripmart.operators import quotes as Q
 from tripmart.plans import layers as L
 from tripmart.plans import training_jobs as TJ
 from tripmart.sources.store import TableStore
@@ -21,6 +22,16 @@ def test_quotes_beat_the_usual_fare(spark, sf01):
     assert run.test_trips > 1000 and run.median_error <= 0.5 * run.median_error_of_usual_fare
 
 
+def test_quotes_are_learned_from_trips_in_order_of_length(spark, sf001, monkeypatch):
+    learned = []
+    fit = Q.fit_quotes
+    monkeypatch.setattr(Q, "fit_quotes", lambda train, *rest: learned.append(train.rdd.glom().collect()) or fit(train, *rest))
+    quoted = TJ.quote_trip_fares(spark, sf001, trees=2, depth=3)
+    miles = [[float(r.quote_inputs[Q.QUOTE_INPUTS.index("direct_miles")]) for r in part] for part in learned[0]]
+    assert all(part == sorted(part) for part in miles)
+    assert sum(map(len, miles)) >= quoted.filter("NOT is_test AND fare_amount IS NOT NULL").count() > 0
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_rejected_and_kept_trips_are_the_input(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

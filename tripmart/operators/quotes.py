@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,15 @@ def with_quote_inputs(silver: DataFrame) -> DataFrame:
     return inputs.drop("north_miles", "east_miles", "direct_miles")
 
 
+def by_length(trips: DataFrame) -> DataFrame:
+    """``trips`` with those of like length side by side in each partition.
+
+    They fall into the same nodes of most trees, so while a forest grows a task
+    mostly updates statistics that the processor still has at hand.
+    """
+    return trips.sortWithinPartitions(vector_to_array("quote_inputs")[QUOTE_INPUTS.index("direct_miles")])
+
+
 def fit_quotes(train: DataFrame, trees: int, depth: int, seed: int) -> RandomForestRegressionModel:
     """Random forest of ``fare_amount`` over ``quote_inputs``; every row of ``train`` must have a fare."""
     forest = RandomForestRegressor(

@@ -164,7 +164,8 @@ def quote_trip_fares(spark: SparkSession, data_dir: str, trees: int = QUOTE_TREE
     trips = Q.with_quote_inputs(silver).select(*S.RECORD_KEY, "is_test", "fare_amount", "quote_inputs")
     has_fare = F.col("fare_amount").isNotNull() & ~F.isnan("fare_amount")
     path = store.path(f"fare_quotes/{uuid.uuid4().hex}")
-    train = trips.filter(~F.col("is_test") & has_fare).persist(StorageLevel.MEMORY_AND_DISK)
+    train = trips.filter(~F.col("is_test") & has_fare).select("quote_inputs", "fare_amount")
+    train = Q.by_length(dealt_for_trees(train, trees)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         usual = train.agg(F.percentile_approx("fare_amount", 0.5)).first()[0]
         if usual is None:
