@@ -80,14 +80,19 @@ def train_and_score_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- random forest -------------------------------------------------------------------
 
 
-def dealt_for_trees(train: DataFrame, trees: int) -> DataFrame:
+def dealt_for_trees(train: DataFrame, trees: int, order: list[str] = ()) -> DataFrame:
     """``train`` in so many partitions that no task holds too much while ``trees`` trees grow.
 
     Each row then carries a number for every tree, which takes far more memory
-    than its features and than the files it came from.
+    than its features and than the files it came from.  Rows dealt anew are sorted by
+    ``order``: like rows side by side take the same way through most trees, which
+    spares the processor's cache.
     """
     parts = -(-train.count() * trees // COUNTS_IN_ONE_TASK)
-    return train.repartition(parts) if parts > train.rdd.getNumPartitions() else train
+    if parts <= train.rdd.getNumPartitions():
+        return train
+    dealt = train.repartition(parts)
+    return dealt.sortWithinPartitions(*order) if order else dealt
 
 
 def fit_forest(train: DataFrame, trees: int = TREES, depth: int = TREE_DEPTH, seed: int = PJ.SEED) -> RandomForestClassificationModel:
@@ -124,8 +129,7 @@ def train_forest_price_model(spark: SparkSession, data_dir: str, trees: int = TR
     finally:
         frame.unpersist()
     trips = VectorAssembler(inputCols=R.MODEL_FEATURES, outputCol="features").transform(store.read("forest_trips"))
-    # Like trips side by side take the same way through most trees, which spares the processor's cache.
-    train = dealt_for_trees(trips.filter(~F.col("is_test")), trees).sortWithinPartitions(*R.MODEL_FEATURES)
+    train = dealt_for_trees(trips.filter(~F.col("is_test")), trees, R.MODEL_FEATURES)
     train = train.select("features", "fare_label").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit_forest(train, trees, depth).save(store.path(f"{run}/forest"))
