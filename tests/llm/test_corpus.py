@@ -100,6 +100,25 @@ def test_similar_texts(docs, none, texts):
     assert similar_texts.find_similar(none).count() == 0
 
 
+def test_texts_just_too_different_from_a_large_group(spark, monkeypatch):
+    """Made-up variants of one text: those with few changes are near copies, the others are compared with hardly any of them."""
+    draw = np.random.default_rng(5)
+    base = [f"b{i}" for i in range(150)]
+    texts = []
+    for i in range(160):
+        own = list(base)
+        for k in draw.choice(36, 1 if i % 2 else 3, replace=False):
+            own[4 * k + 3] = f"own{i}x{k}"
+        texts.append((i, " ".join(own)))
+    sets = {i: {tuple(text.split()[k : k + 4]) for k in range(147)} for i, text in texts}
+    links = {i: {j for j in sets if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])} for i in sets}
+    met, meetings = [], similar_texts._meetings
+    monkeypatch.setattr(similar_texts, "_meetings", lambda *a: met.append(meetings(*a).count()) or meetings(*a))
+    found = similar_texts.find_similar(spark.createDataFrame(texts, "doc_id long, text string"), words_per_ngram=4, percent=85)
+    assert {r.doc_id: r.component_id for r in found.collect()} == groups(links)
+    assert met[0] < 5 * len(texts)
+
+
 def test_rows_that_share_an_id_are_told_apart(spark, docs, texts):
     packed = {re.sub(r"[\x20\x09-\x0D]", "", text or "") for _, text, *_ in texts}
     assert corpus_pipeline.without_copies(spark, docs.union(docs), "").count() == len(packed)

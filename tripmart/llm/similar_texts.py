@@ -10,8 +10,10 @@ once against the full sets.
 The result needs connected groups, not all pairs.  Texts with equal sets count
 as one.  Of the texts that meet at an n-gram each is first compared with one of
 them, the head, which has the fewest n-grams of its own; then only texts that
-are still in different groups are compared.  The work for a large group of near
-copies thus follows its size, not the square of it, and no link is lost.
+are still in different groups are compared.  By then it is known which n-grams
+of a prefix no other prefix holds.  Similar texts cannot share those, which
+rules out most texts that are just too different from a large group.  The work
+for a large group of near copies thus follows its size and no link is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -111,13 +113,39 @@ def _signature(ranks, words_per_ngram: int, percent: int | None):
     return sign
 
 
-def _may_link(n1: Column, at1: Column, n2: Column, at2: Column, percent: int) -> Column:
-    """Length and position filters for two sets that share an n-gram at these places of their order."""
+def _may_link(n1: Column, before1: Column, rest1: Column, n2: Column, before2: Column, rest2: Column, percent: int) -> Column:
+    """Length and position filters for two sets that share an n-gram.
+
+    ``before`` is how many n-grams ahead of it in the order they might share,
+    ``rest`` how many follow, itself included.
+    """
     size = (F.least(n1, n2) * 100) >= (F.greatest(n1, n2) * percent)
-    shared = F.least(at1, at2) + F.least(n1 - at1, n2 - at2)
+    shared = F.least(before1, before2) + F.least(rest1, rest2)
     return size & (100 * shared >= percent * (n1 + n2 - shared))
 
 
+def _in_prefix_order(met: DataFrame) -> DataFrame:
+    """Add to each n-gram of a prefix how many ``before`` it other prefixes hold too, and the ``last`` of these."""
+    order = Window.partitionBy("node").orderBy("at")
+    return met.withColumns({"before": F.row_number().over(order) - 1, "last": F.lag("gram").over(order)})
+
+
+def _meetings(postings: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``x``, ``nx``, ``y``, ``ny``) of texts in different groups that meet at an n-gram and may link.
+
+    At least one of them is ``apart`` from the n-gram's head, and neither is the
+    head, with which all were compared before.  Texts that share the ``last``
+    n-gram as well have met there and are not paired again.
+    """
+    names = {"node": "x", "n": "nx", "before": "before_x", "rest": "rest_x", "last": "last_x", "component": "component_x"}
+    postings = postings.withColumn("rest", F.col("n") - F.col("at"))
+    apart = postings.filter("apart").select("gram", *(F.col(c).alias(x) for c, x in names.items()))
+    may_link = _may_link(*map(F.col, ("nx", "before_x", "rest_x", "n", "before", "rest")), percent)
+    once = F.expr("(not apart or x < node) and not coalesce(last_x = last, false)")
+    across = apart.join(postings.filter("node <> head_node"), "gram").filter((F.col("component_x") != F.col("component")) & once & may_link)
+    return across.select("x", "nx", F.col("node").alias("y"), F.col("n").alias("ny"))
+
+
 @F.pandas_udf(T.LongType())
 def _surely_apart(first: pd.Series, second: pd.Series) -> pd.Series:
     """Least number of n-grams that only one of two sets holds: parts that are odd in one of them hold at least one."""
@@ -161,11 +189,7 @@ def find_similar(
         F.col("row").alias("node"), "n", F.posexplode("grams").alias("at", "gram")
     )
     heads = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "node")).alias("head"), F.count("*").alias("met"))
-    met = settle(
-        look_up(postings, heads.filter("met > 1").drop("met"), ["gram"])
-        .withColumn("head_node", F.col("head.node")),
-        "postings",
-    )
+    met = settle(look_up(postings, heads.filter("met > 1").drop("met"), ["gram"]).withColumn("head_node", F.col("head.node")), "postings")
 
     # Declared so that no filter on its result moves ahead of the join that selects the texts to read.
     whole = _signature(ranks, words_per_ngram, None).asNondeterministic()
@@ -186,7 +210,8 @@ def find_similar(
         second = full.select(F.col("node").alias("b"), F.col("n").alias("n2"), F.col("grams").alias("g2"))
         both = pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("g1", "g2")))
         enough = 100 * F.col("shared") >= percent * (F.col("n1") + F.col("n2") - F.col("shared"))
-        return settle(both.filter(enough).select("a", "b"), "links")
+        links = settle(both.filter(enough).select("a", "b"), "links")
+        return links
 
     def not_too_odd(pairs: DataFrame) -> DataFrame:
         """The distinct pairs (``x``, ``nx``, ``y``, ``ny``) that pass the suffix filter."""
@@ -194,28 +219,22 @@ def find_similar(
         fits = (100 + percent) * _surely_apart("odd_x", "odd_y") <= (100 - percent) * (F.col("nx") + F.col("ny"))
         return pairs.distinct().join(odd_x, "x").join(odd_y, "y").filter(fits).select("x", "y")
 
-    n, at = F.col("n"), F.col("at")
-    to_head = met.filter("node <> head_node").filter(_may_link(n, at, F.col("head.n"), F.col("head.at"), percent))
-    to_head = not_too_odd(to_head.select(F.col("node").alias("x"), n.alias("nx"), F.col("head_node").alias("y"), F.col("head.n").alias("ny")))
+    n, at, head_n, head_at = map(F.col, ("n", "at", "head.n", "head.at"))
+    to_head = met.filter("node <> head_node").filter(_may_link(n, at, n - at, head_n, head_at, head_n - head_at, percent))
+    to_head = not_too_odd(to_head.select(F.col("node").alias("x"), n.alias("nx"), F.col("head_node").alias("y"), head_n.alias("ny")))
     links = verified(to_head)
     groups = connected_components(links)
 
     # What is left: texts that meet at an n-gram but are in another group than its head.
-    own = look_up(met, groups, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
+    own = look_up(_in_prefix_order(met), groups, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
     head_groups = groups.select(F.col("node").alias("head_node"), F.col("component").alias("head_component"))
     own = settle(
         look_up(own, head_groups, ["head_node"], "left")
         .withColumn("apart", F.col("component") != F.coalesce("head_component", "head_node"))
-        .select("gram", "node", "n", "at", "component", "head_node", "apart"),
+        .select("gram", "node", "n", "at", "before", "last", "component", "head_node", "apart"),
         "grouped-postings",
     )
-    apart = own.filter("apart").select(
-        "gram", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("at").alias("atx"), F.col("component").alias("cx")
-    )
-    across = apart.join(own.filter("node <> head_node"), "gram").filter(
-        (F.col("cx") != F.col("component")) & _may_link(n, at, F.col("nx"), F.col("atx"), percent)
-    )
-    more = verified(not_too_odd(across.select("x", "nx", F.col("node").alias("y"), n.alias("ny"))))
+    more = verified(not_too_odd(_meetings(own, percent)))
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
