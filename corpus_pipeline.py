@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import exact_dedup, language_id, packing, similar_texts, source_mixing
-from tripmart.llm.tables import documents, numbered, settle, without_rows
+from tripmart.llm.tables import discard, documents, numbered, settle, without_rows
 
 #: Texts whose likeliest language is less probable than this are dropped.
 MIN_LANGUAGE_SCORE = 0.5
@@ -82,5 +82,6 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``data_dir``."""
     docs = documents(spark, data_dir)
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, data_dir), name.replace(" ", "-"), ROW_GROUP_BYTES)
+        before, docs = docs, settle(stage(spark, docs, data_dir), name.replace(" ", "-"), ROW_GROUP_BYTES)
+        discard(before)
     return docs

@@ -22,6 +22,7 @@ from tripmart.llm import (
     quality_rules,
     similar_texts,
     source_mixing,
+    tables,
     url_filter,
     web_archive,
 )
@@ -119,6 +120,15 @@ def test_texts_just_too_different_from_a_large_group(spark, monkeypatch):
     assert met[0] < 5 * len(texts)
 
 
+def test_intermediate_tables_of_similar_texts_are_removed(spark, docs, monkeypatch):
+    made = []
+    monkeypatch.setattr(similar_texts, "settle", lambda *a: made.append((a[1], tables.settle(*a))) or made[-1][1])
+    assert similar_texts.find_similar(docs).count() == docs.count()
+    left = {name for name, table in made if table in tables.STORED_HERE}
+    assert left == {"links", "groups"}
+    assert not any(os.path.exists(file.removeprefix("file://")) for name, table in made if name not in left for file in table.inputFiles())
+
+
 def test_rows_that_share_an_id_are_told_apart(spark, docs, texts):
     packed = {re.sub(r"[\x20\x09-\x0D]", "", text or "") for _, text, *_ in texts}
     assert corpus_pipeline.without_copies(spark, docs.union(docs), "").count() == len(packed)

@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.llm.components import connected_components
-from tripmart.llm.tables import bound_batches, documents, look_up, portions, settle
+from tripmart.llm.tables import bound_batches, discard, documents, look_up, portions, settle
 
 #: N-grams are counted in so many classes; a class above the average holds common ones.
 CLASSES = 2**16
-#: Up to so many ids of texts to read again are sent to every task; more are joined by a shuffle.
+#: Up to so many ids of texts to read again or to leave out are sent to every task; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 #: Characters of text whose n-grams a task returns at once.
 PORTION = 2_000_000
@@ -184,12 +184,16 @@ def find_similar(
     same = ["n", "f1", "f2"]
     sets = signed.filter("n > 0").groupBy(*same).agg(F.min("row").alias("node"), F.min(F.struct("row", "id"))["id"].alias("reader"))
     members = settle(look_up(signed.select("row", "id", *same), sets, same, "left"), "members")
-    firsts = members.filter("row = node").select("row")
-    postings = signed.join(firsts, "row", "left_semi").select(
+    copies = members.filter("row <> node").select("row")
+    copies = F.broadcast(copies) if copies.count() <= BROADCAST_IDS else copies
+    postings = signed.join(copies, "row", "left_anti").select(
         F.col("row").alias("node"), "n", F.posexplode("grams").alias("at", "gram")
     )
+    # Stored before the postings are dealt out again, so that only one shuffle of them takes disk at a time.
     heads = postings.groupBy("gram").agg(F.min(F.struct("at", "n", "node")).alias("head"), F.count("*").alias("met"))
-    met = settle(look_up(postings, heads.filter("met > 1").drop("met"), ["gram"]).withColumn("head_node", F.col("head.node")), "postings")
+    heads = settle(heads.filter("met > 1").drop("met"), "heads")
+    met = settle(look_up(postings, heads, ["gram"]).withColumn("head_node", F.col("head.node")), "postings")
+    discard(heads)
 
     # Declared so that no filter on its result moves ahead of the join that selects the texts to read.
     whole = _signature(ranks, words_per_ngram, None).asNondeterministic()
@@ -211,6 +215,7 @@ def find_similar(
         both = pairs.join(first, "a").join(second, "b").withColumn("shared", F.size(F.array_intersect("g1", "g2")))
         enough = 100 * F.col("shared") >= percent * (F.col("n1") + F.col("n2") - F.col("shared"))
         links = settle(both.filter(enough).select("a", "b"), "links")
+        discard(pairs, wanted, full)
         return links
 
     def not_too_odd(pairs: DataFrame) -> DataFrame:
@@ -235,10 +240,12 @@ def find_similar(
         "grouped-postings",
     )
     more = verified(not_too_odd(_meetings(own, percent)))
+    discard(signed, met, own)
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 
     named = settle(look_up(members, groups, ["node"], "left").withColumn("component", F.coalesce("component", "node", "row")), "groups")
+    discard(members)
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     return look_up(named, smallest, ["component"]).select(
         F.col("id").alias(id_col), F.col("n").cast("long").alias("n_shingles"), "component_id"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+import weakref
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ from tripmart.sources.store import checkpoint_dir
 BATCH_BYTES = 8 * 2**20
 #: Session option: remove the shuffle files of a query as soon as it ends.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Folders of the tables that this process has stored; no other folder is ever removed.
+STORED_HERE: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -46,7 +49,18 @@ def settle(df: DataFrame, name: str, row_group_bytes: int | None = None) -> Data
     path = scratch_path(df.sparkSession, name)
     with shuffles_freed(df.sparkSession):
         df.write.options(**({"parquet.block.size": row_group_bytes} if row_group_bytes else {})).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    STORED_HERE[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables from :func:`settle` that nothing will read again; other tables stay as they are."""
+    for table in tables:
+        if path := STORED_HERE.pop(table, None):
+            spark = table.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def numbered(docs: DataFrame, id_col: str) -> DataFrame:
