@@ -38,12 +38,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of those with equal text."""
-    return exact_dedup.drop_copies(docs)
+    return exact_dedup.drop_copies(docs, plain_read=True)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies (five-word n-grams, 80 %)."""
-    rows = numbered(docs, "doc_id")
+    rows = numbered(docs, "doc_id", plain_read=True)
     groups = settle(similar_texts.find_similar(rows, "_row"), "similar")
     return without_rows(rows, groups.filter("_row.number <> component_id.number"))
 
@@ -54,7 +54,7 @@ def mixed_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Without a labelled document nothing tells them apart, and all stay.
     """
     labels = source_mixing.labelled_domains(spark.read.parquet(f"{data_dir}/labels.parquet"))
-    rows = numbered(docs, "doc_id")
+    rows = numbered(docs, "doc_id", plain_read=True)
     labelled = rows.select("_row", "doc_id").join(labels, "doc_id").select("_row", "domain")
     if labelled.isEmpty():
         return docs

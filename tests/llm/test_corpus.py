@@ -138,6 +138,17 @@ def test_rows_that_share_an_id_are_told_apart(spark, docs, texts):
     assert sorted(r.text for r in left) == sorted([texts[0][1], other])
 
 
+def test_rows_of_files_are_told_apart_without_a_second_copy(spark, docs, fresh_dir, monkeypatch):
+    docs.repartition(3).write.parquet(f"{fresh_dir}/docs")
+    docs.write.mode("append").parquet(f"{fresh_dir}/docs")
+    monkeypatch.setattr(tables, "settle", None)
+    rows = tables.numbered(spark.read.parquet(f"{fresh_dir}/docs"), "doc_id", plain_read=True)
+    assert rows.columns == [*docs.columns, "_row"]
+    found = [(r._row.number, r.doc_id, r.text) for r in rows.filter("_row.id <=> doc_id").collect()]
+    assert len({number for number, *_ in found}) == len(found) == 2 * docs.count()
+    assert sorted(found) == sorted((r._row.number, r.doc_id, r.text) for r in rows.repartition(5).collect())
+
+
 def test_repeated_line_runs(docs, none, texts):
     lines = {i: (text or "").split("\n") for i, text, *_ in texts}
     gone = defaultdict(set)

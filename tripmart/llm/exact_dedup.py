@@ -112,9 +112,12 @@ def find_copies(
     )
 
 
-def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that :func:`find_copies` drops, also where rows share an id."""
-    rows = numbered(docs, id_col)
+def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", plain_read: bool = False) -> DataFrame:
+    """``docs`` without the rows that :func:`find_copies` drops, also where rows share an id.
+
+    ``plain_read``: see :func:`~tripmart.llm.tables.numbered`.
+    """
+    rows = numbered(docs, id_col, plain_read)
     return without_rows(rows, settle(find_copies(rows, "_row", text_col), "copies").filter("not kept"))
 
 

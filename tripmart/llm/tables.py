@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from tripmart.sources.store import checkpoint_dir
 
 #: Bytes of text that Spark hands to a Python worker at once.
 BATCH_BYTES = 8 * 2**20
+#: More rows than any file has.
+FILE_ROWS = 2**40
 #: Session option: remove the shuffle files of a query as soon as it ends.
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: Folders of the tables that this process has stored; no other folder is ever removed.
@@ -63,10 +66,28 @@ def discard(*tables: DataFrame) -> None:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def numbered(docs: DataFrame, id_col: str) -> DataFrame:
-    """``docs``, stored with ``_row``: the id and a row number, which tells rows apart that share an id."""
-    row = F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("number"))
-    return settle(docs.withColumn("_row", row), "numbered")
+def numbered(docs: DataFrame, id_col: str, plain_read: bool = False) -> DataFrame:
+    """``docs`` with ``_row``: the id and a row number, which tells rows apart that share an id.
+
+    Rows are stored once more for their numbers to last.  A ``plain_read`` of Parquet files, each row of which
+    stands in one place of one file, needs no second copy: that place is the number.
+    """
+    number = F.monotonically_increasing_id()
+    if plain_read and (placed := _with_places(docs)) is not None:
+        return placed.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.col("_place").alias("number"))).drop("_place")
+    return settle(docs.withColumn("_row", F.struct(F.col(id_col).alias("id"), number.alias("number"))), "numbered")
+
+
+def _with_places(docs: DataFrame) -> DataFrame | None:
+    """``docs`` with ``_place``, a number made of a row's file and its place there; None if the rows come from no file."""
+    try:
+        paths = docs.select(F.col("_metadata.file_path").alias("_file")).distinct()
+        placed = docs.withColumns({"_file": F.col("_metadata.file_path"), "_place": F.col("_metadata.row_index")})
+    except AnalysisException:
+        return None
+    firsts = [(path, n * FILE_ROWS) for n, path in enumerate(sorted(row[0] for row in paths.collect()))]
+    files = docs.sparkSession.createDataFrame(firsts, "_file string, _first long")
+    return placed.join(F.broadcast(files), "_file").withColumn("_place", F.col("_first") + F.col("_place")).drop("_file", "_first")
 
 
 def without_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
