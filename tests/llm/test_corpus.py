@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,6 +228,21 @@ def test_packing_is_gapless_and_tight(docs, none, texts):
     assert packing.pack(packing.tokenized_pieces(none, packing.vocabulary_path())).count() == 0
 
 
+def test_faster_split_gives_the_same_tokens():
+    """Made-up texts of random signs and white space."""
+    from tokenizers import Tokenizer
+
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    with open(packing.vocabulary_path(), "rb") as f:
+        encode = packing.text_encoder(f.read())
+    draw = np.random.default_rng(8)
+    signs = [*"  \n\t\u00a0\u3000\x1c\x85aB1é.!中", "'s", "<|endoftext|>"]
+    texts = ["".join(draw.choice(signs, draw.integers(9))) for _ in range(5000)]
+    assert packing.SPLIT_SINGLE_SPACES != packing.SPLIT_PATTERN
+    for text, ids in zip(texts, encode(pa.array(texts))):
+        assert ids.tolist() == own.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_language_of_held_out_texts(spark, sf001, none, docs):
     table = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     model = language_id.fit_languages(table.filter("doc_id % 4 <> 2"))

@@ -15,10 +15,13 @@ from __future__ import annotations
 import base64
 import os
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +34,10 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 #: How byte-level BPE splits a text before it merges.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts without a run of white space.
+SPLIT_SINGLE_SPACES = SPLIT_PATTERN.replace(r"|\s+(?!\S)", "")
+#: White space beside white space, in the syntax of Arrow.
+SPACE_RUN = r"[\t-\r\x{85}\pZ][\t-\r\x{85}\pZ]"
 
 PRICING_ROUNDS = 60
 #: Share of the pieces still without room that one round may place.
@@ -48,6 +55,28 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def text_encoder(merge_ranks: bytes) -> Callable[[pa.Array], Iterator[np.ndarray]]:
+    """A function that gives the token ids of each text of an array, from the rank file of the vocabulary.
+
+    Only where white space follows white space does the split depend on what comes next.
+    Other texts are split by a pattern that need not look ahead, which is faster.  NULL counts as an empty text.
+    """
+    import tiktoken
+
+    merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, merge_ranks.splitlines())}
+
+    @cache
+    def encoding(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("bytes", pat_str=pattern, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
+
+    def encode(texts: pa.Array) -> Iterator[np.ndarray]:
+        for text, has_run in zip(texts, pc.match_substring_regex(texts, SPACE_RUN).to_pylist()):
+            pattern = SPLIT_PATTERN if has_run else SPLIT_SINGLE_SPACES
+            yield encoding(pattern).encode_to_numpy(text.as_py() or "", allowed_special="all")
+
+    return encode
+
+
 def tokenized_pieces(
     docs: DataFrame, ranks_path: str, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -64,20 +93,17 @@ def tokenized_pieces(
     with open(ranks_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
 
-    @F.pandas_udf("array<binary>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        import tiktoken
-
-        merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.value.splitlines())}
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=SPECIAL_TOKENS)
+    @F.arrow_udf("array<binary>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        token_ids = text_encoder(ranks.value)
 
-        def pieces(text: str | None) -> list[bytes]:
-            ids = np.array([*encoding.encode(text or "", allowed_special="all"), END_OF_TEXT], dtype="<u4")
+        def pieces(ids: np.ndarray) -> list[bytes]:
+            ids = np.append(ids, END_OF_TEXT).astype("<u4")
             first = len(ids) % capacity or capacity
             return [ids[:first].tobytes(), *(ids[at : at + capacity].tobytes() for at in range(first, len(ids), capacity))]
 
         for texts in batches:
-            yield texts.map(pieces, na_action=None)
+            yield pa.array([pieces(ids) for ids in token_ids(texts)], pa.list_(pa.binary()))
 
     length = F.expr("octet_length(token_ids) div 4")
     first = F.expr("octet_length(pieces[0]) div 4")
