@@ -228,6 +228,11 @@ def test_packing_is_gapless_and_tight(docs, none, texts):
     assert packing.pack(packing.tokenized_pieces(none, packing.vocabulary_path())).count() == 0
 
 
+def test_each_text_is_encoded_once(docs):
+    plan = packing.tokenized_pieces(docs, packing.vocabulary_path())._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+
+
 def test_faster_split_gives_the_same_tokens():
     """Made-up texts of random signs and white space."""
     from tokenizers import Tokenizer

@@ -107,9 +107,10 @@ def tokenized_pieces(
 
     length = F.expr("octet_length(token_ids) div 4")
     first = F.expr("octet_length(pieces[0]) div 4")
+    # Every document has a piece.  The inner form of posexplode would first filter by the array's size, and so encode each text twice.
     return (
         docs.select(F.col(id_col), encode(F.col(text_col)).alias("pieces"))
-        .select(id_col, first.alias("first"), F.posexplode("pieces").alias("piece", "token_ids"))
+        .select(id_col, first.alias("first"), F.posexplode_outer("pieces").alias("piece", "token_ids"))
         .select(
             id_col,
             "piece",
