@@ -283,6 +283,23 @@ def test_texts_in_unlearned_languages_are_dropped(spark, sf001):
     assert not kept & {-1, -2} and {r.doc_id for r in longer.select("doc_id").collect()} <= kept
 
 
+def test_each_word_of_many_texts_is_hashed_once():
+    texts = [" b a\x0bB ", None, "a\x1cb A\n", "", "a"]
+    hashes, at, sizes = ngram_model._tokens(pd.Series(texts))
+    assert sizes.tolist() == [4, 1, 3, 1, 2]
+    tokens = [w for text in texts for w in [*words(text), b"\n"]]
+    assert len(set(zip(tokens, hashes[at].tolist()))) == len(set(tokens)) == len(set(at.tolist())) == len(hashes) == 4
+
+
+def test_successor_equals_a_plain_search():
+    draw = np.random.default_rng(5)
+    values = np.sort(draw.integers(0, 60, 100))
+    low = draw.integers(0, 101, 500)
+    high, wanted = np.minimum(100, low + draw.integers(0, 40, 500)), draw.integers(-1, 62, 500)
+    plain = [a + np.searchsorted(values[a:b], x) for a, b, x in zip(low, high, wanted)]
+    assert ngram_model.successor(values, low, high, wanted).tolist() == plain
+
+
 def test_model_scores(spark, docs, none, texts):
     trie = ngram_model.fit_trie(docs)
     tokens = {i: [*words(text), b"\n"] for i, text, *_ in texts}

@@ -23,6 +23,8 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,6 +47,7 @@ FETCHED_FILES = 64
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
 #: Place of the k-th one in each byte.
 _ONES = np.argsort(1 - _BITS.astype(np.int8), axis=1, kind="stable")
+_EACH_BYTE, _HIGH_BITS = np.uint64(0x0101010101010101), np.uint64(0x8080808080808080)
 
 
 def pack_rising(values: np.ndarray) -> bytes:
@@ -86,11 +89,12 @@ class Rising:
     def at(self, places: np.ndarray) -> np.ndarray:
         """The numbers at these places, read without unpacking the others."""
         block = np.searchsorted(self.ones, places.astype(np.uint32), "right") - 1
-        left, own, row = places - self.ones[block], self.unary[block], np.arange(len(places))
-        until = np.cumsum(np.bitwise_count(own), axis=1, dtype=np.int64)
-        byte = (until <= left[:, None]).sum(axis=1)
-        left = left - np.where(byte > 0, until[row, byte - 1], 0)
-        return self._number(64 * block + 8 * byte + _ONES[own[row, byte], left] - places, self.low[places])
+        left, own = (places - self.ones[block]).astype(np.uint64), self.unary[block]
+        # Byte k of ``until`` counts the ones up to and with byte k; all eight are compared with ``left`` at once.
+        until = np.bitwise_count(own).view("<u8")[:, 0] * _EACH_BYTE
+        byte = np.bitwise_count((left * _EACH_BYTE + _HIGH_BITS - until) & _HIGH_BITS)
+        left -= (until << np.uint64(8)) >> (np.uint64(8) * byte) & np.uint64(255)
+        return self._number(64 * block + 8 * byte.astype(np.int64) + _ONES[own[np.arange(len(places)), byte], left] - places, self.low[places])
 
     def all(self) -> np.ndarray:
         return self._number(np.flatnonzero(np.unpackbits(self.unary)) - np.arange(self.n), self.low)
@@ -98,15 +102,18 @@ class Rising:
 
 def successor(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """First place from ``low`` on, and before ``high``, whose value is at least ``wanted``; else ``high``."""
-    low, high = low.astype(np.int64), high.astype(np.int64)
-    going = np.flatnonzero(low < high)
-    while len(going):
-        middle = (low[going] + high[going]) // 2
-        less = values[middle] < wanted[going]
-        low[going[less]] = middle[less] + 1
-        high[going[~less]] = middle[~less]
-        going = going[low[going] < high[going]]
-    return low
+    size = high.astype(np.int64) - low
+    order = np.argsort(-size)  # so that the ranges that a step fits into come first
+    low, size, wanted = low[order].astype(np.int64), size[order], wanted[order]
+    less, by_size = np.zeros(len(order), dtype=np.int64), -size
+    for step in (1 << k for k in reversed(range(int(size.max(initial=0)).bit_length()))):
+        n = np.searchsorted(by_size, -step, "right")
+        then = less[:n] + step
+        last = np.minimum(then, size[:n])
+        less[:n] += step * ((then == last) & (values[low[:n] + last - 1] < wanted[:n]))
+    found = np.empty_like(low)
+    found[order] = low + less
+    return found
 
 
 def to_codes(logs: np.ndarray) -> np.ndarray:
@@ -164,9 +171,10 @@ class Trie:
                 values, weights = rest[: 2 * n].view("<u2"), rest[2 * n : 2 * (n + contexts)].view("<u2")
                 place = context[rows] - level["context"][i]
                 weight[rows] = weights[place]
-                pointers = Rising(rest[2 * (n + contexts) :])
-                start, end = pointers.at(place).astype(np.int64), pointers.at(place + 1).astype(np.int64)
-                at = successor(words, start, end, word[rows])
+                new = np.diff(place, prepend=-1) != 0  # rows of one context mostly stand together
+                own_place, pointers = place[new], Rising(rest[2 * (n + contexts) :])
+                start, end = (pointers.at(x).astype(np.int64)[np.cumsum(new) - 1] for x in (own_place, own_place + 1))
+                at = successor(words, start, end, word[rows].astype(words.dtype))  # an unknown word (-1) matches none below
             here = np.minimum(at, n - 1)
             hit = (at < end) & (words[here] == word[rows])
             node[rows] = np.where(hit, level["before"][i] + here, -1)
@@ -181,29 +189,32 @@ class Trie:
         wanted, back = np.unique(context * span + word + 1, return_inverse=True)
         return tuple(x[back] for x in self.find(order, wanted // span, wanted % span - 1))
 
-    def walk(self, hashes: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
-        """For each token its word, count and deepest node, whether it begins a text, and its base and smoothed log10 probability."""
-        first = np.zeros(len(hashes), dtype=bool)
+    def walk(self, hashes: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> dict[str, np.ndarray]:
+        """For each token its word, count and deepest node, whether it begins a text, and its base and smoothed log10 probability.
+
+        The tokens come as from :func:`_tokens`.
+        """
+        first = np.zeros(len(at), dtype=bool)
         first[np.cumsum(sizes) - sizes] = True
-        word, count, _ = self.find(1, np.zeros(len(hashes), dtype=np.int64), hashes)
-        node = word
-        base = log = np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
+        words, counts, _ = self.find(1, np.zeros(len(hashes), dtype=np.int64), hashes)
+        node = word = words[at]
+        base = log = np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))[at]
         for order in range(2, len(self.levels) + 1):
             after = np.flatnonzero(~first & (np.roll(node, 1) >= 0))
             found, code, weight = self.find_repeated(order, node[after - 1], word[after])
             log = log.copy()
             log[after] = np.where(found >= 0, -STEP * code, log[after] - STEP * weight)
-            node = np.full(len(hashes), -1)
+            node = np.full(len(at), -1)
             node[after] = found
-        return {"word": word, "count": count, "node": node, "first": first, "base": base, "log": log}
+        return {"word": word, "count": counts[at], "node": node, "first": first, "base": base, "log": log}
 
-    def longer(self, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Context, last word and code of the shorter n-gram for each n-gram one order above the trie."""
+    def longer(self, hashes: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Context, last word, code of the shorter n-gram and count of the n-grams one order above the trie; some may come twice."""
         if not self.levels:
-            return np.zeros(len(hashes), dtype=np.int64), hashes, np.zeros(len(hashes), dtype="<u2")
-        found = self.walk(hashes, sizes)
+            return np.zeros(len(hashes), dtype=np.int64), hashes, np.zeros(len(hashes), dtype="<u2"), np.bincount(at, minlength=len(hashes))
+        found = self.walk(hashes, at, sizes)
         after = np.flatnonzero(~found["first"] & (np.roll(found["node"], 1) >= 0))
-        return found["node"][after - 1], found["word"][after], to_codes(found["log"][after])
+        return found["node"][after - 1], found["word"][after], to_codes(found["log"][after]), np.ones(len(after), dtype=np.int64)
 
 
 def merged(context: np.ndarray, word: np.ndarray, lower: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -229,29 +240,44 @@ def unpack_grams(packed: bytes) -> tuple[np.ndarray, ...]:
     return context.all().astype(np.int64), word.astype(np.int64), rest[: 2 * n].view("<u2"), counts
 
 
-def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """63-bit hashes of the words of all texts, each followed by its end, and the length of each text."""
+def _tokens(texts: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """63-bit hashes of the distinct words of all texts, the place among them of each token, and the length of each text.
+
+    A text's tokens are its words and then its end.
+    """
     from xxhash import xxh3_64_intdigest
 
-    # bytes.lower and bytes.split know ASCII only: A-Z and the white space 09-0D and 20.
-    words = [[*(text or "").encode("utf-8").lower().split(), b"\n"] for text in texts]
-    sizes = np.array([len(w) for w in words], dtype=np.int64)
-    hashes = np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), dtype=np.uint64, count=int(sizes.sum()))
-    return (hashes >> np.uint64(1)).astype(np.int64), sizes
+    # The end is a word of its own, which no text can hold.  Arrow knows ASCII only here: A-Z and the white space 09-0D and 20.
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts.fillna(""), pa.large_string())))
+    coded = split.flatten().dictionary_encode()
+    words = coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    at = np.insert(coded.indices.to_numpy(), split.offsets.to_numpy()[1:], len(words))
+    # White space at the start or end of a text leaves an empty word there, which is no token.
+    real = np.append(words != b"", True)
+    filled = real[at]
+    ends = np.cumsum(filled)[at == len(words)]
+    hashes = np.fromiter(map(xxh3_64_intdigest, chain(words[real[:-1]], [b"\n"])), dtype=np.uint64, count=real.sum())
+    return (hashes >> np.uint64(1)).astype(np.int64), (np.cumsum(real) - 1)[at[filled]], np.diff(ends, prepend=0)
+
+
+def _gathered(batches: Iterator[pd.Series]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """:func:`_tokens` of the texts of all batches, about ``TOKENS`` tokens at a time; a word may have several places."""
 
+    def joined() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        hashes, at, sizes = zip(*held)
+        before = np.cumsum([0, *map(len, hashes[:-1])])
+        return np.concatenate(hashes), np.concatenate([x + n for x, n in zip(at, before)]), np.concatenate(sizes)
 
-def _gathered(batches: Iterator[pd.Series]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """:func:`_tokens` of the texts of all batches, about ``TOKENS`` tokens at a time."""
     held, n = [], 0
     for batch in batches:
         for portion in portions(batch, PORTION):
             held.append(_tokens(portion))
-            n += len(held[-1][0])
+            n += len(held[-1][1])
             if n >= TOKENS:
-                yield tuple(np.concatenate(x) for x in zip(*held))
+                yield joined()
                 held, n = [], 0
     if held:
-        yield tuple(np.concatenate(x) for x in zip(*held))
+        yield joined()
 
 
 def _count_grams(texts: DataFrame, trie: Trie, firsts: tuple[np.ndarray, np.ndarray]) -> DataFrame:
@@ -268,9 +294,9 @@ def _count_grams(texts: DataFrame, trie: Trie, firsts: tuple[np.ndarray, np.ndar
         levels, begins = shared.value
         model = Trie(levels, total, distinct)
         for tokens in _gathered(batch["text"] for batch in batches):
-            context, word, lower = model.longer(*tokens)
-            if len(context):
-                grams = merged(context, word, lower, np.ones(len(context), dtype=np.int64))
+            found = model.longer(*tokens)
+            if len(found[0]):
+                grams = merged(*found)
                 part = range_of(begins, *grams[:2])
                 ends = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
                 rows = [(part[a], pack_grams(*(x[a:b] for x in grams))) for a, b in zip(ends, ends[1:])]
@@ -395,8 +421,8 @@ def score_texts(docs: DataFrame, trie: Trie, text_col: str = "text") -> DataFram
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = Trie(shared.value, total, distinct)
-        for hashes, sizes in _gathered(batches):
-            found = model.walk(hashes, sizes)
+        for hashes, at, sizes in _gathered(batches):
+            found = model.walk(hashes, at, sizes)
             starts = np.cumsum(sizes) - sizes
             add = lambda values: np.add.reduceat(values, starts)
             yield pd.DataFrame(
